@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 from typing import Any, TypeVar
 
@@ -26,7 +26,7 @@ from platewatch.sources.warehouse import Output
 T = TypeVar("T")
 
 # A fit runs hundreds of short Spark jobs, so tasks with fewer rows cost more to schedule than they save.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 25_000
 CONCURRENT_FITS = 8
 
 
@@ -122,7 +122,9 @@ class Forest:
 class Boosting:
     """Gradient-boosted trees with balanced classes.
 
-    MLlib does not shrink the values of small leaves, so leaves have a least size instead.
+    MLlib does not shrink the values of small leaves, so two other limits keep the trees from fitting noise:
+    a least leaf size, and `min_gain`, by which a root split must lower the summed squared residuals. The
+    default is about three standard errors.
     """
 
     trees: int = 100
@@ -132,9 +134,15 @@ class Boosting:
     feature_share: float = 1.0
     min_leaf_rows: int = 20
     min_leaf_share: float = 0.02
+    min_gain: float = 30.0
+    watched_rows: int = 1_000_000
 
     def fit(self, examples: Examples) -> Classifier:
-        """Grow the trees one after another, each over all partitions."""
+        """Grow the trees one after another, each over all partitions.
+
+        Without subsampling, a tree that leaves the training loss as it was would only be repeated. Where
+        there are few enough rows for that to happen, the loss is watched and the fit ends there.
+        """
         estimator = classification.GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
@@ -142,10 +150,15 @@ class Boosting:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=max(self.min_leaf_rows, int(self.min_leaf_share * examples.size)),
+            minInfoGain=self.min_gain / max(self.row_share * examples.size, 1),
             weightCol="weight",
             seed=rules.SEED,
         )
-        return examples.fit(estimator)
+        if self.row_share < 1 or self.feature_share < 1 or examples.size > self.watched_rows:
+            return examples.fit(estimator)
+        twice = examples.rows.withColumn("watched", F.explode(F.lit([False, True])))
+        estimator.setParams(validationIndicatorCol="watched", validationTol=1e-7)
+        return replace(examples, rows=twice).fit(estimator)
 
 
 def first_trees(spark: SparkSession, boosted: Classifier, trees: int) -> Classifier:
@@ -154,7 +167,7 @@ def first_trees(spark: SparkSession, boosted: Classifier, trees: int) -> Classif
     The constructor for this is public in Scala but has no Python wrapper.
     """
     model = boosted.model
-    if model is None or model.getNumTrees == trees:
+    if model is None or model.getNumTrees <= trees:
         return boosted
     jvm, whole = spark.sparkContext._jvm, model._java_obj
     leading = (jvm.java.util.Arrays.copyOf(items, trees) for items in (whole.trees(), whole.treeWeights()))
