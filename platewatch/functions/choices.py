@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column
@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if one of the conditions holds; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
-
-
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if all of the conditions hold, or if there are none."""
     return reduce(and_, conditions, F.lit(True))
@@ -41,6 +36,11 @@ def constant(value: list | dict, data_type: str | DataType) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
+def using(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` applied to a value that is computed only once, however often `use` reads it."""
+    return F.transform(F.array(costly), use)[0]
+
+
 def flag(condition: Column) -> Column:
     """1 if the condition holds, else 0, also when it is null."""
     return F.when(condition, 1).otherwise(0)

@@ -7,67 +7,67 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from platewatch.functions.choices import constant
+from platewatch.functions.choices import constant, using
 
 MAX_SUBSEQUENCE_WORD = 62
 
+_WORDS = "array<struct<word: string, blocks: array<struct<first: int, last: int, letters: string>>>>"
 
-def _stretch(word: Column, text: Column) -> Column:
-    return F.struct(word.alias("word"), text.alias("text"))
 
+def _blocks(word: str) -> list[dict]:
+    """Every substring of the word with its place in it: longest first, then from the left."""
+    spans = ((first, first + width) for width in range(len(word), 0, -1) for first in range(len(word) - width + 1))
+    return [{"first": first, "last": end - 1, "letters": word[first:end]} for first, end in spans]
 
-def _longest_common_block(word: Column, text: Column) -> Column:
-    """The longest substring of `word` that `text` contains, the earliest on ties; null if there is none."""
-    size = F.length(word)
 
-    def of_width(width: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), size - width + 1), lambda start: word.substr(start, width))
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
-    longest_first = F.flatten(F.transform(F.sequence(size, F.lit(1)), of_width))
-    return F.when(size > 0, F.get(F.filter(longest_first, lambda block: text.contains(block)), 0))
 
+def _matched_letters(text: Column, word: Column, blocks: Column) -> Column:
+    """The letters of the word in its longest common block with the text, and likewise left and right of that.
 
-def _without_common_block(stretch: Column) -> Column:
-    """The stretches left and right of a stretch's longest common block, or itself if it has none."""
-    word, text = stretch["word"], stretch["text"]
+    Every letter keeps the span of the text in which it may still be matched, or null once it is. Blocks are
+    tried in order, and one that is found narrows the spans of the letters on both sides.
+    """
+
+    def place(spans: Column, block: Column) -> Column:
+        first, last, letters = block["first"], block["last"], block["letters"]
+        start, end = spans[first]["start"], spans[first]["end"]
+        offset = F.instr(text.substr(start, end - start), letters)
 
-    def sides(whole: Column, block: Column) -> Column:
-        before = (F.left(side, F.instr(side, block) - 1) for side in (word, text))
-        after = (F.substr(side, F.instr(side, block) + F.length(block)) for side in (word, text))
-        return F.when(block.isNull(), whole).otherwise(F.array(_stretch(*before), _stretch(*after)))
+        def narrow(span: Column, index: Column) -> Column:
+            found = start + offset - 1
+            before = _span(span["start"], F.least(span["end"], found))
+            after = _span(F.greatest(span["start"], found + F.length(letters)), span["end"])
+            return F.when(span.isNotNull(), F.when(index < first, before).when(index > last, after))
 
-    return F.aggregate(F.array(_longest_common_block(word, text)), F.array(stretch), sides)
+        return F.when(spans[last].isNotNull() & (offset > 0), F.transform(spans, narrow)).otherwise(spans)
 
+    whole_text = F.array_repeat(_span(F.lit(1), F.length(text) + 1), F.length(word))
+    spans = F.aggregate(blocks, whole_text.cast("array<struct<start: int, end: int>>"), place)
+    return F.length(word) - F.size(F.array_compact(spans))
 
-def block_similarity(text: Column, word: Column) -> Column:
-    """The Ratcliff-Obershelp ratio: twice the characters in common blocks over the summed lengths.
 
-    Each step takes the longest common block out of every unmatched stretch. A step that finds one
-    matches at least one letter of the word, so as many steps as it has letters are enough.
+def closest_word(text: Column, vocabulary: Sequence[str]) -> Column:
+    """A struct of the best `similarity` to any word of the vocabulary, and that `word`.
+
+    Similarity is the Ratcliff-Obershelp ratio: twice the matched letters over the summed lengths.
     """
-    unmatched = F.aggregate(
-        F.sequence(F.lit(1), F.length(word)),
-        F.array(_stretch(word, text)).cast("array<struct<word: string, text: string>>"),
-        lambda stretches, _: F.flatten(F.transform(stretches, _without_common_block)),
-    )
-    matched = F.length(word) - F.length(F.array_join(unmatched["word"], ""))
-    return F.try_divide(2 * matched, F.length(word) + F.length(text))
+    words = constant([{"word": word, "blocks": _blocks(word)} for word in vocabulary], _WORDS)
 
+    def compare(value: Column, entry: Column) -> Column:
+        word = entry["word"]
+        ratio = F.try_divide(2 * _matched_letters(value, word, entry["blocks"]), F.length(word) + F.length(value))
+        return F.struct(ratio.alias("similarity"), word.alias("word"))
 
-def closest_word(text: Column, vocabulary: Sequence[str]) -> Column:
-    """A struct of the best `similarity` to any word of the vocabulary, and that `word`."""
-    return F.array_max(
-        F.transform(
-            F.lit(list(vocabulary)),
-            lambda word: F.struct(block_similarity(text, word).alias("similarity"), word.alias("word")),
-        )
-    )
+    return using(text, lambda value: F.array_max(F.transform(words, lambda entry: compare(value, entry))))
 
 
 def snap_to_vocabulary(text: Column, vocabulary: Sequence[str], cutoff: float) -> Column:
     """The closest word if it is at least `cutoff` similar, else the text. Right spellings skip the search."""
-    close_enough = F.filter(F.array(closest_word(text, vocabulary)), lambda best: best["similarity"] >= cutoff)
-    return F.when(text.isin(*vocabulary), text).otherwise(F.coalesce(F.get(close_enough, 0)["word"], text))
+    snapped = using(closest_word(text, vocabulary), lambda best: F.when(best["similarity"] >= cutoff, best["word"]))
+    return F.coalesce(F.when(~text.isin(*vocabulary), snapped), text)
 
 
 def subsequence_similarity(text: Column, word: str) -> Column:

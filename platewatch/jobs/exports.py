@@ -10,6 +10,7 @@ from platewatch.sources.csv_files import read_csv, write_csv
 from platewatch.sources.warehouse import Warehouse
 
 MASTER_LIST = "restaurant_master_list"
+SLICE = "inspection_slice"
 
 # Batches share a folder, so that a long list is not a folder per batch and one batch is still a short read.
 BATCHES_PER_FOLDER = 1000
@@ -22,6 +23,12 @@ def export_csv(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     return read_csv(warehouse.spark, folder, rows.schema)
 
 
+def export_slice(matching: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Publish the main columns of a slice of inspections as headed CSV, and return them read back."""
+    shown = matching.select("inspection_id", "dba_name", "address", "zip", "inspection_date", "results", "mentions")
+    return export_csv(shown, warehouse, SLICE)
+
+
 def export_master_list(inspections: DataFrame, warehouse: Warehouse, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Publish the ordered list of restaurants to look up as headed CSV, and return it."""
     listed = master_list(inspections, batch_size)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -23,7 +23,7 @@ def _one_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *extras: Column) -> DataFrame:
     """Per key, the row that is lowest in `order`, with any `extras` aggregated over all of the key's rows.
 
-    It is an aggregate and not a window, so each task sends one row per key however often the key repeats.
+    Each task sends one row per key however often the key repeats. Works on streams.
     """
     return _one_per_key(rows, keys, lambda row: F.min_by(row, order), extras)
 
@@ -34,9 +34,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *ext
 
 
 def latest_version(table: DataFrame, key: str, columns: Iterable[str | Column] | None = None) -> DataFrame:
-    """Per key, the row of the highest `load_id`. Naming `columns` keeps all others out of scan and shuffle."""
+    """Per key, the row of the highest `load_id`, reduced before the shuffle to any named `columns`.
+
+    Spark applies a limit on `row_number` in the scanning tasks too, so each sends one row per key however
+    often the key repeats.
+    """
     narrowed = table if columns is None else table.select(key, "load_id", *columns)
-    return last_per_key(narrowed, [key], "load_id").drop("load_id")
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("load_id")))
+    return narrowed.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "load_id")
 
 
 def next_load_id(table: DataFrame) -> int:

@@ -123,7 +123,7 @@ MATRIX_CELLS = f"""
                           {_ZIP_NUMBER} AS zip),
                inspection_type IN ('complaint', 'complaint re inspection', 'short form complaint')
                    AS is_complaint_based
-        FROM (SELECT * REPLACE (nullif(rating, 'NaN') AS rating, nullif(price_level, -1) AS price_level)
+        FROM (SELECT * REPLACE (if(isnan(rating), NULL, rating) AS rating, nullif(price_level, -1) AS price_level)
               FROM ({TRAINING_DATA}))),
     kept AS MATERIALIZED (SELECT *, {_FAIL} AS fail FROM filled WHERE business_status = 'OPERATIONAL'),
     numbers AS (

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.jobs import views
-from platewatch.jobs.exports import export_csv
+from platewatch.jobs.exports import export_slice
 from platewatch.operators import cooccurrence, tiers, violations, zip_codes
 from platewatch.operators.violations import COUNT
 from platewatch.sources.inputs import read_bucket_folder, read_table
@@ -144,5 +144,4 @@ def export_inspection_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the restaurant inspections of 2024 that cite code 38 as CSV. The rows read back."""
     year = (date(2024, 1, 1), date(2024, 12, 31))
     matching = violations.slice_inspections(_inspections(spark, data_dir), *year, category="restaurant", code=38)
-    shown = matching.select("inspection_id", "dba_name", "address", "zip", "inspection_date", "results", "mentions")
-    return export_csv(shown, Warehouse.scratch(spark, "export"), "inspection_slice")
+    return export_slice(matching, Warehouse.scratch(spark, "export"))

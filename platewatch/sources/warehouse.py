@@ -58,7 +58,7 @@ class Output:
 
     def new_folder(self) -> str:
         """A path to write to, which readers do not see until a manifest names it."""
-        return f"{self.path}/data/{files.unique_name()}"
+        return files.absolute(self.spark, f"{self.path}/data/{files.unique_name()}")
 
     @contextmanager
     def publishing(self, **facts: Any) -> Iterator[str]:
@@ -100,7 +100,8 @@ class Table(Output):
     def start_from(self, parquet_path: str) -> Table:
         """Unless the table exists, create it over existing Parquet files, which are neither copied nor changed."""
         if not self.exists():
-            self._commit(self.spark.read.parquet(parquet_path).schema, [{"folder": parquet_path, "external": True}])
+            part = {"folder": files.absolute(self.spark, parquet_path), "external": True}
+            self._commit(self.spark.read.parquet(parquet_path).schema, [part])
         return self
 
     def read(self) -> DataFrame:
@@ -180,9 +181,10 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, purpose))
 
     def start_from(self, data_dir: str, *names: str) -> Warehouse:
-        """Create each named table that is absent over the input table of the same name."""
+        """Create each named table that is absent over the input table of the same name, if there is one."""
         for name in names:
-            self.table(name).start_from(table_path(data_dir, name))
+            if files.exists(self.spark, table_path(data_dir, name)):
+                self.table(name).start_from(table_path(data_dir, name))
         return self
 
     def table(self, name: str, subfolder: Column | None = None) -> Table:
