@@ -83,6 +83,9 @@ class Examples:
     def fit(self, estimator: Estimator) -> Classifier:
         """Fit the estimator if both classes occur."""
         model = estimator.fit(self.rows) if self.negatives and self.positives else None
+        if getattr(model, "hasSummary", False):
+            # The summary holds the session, which cannot be sent to executors once it has observed any metric.
+            model._java_obj.setSummary(self.rows.sparkSession.sparkContext._jvm.scala.Option.empty())
         return Classifier(model, self.positives / max(self.size, 1))
 
 
@@ -170,7 +173,7 @@ def first_trees(spark: SparkSession, boosted: Classifier, trees: int) -> Classif
     if model is None or model.getNumTrees <= trees:
         return boosted
     jvm, whole = spark.sparkContext._jvm, model._java_obj
-    leading = (jvm.java.util.Arrays.copyOf(items, trees) for items in (whole.trees(), whole.treeWeights()))
+    leading = whole.trees()[:trees], whole.treeWeights()[:trees]
     shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, *leading)
     return Classifier(classification.GBTClassificationModel(shorter), boosted.share)
 

@@ -12,12 +12,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from platewatch.jobs import reports, training
 from platewatch.models import explain, next_violation
 from platewatch.models.classifiers import Boosting, Examples, Forest, Logistic, feature_vector, first_trees
-from platewatch.models.decision import DecisionModel, decision_examples
+from platewatch.models.decision import DecisionModel
 from platewatch.models.risk import RiskModel, RiskSettings, cross_validate
 from platewatch.operators.business_history import labelled_lag_features
 from platewatch.operators.evaluation import roc_area
@@ -106,6 +107,12 @@ def test_without_both_classes_the_share_is_predicted(planted, learner):
         assert set(tuples(learner.fit(Examples.of(rows)).score(planted, "p"), "p")) == {(share,)}
 
 
+@pytest.mark.parametrize("learner", [SHORT_RISK.logistic, SHORT_RISK.forest], ids=["logistic", "forest"])
+def test_models_score_in_a_session_that_has_observed_metrics(planted, learner):
+    planted.observe(Observation(), F.count("*")).collect()
+    assert learner.fit(Examples.of(planted)).score(planted, "p").where("p > 0").count() == planted.count()
+
+
 def test_a_fit_does_not_depend_on_partitioning(planted):
     sampled = replace(SHORT, row_share=0.8, feature_share=0.8)
     fits = (sampled.fit(Examples.of(planted.repartition(tasks))) for tasks in (1, 7))
@@ -120,7 +127,7 @@ def test_the_first_trees_of_a_long_fit_are_a_short_fit(spark, planted):
 
 
 def test_ending_at_a_flat_loss_changes_no_prediction(planted):
-    examples, full = Examples.of(planted), Boosting(trees=30, depth=2, watched_rows=0)
+    examples, full = Examples.of(planted), Boosting(trees=60, depth=2, watched_rows=0)
     ended = replace(full, watched_rows=10_000).fit(examples)
     both = full.fit(examples).score(ended.score(planted, "early"), "late")
     assert ended.model.getNumTrees < full.trees
