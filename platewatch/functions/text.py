@@ -19,6 +19,8 @@ SPACE = r"\p{IsWhite_Space}"
 # Characters that separate words and are stored as spaces.
 SEPARATORS = "\n\t/-"
 
+_DIGEST_LENGTH = 64
+
 KeywordRules = Sequence[tuple[str, Sequence[str]]]
 
 
@@ -66,6 +68,14 @@ def classify_by_keywords(text: Column, rules: KeywordRules, default: Column | st
     return first_match(found, default)
 
 
+def shortened(text: Column) -> Column:
+    """A stand-in for a text that only has to be told apart from others, and is cheap to shuffle.
+
+    A long text becomes the SHA-256 digest of all of it, which no text shorter than a digest can equal.
+    """
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
 def non_empty_lines(content: Column) -> Column:
     """The lines of a text file as an array, without the empty ones."""
     return F.array_remove(F.split(content, r"\r?\n"), "")

@@ -14,7 +14,7 @@ from platewatch.jobs.stage_log import logged_stage
 from platewatch.operators import pages
 from platewatch.operators.manifests import manifest_text
 from platewatch.operators.rows import collect_small, last_per_key
-from platewatch.operators.skew import join_lookup
+from platewatch.operators.skew import join_lookup, rows_with_keys
 from platewatch.session import materialize
 from platewatch.sources import files, ndjson
 from platewatch.sources.inputs import count_by_run_date, on_run_dates
@@ -72,6 +72,7 @@ def extract_pages(
         runs = materialize(pages.open_runs(attempts, run_manifests(warehouse)))
         if runs.isEmpty():
             return
+        attempts = rows_with_keys(attempts, runs, "run_id")
         outcomes = materialize(pages.page_outcomes(attempts))
         stops = materialize(pages.run_stops(outcomes, runs, max_offset))
         walked = warehouse.table(METRICS).append(_metrics(pages.walked_pages(outcomes, stops)))

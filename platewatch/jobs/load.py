@@ -11,8 +11,9 @@ from platewatch import schemas
 from platewatch.jobs.clean import batch_manifests, read_batches
 from platewatch.jobs.stage_log import logged_stage
 from platewatch.operators.rows import first_per_key, next_load_id, without_known
-from platewatch.operators.skew import rows_with_keys
+from platewatch.operators.skew import key_set, rows_with_keys
 from platewatch.sources import ndjson
+from platewatch.sources.inputs import has_run_date
 from platewatch.sources.warehouse import Warehouse
 
 INSPECTIONS = "stored_inspections"
@@ -43,7 +44,7 @@ def load_batches(
             return None
 
         batches = read_batches(warehouse, manifests).drop("record_no")
-        staying = table.read().where(~F.col("run_date").cast("string").isin(filled)) if replace else table.read()
+        staying = table.read().where(~has_run_date(filled)) if replace else table.read()
         stored = rows_with_keys(staying, batches, "inspection_id")
         load_id = next_load_id(staying)
         added = without_known(first_per_key(batches, ["inspection_id"], "run_date"), stored, "inspection_id")
@@ -62,7 +63,7 @@ def load_ndjson(lines: DataFrame, warehouse: Warehouse, table_name: str = "inspe
     """
     table = warehouse.table(table_name).create(f"file_name string, {schemas.CLEAN_ROW}")
     loaded = table.read()
-    fresh = ndjson.skip_unusable_files(without_known(lines, loaded, "file_name"), warehouse)
+    fresh = ndjson.skip_unusable_files(lines.join(key_set(loaded, "file_name"), "file_name", "left_anti"), warehouse)
     fields = [*loaded.drop("file_name").schema, *ndjson.detect_new_fields(fresh, loaded.columns)]
     table.append(ndjson.parse_lines(fresh, fields))
     return table.read()

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import partial
 from math import ceil
 from typing import Any, TypeVar
 
@@ -185,9 +186,8 @@ def save_bundle(output: Output, classifiers: Mapping[str, Classifier], **setting
         for name, member in classifiers.items()
     }
     with output.publishing(members=members, settings=settings) as folder:
-        for name, member in classifiers.items():
-            if member.model is not None:
-                member.model.save(f"{folder}/{name}")
+        fitted = {name: member.model for name, member in classifiers.items() if member.model is not None}
+        side_by_side(output.spark, (partial(model.save, f"{folder}/{name}") for name, model in fitted.items()))
 
 
 def load_bundle(output: Output) -> tuple[dict[str, Classifier], dict[str, Any]]:
@@ -197,4 +197,6 @@ def load_bundle(output: Output) -> tuple[dict[str, Classifier], dict[str, Any]]:
     def load(name: str, kind: str | None, share: float) -> Classifier:
         return Classifier(getattr(classification, kind).load(f"{manifest['folder']}/{name}") if kind else None, share)
 
-    return {name: load(name, **member) for name, member in manifest["members"].items()}, manifest["settings"]
+    members = manifest["members"]
+    loaded = side_by_side(output.spark, (partial(load, name, **member) for name, member in members.items()))
+    return dict(zip(members, loaded)), manifest["settings"]

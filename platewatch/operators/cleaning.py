@@ -188,9 +188,8 @@ def clean_records(
 def cleaning_funnel(raw: DataFrame, rule_set: RuleSet = STANDARD) -> DataFrame:
     """Per cleaning rule, in order, the rows that reach it, that it drops and that it passes on."""
     schemas.require_columns(raw, ("record_no", *schemas.SOURCE_FIELDS))
-    # The findings only need to be told apart here, so their digest is shuffled in their place.
     distinct = (
-        raw.withColumn("violations", F.sha2("violations", 256))
+        raw.withColumn("violations", text.shortened(F.col("violations")))
         .groupBy(*schemas.KEPT_FIELDS)
         .agg(F.max("record_no").alias("record_no"), F.count("*").alias("copies"))
     )

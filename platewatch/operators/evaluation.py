@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.choices import constant, first_match
 from platewatch.functions.numbers import ratio_or_zero
-from platewatch.operators.ranking import with_prior_totals
+from platewatch.operators.ranking import in_ranges, with_prior_totals
 from platewatch.operators.rows import union_all
 
 CONFUSION = ("tp", "fp", "fn", "tn")
@@ -108,9 +108,10 @@ def threshold_table(scored: DataFrame, percents: Sequence[int] = THRESHOLD_PERCE
 
 def _score_steps(scored: DataFrame) -> DataFrame:
     """Per distinct score its rows of each class, and those and the scores above it."""
-    steps = scored.groupBy("score").agg(*_class_counts())
+    highest_first = [F.desc("score")]
+    steps = in_ranges(scored.groupBy("score").agg(*_class_counts()), highest_first)
     above = {"scores_above": F.lit(1), "positives_above": F.col("positives"), "negatives_above": F.col("negatives")}
-    return with_prior_totals(steps, [F.desc("score")], above)
+    return with_prior_totals(steps, highest_first, above)
 
 
 def _area(steps: DataFrame) -> DataFrame:

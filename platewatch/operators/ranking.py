@@ -74,15 +74,19 @@ def add_earlier_slices(
     )
 
 
+def in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows cut into consecutive, numbered ranges of about equal size, materialised so that the cuts stay put."""
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
 def with_prior_totals(
-    rows: DataFrame, order: Order, sums: Mapping[str, Column], series: Sequence[str] = ()
+    ranges: DataFrame, order: Order, sums: Mapping[str, Column], series: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, under each name, the sum of its value over all earlier rows of a long series.
+    """Add, under each name, the sum of its value over all earlier rows of a long series that is `in_ranges`.
 
     The `series` columns tell a fixed handful of series apart, such as one per measure. For sums per key of
     the data, use a `Timeline`.
     """
-    ranges = materialize(rows.repartitionByRange(*series, *order).withColumn(SLICE, F.spark_partition_id()))
     summed = sum_earlier_rows(ranges, [*series, SLICE], order, sums)
     return add_earlier_slices(summed, ranges, series, sums).drop(SLICE)
 
@@ -90,16 +94,16 @@ def with_prior_totals(
 def exact_quantiles(
     rows: DataFrame, value: str, quantiles: Mapping[str, Fraction], series: Sequence[str] = ()
 ) -> DataFrame:
-    """Per series, the `size` and `mean` of the non-null values and each named quantile.
+    """For each of a handful of series, the `size` and `mean` of the non-null values and each named quantile.
 
     Quantile q of n sorted values lies at zero-based position q(n - 1), interpolated linearly. The position
     is computed in integers. Unlike `percentile`, no task holds all distinct values.
     """
     number, copies, below, size = F.col(value), F.col("count"), F.col("below"), F.col("size")
-    histogram = materialize(rows.where(number.isNotNull()).groupBy(*series, value).count())
+    histogram = in_ranges(rows.where(number.isNotNull()).groupBy(*series, value).count(), [*series, value])
     placed = with_prior_totals(histogram, [value], {"below": copies}, series)
     sizes = histogram.groupBy(*series).agg(F.sum(copies).alias("size"))
-    sized = placed.join(sizes, list(series)) if series else placed.withColumn("size", sizes.scalar())
+    sized = placed.join(F.broadcast(sizes), list(series)) if series else placed.withColumn("size", sizes.scalar())
 
     def value_at(position: Column) -> Column:
         return F.max(F.when((below <= position) & (position < below + copies), number.cast("double")))

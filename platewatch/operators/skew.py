@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch import rules
+from platewatch.functions.choices import constant
 from platewatch.session import materialize, shuffle_partitions
 
 # The session setting for the smallest slice worth cutting, and its default.
@@ -63,16 +64,17 @@ def join_lookup(
     hot = hot_keys(facts if measure is None else measure, keys)
     if not hot:
         return facts.join(lookup, list(keys), how)
-    salts = max(hot.values())
-    is_hot = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys)).isin(*hot)
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    slices = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>"))
+    salts = F.when(key_hash.isin(*hot), slices[key_hash]).otherwise(1)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def key_set(rows: DataFrame, key: str) -> DataFrame:
+def key_set(rows: DataFrame, *key: str) -> DataFrame:
     """The distinct keys of some rows, marked for broadcast only if a count shows that they are few."""
-    keys = materialize(rows.select(key).distinct())
+    keys = materialize(rows.select(*key).distinct())
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 

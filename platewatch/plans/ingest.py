@@ -73,10 +73,10 @@ def load_ndjson_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load NDJSON files of differing schemas into one table. One row per loaded line."""
     lines = split_lines(read_bucket_folder(spark, data_dir, "clean_rows"))
     table = load.load_ndjson(lines, Warehouse.scratch(spark, "load-ndjson"))
-    later_fields = {"ward": "bigint", "follow_up": "boolean"}
+    later = {"ward": "bigint", "follow_up": "boolean"}
+    plain = {name for name, kind in table.dtypes if not kind.startswith("array")}
     typed = (
-        (F.col(name) if name in table.columns else F.lit(None)).try_cast(kind).alias(name)
-        for name, kind in later_fields.items()
+        (F.col(name) if name in plain else F.lit(None)).try_cast(kind).alias(name) for name, kind in later.items()
     )
     return table.select(
         "file_name", "inspection_id", "dba_name", "zip", "inspection_date", "results", "violation_codes", *typed

@@ -56,7 +56,8 @@ RECENT_CHUNKS = """
     SELECT run_id, chunk_offset, logged_at, dense_rank() OVER (ORDER BY chunk_offset)::INT AS position,
            chunk_offset::VARCHAR AS offset_label, fetch_skipped::INT AS fetch_failure_flag,
            write_skipped::INT AS write_failure_flag, rows_extracted, rows_dropped, chunk_duration_seconds
-    FROM chunk_metrics WHERE epoch_us(logged_at) >= (SELECT epoch_us(max(logged_at)) - 86400000000 FROM chunk_metrics)"""
+    FROM chunk_metrics
+    WHERE epoch_us(logged_at) >= (SELECT epoch_us(max(logged_at)) - 86400000000 FROM chunk_metrics)"""
 
 RUN_STATUS = f"""
     SELECT run_id, max(seconds) FILTER (nth = 1 AND event = 'extractor_completed') AS extract_seconds,
@@ -115,7 +116,8 @@ REPORT_DIFFERENCES = r"""
         FROM bucket_files WHERE folder = 'reports'),
     pairs AS (
         SELECT test_name, a.content = b.content AS identical, a.records AS one, b.records AS two,
-               [i FOR i IN generate_series(1, greatest(len(one), len(two))) IF one[i] IS DISTINCT FROM two[i]] AS changed,
+               [i FOR i IN generate_series(1, greatest(len(one), len(two)))
+                IF one[i] IS DISTINCT FROM two[i]] AS changed,
                coalesce(list_sum([least(len([1 FOR x IN one IF x = line]), len([1 FOR x IN two IF x = line]))
                                   FOR line IN list_distinct(one)]), 0)::BIGINT AS paired
         FROM runs AS a JOIN runs AS b USING (test_name) WHERE a.run = '_run1.csv' AND b.run = '_run2.csv')

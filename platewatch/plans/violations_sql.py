@@ -15,7 +15,8 @@ def _counts(columns: str, mentions: str = _MENTIONS) -> str:
     return f"(SELECT {columns}, count(*) AS violation_count FROM {mentions} GROUP BY ALL)"
 
 
-_RANKED_CODES = f"(SELECT row_number() OVER (ORDER BY violation_count DESC, code)::INT AS rank, * FROM {_counts('code')})"
+_RANKED_CODES = f"""(
+    SELECT row_number() OVER (ORDER BY violation_count DESC, code)::INT AS rank, * FROM {_counts("code")})"""
 
 TOP_VIOLATIONS = f"""
     SELECT rank, code, description, violation_count, {_LABEL} AS code_description

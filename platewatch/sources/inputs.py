@@ -74,11 +74,14 @@ def check_run_dates(run_dates: Iterable[str]) -> list[str]:
     return checked
 
 
+def has_run_date(run_dates: Iterable[str]) -> Column:
+    """A test for the given run dates that reaches the scan."""
+    return F.col("run_date").isin([F.expr(f"DATE '{day}'") for day in check_run_dates(run_dates)])
+
+
 def on_run_dates(rows: DataFrame, run_dates: Iterable[str] | None) -> DataFrame:
     """The rows of the given run dates; all rows for None."""
-    if run_dates is None:
-        return rows
-    return rows.where(F.col("run_date").isin([F.lit(day).cast("date") for day in check_run_dates(run_dates)]))
+    return rows if run_dates is None else rows.where(has_run_date(run_dates))
 
 
 def count_by_run_date(rows: DataFrame, counted: Column | None = None) -> dict[str, int]:

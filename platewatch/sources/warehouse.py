@@ -21,12 +21,7 @@ from pyspark.sql.types import StructType
 from platewatch.operators.rows import union_all
 from platewatch.session import scratch_folder
 from platewatch.sources import files
-from platewatch.sources.inputs import table_path
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimiser knows to be empty."""
-    return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+from platewatch.sources.inputs import has_run_date, table_path
 
 
 @dataclass(frozen=True)
@@ -106,15 +101,7 @@ class Table(Output):
 
     def read(self) -> DataFrame:
         """The table as it is now. The frame keeps showing these rows after later changes."""
-        schema, parts = self._state()
-        scans = defaultdict(list)
-        for part in parts:
-            scans[part.get("external", False), tuple(part.get("replaced_dates", ()))].append(part["folder"])
-        frames = []
-        for (external, replaced), folders in scans.items():
-            rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=not external)
-            frames.append(rows.where(~F.col("run_date").cast("string").isin(*replaced)) if replaced else rows)
-        return union_all(frames) if frames else no_rows(self.spark, schema)
+        return self._scan(*self._state())
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and any new columns as nullable. Returns the added rows as written."""
@@ -144,6 +131,17 @@ class Table(Output):
         self._commit(widened, [*kept, {"folder": folder, "run_dates": sorted(run_dates)}])
         return written
 
+    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Let `rows` take the place of all rows with the given keys, rewriting only the folders that hold any."""
+        schema, parts = self._state()
+        if any(part.get("external") for part in parts):
+            raise ValueError("compact a table that starts from existing files before replacing keys in it")
+        located = self._scan(schema, parts, F.regexp_extract("_metadata.file_path", ".*/data/([^/]+)/", 1).alias("_in"))
+        names = {name for (name,) in located.join(keys, keys.columns, "left_semi").select("_in").distinct().collect()}
+        touched = [part for part in parts if part["folder"].rpartition("/")[2] in names]
+        folder, _ = self._write(self._scan(schema, touched).join(keys, keys.columns, "left_anti").unionByName(rows))
+        self._commit(schema, [*(part for part in parts if part not in touched), {"folder": folder}])
+
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
         self._commit(self._state()[0], [])
@@ -156,6 +154,16 @@ class Table(Output):
         manifest = self.manifest()
         return StructType.fromJson(manifest["schema"]), manifest["parts"]
 
+    def _scan(self, schema: StructType, parts: list[dict[str, Any]], *extras: Column) -> DataFrame:
+        scans = defaultdict(list)
+        for part in parts:
+            scans[part.get("external", False), tuple(part.get("replaced_dates", ()))].append(part["folder"])
+        frames = []
+        for (external, replaced), folders in (scans or {(False, ()): []}).items():
+            rows = self.spark.read.load(folders, "parquet", schema, recursiveFileLookup=not external)
+            frames.append((rows.where(~has_run_date(replaced)) if replaced else rows).select("*", *extras))
+        return union_all(frames)
+
     def _commit(self, schema: StructType, parts: list[dict[str, Any]]) -> None:
         self.commit({"schema": schema.toNullable().jsonValue(), "parts": parts})
 

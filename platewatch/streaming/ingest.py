@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.operators.cleaning import tidy_records, valid_records
-from platewatch.operators.rows import first_per_key, without_known
-from platewatch.operators.skew import rows_with_keys
+from platewatch.operators.rows import first_per_key, union_all
+from platewatch.operators.skew import key_set, rows_with_keys
 from platewatch.session import materialize
 from platewatch.sources.warehouse import Table
 from platewatch.streaming import sinks
@@ -27,9 +27,11 @@ def ingest_records(raw: DataFrame, stored: DataFrame, table: Table, interval: st
     def load(batch: DataFrame) -> None:
         firsts = materialize(first_per_key(batch, [KEY], "record_no"))
         # A stored id has no record number here, so that no record can come before it.
-        known = table.read().select(KEY, F.col("record_no").alias("held")).unionByName(stored.select(KEY), True)
-        held = rows_with_keys(known, firsts, KEY).distinct()
-        beaten = held.join(firsts, KEY).where(F.col("held").isNull() | (F.col("held") <= F.col("record_no")))
-        sinks.upsert(table, materialize(tidy_records(without_known(firsts, beaten, KEY))), [KEY])
+        loaded = table.read().select(KEY, F.col("record_no").alias("held"))
+        held = materialize(rows_with_keys(union_all([loaded, stored.select(KEY)]), firsts, KEY).distinct())
+        contested = firsts.select(KEY, "record_no").join(held, KEY)
+        comes_earlier = (F.col("record_no") < F.col("held")).eqNullSafe(True)
+        winners = tidy_records(firsts.join(contested.where(~comes_earlier), KEY, "left_anti"))
+        table.replace_keys(winners, key_set(contested.where(comes_earlier), KEY))
 
     return sinks.start(records, table.create(tidy_records(records).schema), "append", load, interval)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.operators.monitoring import MESSAGE_KEY, first_messages, hourly_chunk_health
+from platewatch.operators.skew import key_set
 from platewatch.operators.violations import code_counts
 from platewatch.session import materialize
 from platewatch.sources.warehouse import Warehouse
@@ -45,9 +46,8 @@ def follow_stage_events(messages: DataFrame, warehouse: Warehouse, interval: str
 
     def write(updates: DataFrame) -> None:
         changed = materialize(updates)
-        if sinks.upsert(event_log, changed, MESSAGE_KEY):
-            duration_log.append(_durations(changed))
-        else:
-            duration_log.replace(_durations(event_log.read()))
+        keys = key_set(changed, *MESSAGE_KEY)
+        event_log.replace_keys(changed, keys)
+        duration_log.replace_keys(_durations(changed), keys)
 
     return sinks.start(firsts, event_log, "update", write, interval)

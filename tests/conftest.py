@@ -20,7 +20,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

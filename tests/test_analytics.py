@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from platewatch import rules
 from platewatch.jobs import exports, modelling
 from platewatch.jobs.load import INSPECTIONS
 from platewatch.operators import cooccurrence, lookups, monitoring, report_checks, violations
@@ -26,7 +27,8 @@ def data_dir(request, awkward_dir, empty_dir) -> str:
 
 
 def test_estimated_facilities_are_close_to_the_exact_counts(spark, data_dir):
-    exact = {(row["level"], row["zip"]): row for row in run_sql(violations_sql.FACILITIES_PER_ZIP, data_dir).to_pylist()}
+    counted = run_sql(violations_sql.FACILITIES_PER_ZIP, data_dir).to_pylist()
+    exact = {(row["level"], row["zip"]): row for row in counted}
     estimates = violation_queries.approx_facilities_per_zip(spark, data_dir).collect()
     assert len(estimates) == len(exact)
     for level, code, rows, names in estimates:
@@ -75,6 +77,12 @@ def test_each_filter_of_a_slice_is_optional_and_reaches_the_scan(spark, awkward_
     assert "EqualTo(facility_category,school)" in pushed
 
 
+def test_the_set_of_handwashing_codes_can_be_chosen(spark):
+    inspections = frame(spark, INSPECTIONS, [stored_row("1", violation_codes=codes) for codes in ([5, 33], [7], None)])
+    for codes, flagged in ((rules.HANDWASHING_CODES, 1), (rules.WIDE_HANDWASHING_CODES, 2)):
+        assert tuples(violations.handwashing_by_result(inspections, codes)) == [("x", 3, flagged, 1)]
+
+
 def test_lookup_batches_are_read_by_number(spark, warehouse):
     inspections = frame(spark, INSPECTIONS, [stored_row("1", dba_name=name) for name in "edcbaa"])
     exports.export_master_list(inspections, warehouse, batch_size=2)
@@ -95,8 +103,9 @@ def test_reports_that_name_an_inspector_are_checked_for_that_too(spark):
     lines = {"right": ("2024-03-09", "7"), "late": ("2024-04-01", "7"), "other": ("2024-03-09", "8")}
     config = json.dumps({"top_n": 1, "inspector_id": "7", "month_year_tag": "2024_03"})
     schema = "file_name string, content string"
-    reports = frame(spark, schema, [(f"{name}.csv", csv_text(header, (*own, 1, "a", 0.5))) for name, own in lines.items()])
-    results = report_checks.validate_reports(reports, frame(spark, schema, [(f"{name}.json", config) for name in lines]))
+    reports = [(f"{name}.csv", csv_text(header, (*own, 1, "a", 0.5))) for name, own in lines.items()]
+    configs = [(f"{name}.json", config) for name in lines]
+    results = report_checks.validate_reports(frame(spark, schema, reports), frame(spark, schema, configs))
     assert results.count() == 18
     assert tuples(results.where("NOT passed")) == [(name, "inspector_month_match", False) for name in ("late", "other")]
 

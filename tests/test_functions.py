@@ -41,7 +41,8 @@ TEXT_EXAMPLES = {
     numbers.plain_decimal: {"-1.50": -1.5, "+7": 7.0, **dict.fromkeys(["NaN", "1.5d", " 1", "1\n", "1e3", ".5", "٣"])},
     documents.is_json_object: {
         **dict.fromkeys(["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}'], True),
-        **dict.fromkeys([None, "", "null", "[{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "{} x", "{},{}", "{}]"], False),
+        **dict.fromkeys([None, "", "null", "[{}]", "{} x", "{},{}", "{}]"], False),
+        **dict.fromkeys(["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "cut'], False),
     },
     documents.count_json_objects: {
         '[{"a": "{"}, {}]': 2,

@@ -84,9 +84,10 @@ def test_cleaning_reports_the_rows_that_each_rule_dropped(spark, warehouse, capl
 def two_batches(spark, warehouse):
     rows = [raw_record(1, violations=None), raw_record(2, run_id=2, run_date=DAY_2)]
     rows.append(raw_record(3, run_id=2, run_date=DAY_2, inspection_id="1000002"))
-    inputs = frame(spark, "raw_inspections", rows), frame(spark, "batch_manifests", [manifest(1, 0, 1000), manifest(2, 0)])
-    clean.clean_batches(*inputs, warehouse)
-    return inputs
+    raw = frame(spark, "raw_inspections", rows)
+    manifests = frame(spark, "batch_manifests", [manifest(1, 0, 1000), manifest(2, 0)])
+    clean.clean_batches(raw, manifests, warehouse)
+    return raw, manifests
 
 
 def test_batches_are_published_in_both_formats_and_replaced_by_date(warehouse, two_batches):

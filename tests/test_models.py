@@ -278,7 +278,8 @@ def test_sampled_contributions_are_close_to_exact_shapley_values(spark, planted)
     for order in permutations(range(3)):
         reached = np.cumsum([0, *(2**index for index in order)])
         exact[list(order)] += np.diff([value[corner] for corner in reached]) / 6
-    found = explain.shapley_contributions(boosted, corners.where("id = 7"), corners.where("id = 0"), "abc", 400).collect()
+    row, background = corners.where("id = 7"), corners.where("id = 0")
+    found = explain.shapley_contributions(boosted, row, background, "abc", samples=400).collect()
     assert [row.contribution for row in found] == pytest.approx(exact.tolist(), abs=0.005)
     assert [(row.feature, row.value) for row in found] == list(zip("abc", end))
     assert sum(row.contribution for row in found) == pytest.approx(found[0].score - found[0].base_value)
