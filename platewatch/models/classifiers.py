@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from platewatch import rules
 from platewatch.functions.numbers import finite_or_zero
+from platewatch.models import mllib
 from platewatch.operators.sampling import balanced_weight, class_sizes
 from platewatch.session import materialize, shuffle_partitions
 from platewatch.sources.warehouse import Output
@@ -27,7 +28,7 @@ from platewatch.sources.warehouse import Output
 T = TypeVar("T")
 
 # A fit runs hundreds of short Spark jobs, so tasks with fewer rows cost more to schedule than they save.
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 10_000
 CONCURRENT_FITS = 8
 
 
@@ -58,6 +59,11 @@ class Classifier:
         outputs = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
         return model.transform(rows, outputs).withColumn(name, vector_to_array(F.col(name))[1])
 
+    def first_trees(self, count: int) -> Classifier:
+        """A boosted classifier as it was after its first trees, which saves fitting a shorter one."""
+        is_longer = self.model is not None and self.model.getNumTrees > count
+        return replace(self, model=self.model.first_trees(count)) if is_longer else self
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -68,10 +74,10 @@ class Examples:
     positives: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Examples:
+    def of(cls, rows: DataFrame, rows_per_task: int = MIN_ROWS_PER_TASK) -> Examples:
         """Count the classes, give both the same total `weight`, and store the rows for the many passes of a fit."""
         negatives, positives = class_sizes(rows, "label")
-        tasks = max(1, min(ceil((negatives + positives) / MIN_ROWS_PER_TASK), shuffle_partitions(rows.sparkSession)))
+        tasks = max(1, min(ceil((negatives + positives) / rows_per_task), shuffle_partitions(rows.sparkSession)))
         laid_out = rows.repartition(tasks, "inspection_id").sortWithinPartitions("inspection_id")
         weight = balanced_weight(F.col("label"), negatives, positives).alias("weight")
         return cls(materialize(laid_out.select("features", "label", weight)), negatives, positives)
@@ -83,10 +89,7 @@ class Examples:
 
     def fit(self, estimator: Estimator) -> Classifier:
         """Fit the estimator if both classes occur."""
-        model = estimator.fit(self.rows) if self.negatives and self.positives else None
-        if getattr(model, "hasSummary", False):
-            # The summary holds the session, which cannot be sent to executors once it has observed any metric.
-            model._java_obj.setSummary(self.rows.sparkSession.sparkContext._jvm.scala.Option.empty())
+        model = mllib.without_summary(estimator.fit(self.rows)) if self.negatives and self.positives else None
         return Classifier(model, self.positives / max(self.size, 1))
 
 
@@ -108,18 +111,23 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest with balanced classes. The depth bounds the model's size however many rows there are."""
+    """A random forest with balanced classes. Trees grow until their leaves are small, which bounds their size."""
 
     trees: int = 100
-    depth: int = 14
+    depth: int = 30
     min_leaf_rows: int = 20
+    min_leaf_share: float = 0.005
 
     def fit(self, examples: Examples) -> Classifier:
         """Grow all trees together, a level at a time."""
-        estimator = classification.RandomForestClassifier(
-            numTrees=self.trees, maxDepth=self.depth, minInstancesPerNode=self.min_leaf_rows, seed=rules.SEED
+        estimator = mllib.RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            minInstancesPerNode=max(self.min_leaf_rows, int(self.min_leaf_share * examples.size)),
+            weightCol="weight",
+            seed=rules.SEED,
         )
-        return examples.fit(estimator.setWeightCol("weight"))
+        return examples.fit(estimator)
 
 
 @dataclass(frozen=True, order=True)
@@ -147,7 +155,7 @@ class Boosting:
         Without subsampling, a tree that leaves the training loss as it was would only be repeated. Where
         there are few enough rows for that to happen, the loss is watched and the fit ends there.
         """
-        estimator = classification.GBTClassifier(
+        estimator = mllib.GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.rate,
@@ -165,20 +173,6 @@ class Boosting:
         return replace(examples, rows=twice).fit(estimator)
 
 
-def first_trees(spark: SparkSession, boosted: Classifier, trees: int) -> Classifier:
-    """The boosted model as it was after its first trees, which saves fitting a shorter one.
-
-    The constructor for this is public in Scala but has no Python wrapper.
-    """
-    model = boosted.model
-    if model is None or model.getNumTrees <= trees:
-        return boosted
-    jvm, whole = spark.sparkContext._jvm, model._java_obj
-    leading = whole.trees()[:trees], whole.treeWeights()[:trees]
-    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, *leading)
-    return Classifier(classification.GBTClassificationModel(shorter), boosted.share)
-
-
 def save_bundle(output: Output, classifiers: Mapping[str, Classifier], **settings: Any) -> None:
     """Publish named classifiers together with the settings that scoring needs."""
     members = {

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from platewatch.jobs import reports, training
 from platewatch.models import explain, next_violation
-from platewatch.models.classifiers import Boosting, Examples, Forest, Logistic, feature_vector, first_trees
+from platewatch.models.classifiers import Boosting, Examples, Forest, Logistic, feature_vector
 from platewatch.models.decision import DecisionModel
 from platewatch.models.risk import RiskModel, RiskSettings, cross_validate
 from platewatch.operators.business_history import labelled_lag_features
@@ -119,10 +119,10 @@ def test_a_fit_does_not_depend_on_partitioning(planted):
     assert len({tuple(tuples(fit.score(planted, "p"), "inspection_id", "p")) for fit in fits}) == 1
 
 
-def test_the_first_trees_of_a_long_fit_are_a_short_fit(spark, planted):
+def test_the_first_trees_of_a_long_fit_are_a_short_fit(planted):
     examples = Examples.of(planted)
     greedy = Boosting(trees=3, depth=1, min_gain=0)
-    cut = first_trees(spark, replace(greedy, trees=6).fit(examples), 3)
+    cut = replace(greedy, trees=6).fit(examples).first_trees(3)
     assert tuples(cut.score(planted, "p"), "p") == tuples(greedy.fit(examples).score(planted, "p"), "p")
 
 
