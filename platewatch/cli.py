@@ -19,6 +19,7 @@ from platewatch.operators.place_history import risk_training_set
 from platewatch.operators.violations import slice_inspections
 from platewatch.plans.catalog import all_queries
 from platewatch.session import build_session
+from platewatch.sources.chunk_folders import read_chunk_folders
 from platewatch.sources.inputs import read_bucket_folder, read_raw_records, read_table
 from platewatch.sources.ndjson import scan_lines
 from platewatch.sources.warehouse import Warehouse
@@ -41,7 +42,10 @@ def _extract(warehouse: Warehouse, options: Options) -> None:
 
 def _clean(warehouse: Warehouse, options: Options) -> None:
     """Clean and publish the committed raw records."""
-    raw, manifests = read_raw_records(warehouse.spark, options.data), _input(warehouse, options, "batch_manifests")
+    if options.chunks:
+        raw, manifests = read_chunk_folders(options.chunks, warehouse, options.dates)
+    else:
+        raw, manifests = read_raw_records(warehouse.spark, options.data), _input(warehouse, options, "batch_manifests")
     clean.clean_batches(raw, manifests, warehouse, options.dates, RULE_SETS[options.rules])
 
 
@@ -134,13 +138,16 @@ def _parser() -> argparse.ArgumentParser:
     command("query", "Run one query.").add_argument("name", choices=all_queries(), metavar="NAME")
     for name, run in (("extract", _extract), ("ingest", _ingest)):
         job(name, run, dated=True).add_argument("--max-offset", type=int, default=0, help="records per run (0: all)")
-    job("clean", _clean, dated=True).add_argument("--rules", choices=RULE_SETS, default="standard")
     job("load", _load, dated=True).add_argument("--full-reload", action="store_true", help="empty the table first")
     job("load-ndjson", _load_ndjson).add_argument("folder")
     job("refresh", _refresh)
     job("train", _train).add_argument("model", choices=("decision", "risk"))
     job("lookup-list", _lookup_list).add_argument("--batch", type=int, help="number of a batch, from 0")
 
+    cleaner = job("clean", _clean, dated=True)
+    cleaner.add_argument("--rules", choices=RULE_SETS, default="standard")
+    cleaner.add_argument("--chunks", help="read date folders of NDJSON chunks and manifests instead of the input")
+
     decision, risk = job("decision-report", _decision_report), job("risk-report", _risk_report)
     for report in (decision, risk):
         report.add_argument("--inspector", required=True)

@@ -105,10 +105,12 @@ def batch_manifests(
     return complete
 
 
-def read_batches(warehouse: Warehouse, manifests: list[dict[str, Any]], file_format: str = "parquet") -> DataFrame:
+def read_batches(
+    warehouse: Warehouse, manifests: list[dict[str, Any]], file_format: str = "parquet", without: Iterable[str] = ()
+) -> DataFrame:
     """The rows of the files that one or more manifests list. Columns that only some batches have are merged."""
     by_schema = defaultdict(list)
     for manifest in manifests:
         by_schema[manifest["schema"]] += manifest["files"]
     scans = (warehouse.spark.read.load(listed, file_format, schema) for schema, listed in by_schema.items())
-    return union_all(scans)
+    return union_all(scan.drop(*without) for scan in scans)

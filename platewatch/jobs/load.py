@@ -43,7 +43,7 @@ def load_batches(
         if not filled:
             return None
 
-        batches = read_batches(warehouse, manifests).drop("record_no")
+        batches = read_batches(warehouse, manifests, without=["record_no"])
         staying = table.read().where(~has_run_date(filled)) if replace else table.read()
         stored = rows_with_keys(staying, batches, "inspection_id")
         load_id = next_load_id(staying)

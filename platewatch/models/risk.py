@@ -14,11 +14,10 @@ from platewatch.functions.scores import soft_vote
 from platewatch.models import classifiers
 from platewatch.models.classifiers import Boosting, Classifier, Examples, Forest, Logistic
 from platewatch.models.decision import VOTE_BOOSTING
-from platewatch.operators.evaluation import CONFUSION, METRICS, metrics
+from platewatch.models.validation import cross_validation
 from platewatch.operators.place_history import RISK_FEATURES
 from platewatch.operators.ranking import exact_quantiles
-from platewatch.operators.rows import union_all
-from platewatch.operators.sampling import in_split, with_fold, with_split
+from platewatch.operators.sampling import in_split, with_split
 from platewatch.session import materialize
 from platewatch.sources.warehouse import Output
 
@@ -108,22 +107,10 @@ class RiskModel:
 
 
 def cross_validate(training_set: DataFrame, folds: int = 5, settings: RiskSettings = RiskSettings()) -> DataFrame:
-    """Per fold, the quality of a whole risk model fitted on the other folds only, and a row 'mean'."""
-    examples = materialize(with_fold(risk_examples(training_set), ["label"], folds))
-
-    def evaluate(fold: int) -> DataFrame:
-        others = materialize(with_split(examples.where(F.col("fold") != fold), ["label"], INNER_SHARES))
-        scored = RiskModel.fit(others, settings).score(examples.where(F.col("fold") == fold))
-        measured = metrics(scored.withColumnRenamed("probability", "score"))
-        return materialize(measured.withColumn("fold", F.lit(str(fold))))
-
-    runs = (partial(evaluate, fold) for fold in range(folds))
-    per_fold = union_all(classifiers.side_by_side(examples.sparkSession, runs))
-    mean = per_fold.agg(
-        F.lit("mean").alias("fold"),
-        *(F.sum(cell).alias(cell) for cell in CONFUSION),
-        *(F.avg(metric).alias(metric) for metric in METRICS),
-    )
-    tp, fp, fn, tn = map(F.col, CONFUSION)
-    sizes = ((tp + fp + fn + tn).alias("test_rows"), (tp + fn).alias("positives"))
-    return per_fold.unionByName(mean).select("fold", *sizes, *CONFUSION, *METRICS)
+    """The cross-validated quality of the whole model: voters, median and specialists never see the fold."""
+
+    def fit_and_score(others: DataFrame, held_out: DataFrame) -> DataFrame:
+        model = RiskModel.fit(materialize(with_split(others, ["label"], INNER_SHARES)), settings)
+        return model.score(held_out).withColumnRenamed("probability", "score")
+
+    return cross_validation(risk_examples(training_set), fit_and_score, folds)

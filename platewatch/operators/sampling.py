@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 from platewatch import rules
 from platewatch.functions.choices import first_match
 from platewatch.operators.ranking import sum_earlier_rows, top_ranked
+from platewatch.session import shuffle_partitions
 
 # The splits and their shares in percent.
 SPLIT_SHARES = {"train": 70, "validation": 15, "test": 15}
 
-# Draws are ranked within 16 ** 4 = 65,536 buckets per stratum, named by their leading hex digits.
-BUCKET_DIGITS = 4
+BUCKETS_PER_TASK = 8
 
 
 def draw(keys: Sequence[str], seed: int = rules.SEED) -> Column:
@@ -37,10 +38,12 @@ def _with_draw_rank(rows: DataFrame, strata: Sequence[str], key: str, seed: int)
     """Add each row's `_rank` by draw within its stratum, from 1, and the stratum's `_size`.
 
     A window per stratum would be one task per class. Draws are uniform, so their leading digits give even
-    buckets that are ranked side by side and shifted by the sizes of the buckets before them.
+    buckets that are ranked side by side and shifted by the sizes of the buckets before them. The number of
+    buckets follows the number of tasks, not of rows.
     """
     bucket = [*strata, "_bucket"]
-    drawn = rows.withColumn("_draw", draw([key], seed)).withColumn("_bucket", F.left("_draw", F.lit(BUCKET_DIGITS)))
+    digits = ceil(log(BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession), 16))
+    drawn = rows.withColumn("_draw", draw([key], seed)).withColumn("_bucket", F.left("_draw", F.lit(digits)))
     sizes = drawn.groupBy(*bucket).count().withColumn("_size", F.sum("count").over(Window.partitionBy(*strata)))
     offsets = sum_earlier_rows(sizes, strata, ["_bucket"], {"_before": F.col("count")}).drop("count")
     ranked = drawn.withColumn("_rank", F.row_number().over(Window.partitionBy(*bucket).orderBy("_draw", key)))

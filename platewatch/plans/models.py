@@ -117,6 +117,11 @@ def grid_search_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.tune_boosting(labelled, Warehouse.scratch(spark, "tuning"))
 
 
+def cross_validate_next_critical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold quality of boosted trees that predict a critical violation at a restaurant's next inspection."""
+    return next_violation.cross_validate(_labelled(spark, data_dir, "has_critical_violation_next", "restaurant"))
+
+
 def category_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a critical violation at the next inspection, from one model per facility category."""
     labelled = _labelled(spark, data_dir, "has_critical_violation_next")

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch import schemas
 from platewatch.jobs.exports import export_csv
 from platewatch.operators import monitoring, quality, report_checks
 from platewatch.operators.manifests import audit_manifests
@@ -48,6 +49,12 @@ def repeated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rows_sharing_a_key(read_table(spark, data_dir, "restaurant_profile"), "place_id")
 
 
+def uncontested_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records of ids that were never amended: the cautious way to de-duplicate, which chooses no winner."""
+    records = read_table(spark, data_dir, "raw_inspections").select(*schemas.KEPT_FIELDS)
+    return quality.uncontested_rows(records, "inspection_id")
+
+
 def cardinality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far normalising reduces the distinct values of each raw text column."""
     return quality.cardinality_audit(read_table(spark, data_dir, "raw_inspections"))

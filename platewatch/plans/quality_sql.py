@@ -26,6 +26,10 @@ REPEATED_KEYS = " UNION ALL ".join(
 REPEATED_PROFILES = """
     SELECT *, count(*) OVER (PARTITION BY place_id) AS row_count FROM restaurant_profile QUALIFY row_count > 1"""
 
+UNCONTESTED_RECORDS = f"""
+    SELECT * FROM (SELECT DISTINCT {", ".join(schemas.KEPT_FIELDS)} FROM raw_inspections)
+    QUALIFY count(inspection_id) OVER (PARTITION BY inspection_id) = 1"""
+
 DISTINCT_VALUES_PER_FORM = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(DISTINCT [{name}]) AS distinct_raw,
                count(DISTINCT [{normalized(name)}]) AS distinct_normalized,

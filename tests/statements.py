@@ -52,6 +52,7 @@ STATEMENTS = {
     quality.null_profile: quality_sql.NULLS_PER_COLUMN,
     quality.duplicate_audit: quality_sql.REPEATED_KEYS,
     quality.repeated_profiles: quality_sql.REPEATED_PROFILES,
+    quality.uncontested_records: quality_sql.UNCONTESTED_RECORDS,
     quality.cardinality_audit: quality_sql.DISTINCT_VALUES_PER_FORM,
     quality.value_distributions: quality_sql.VALUE_SHARES,
     quality.manifest_audit: quality_sql.MANIFEST_RECONCILIATION,

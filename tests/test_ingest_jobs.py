@@ -12,9 +12,10 @@ import pytest
 from platewatch.jobs import clean, extract, ingest, load
 from platewatch.jobs.stage_log import completions
 from platewatch.operators.monitoring import STAGE_EVENTS, chunk_panels
+from platewatch.sources.chunk_folders import read_chunk_folders
 from platewatch.sources.ndjson import scan_lines
 from platewatch.sources.warehouse import Table
-from tests.made_up import DAY_1, DAY_2, manifest, page, raw_record, stored_row
+from tests.made_up import DAY_1, DAY_2, manifest, page, raw_record, source_record, stored_row
 from tests.support import frame, tuples
 
 FIRST, SECOND = str(DAY_1), str(DAY_2)
@@ -105,6 +106,33 @@ def test_batches_are_published_in_both_formats_and_replaced_by_date(warehouse, t
     assert tuples(published("parquet"), "run_date") == tuples(published("json"), "run_date") == [(DAY_1,)]
 
 
+def test_chunk_folders_are_cleaned_by_their_manifests(warehouse, two_batches, tmp_path):
+    def chunk(*records: dict) -> str:
+        return "".join(json.dumps(source_record(**changes)) + "\n" for changes in records)
+
+    amended = chunk({"inspection_id": "3000001"}, {"inspection_id": "3000001", "dba_name": "Amended"})
+    texts = {
+        "2025-02-01/_manifest.json": manifest(0, 0, 1000, 3000)[-1],
+        "2025-02-01/offset_0.json": amended,
+        "2025-02-01/offset_1000.json": chunk({"inspection_id": "3000002"}) + "{cut",
+        "2025-02-01/offset_2000.json": chunk({"inspection_id": "3000003"}),
+        "2025-02-02/_manifest.json": manifest(0, 0, complete=False)[-1],
+        "2025-02-02/offset_0.json": chunk({"inspection_id": "3000004"}),
+        "2025-02-03/_manifest.json": "[",
+        "2025-02-04/offset_0.json": chunk({"inspection_id": "3000005"}),
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+
+    cleaned = clean.clean_batches(*read_chunk_folders(str(tmp_path), warehouse), warehouse)
+    assert tuples(cleaned, "inspection_id", "dba_name") == [("3000001", "amended")]
+    assert tuples(warehouse.table("skipped_files").read(), "reason") == [("malformed",)]
+    assert completions(warehouse, "clean")["2025-02-01"]["missing_chunks"] == 2
+    load.load_batches(warehouse)
+    assert loaded(warehouse, "inspection_id") == [*IDS[:2], ("3000001",)]
+
+
 def test_loading_clears_a_half_done_load_and_can_be_repeated(spark, warehouse, two_batches):
     stored = [stored_row("1000002"), stored_row("half-done", run_date=DAY_1, load_id=2)]
     warehouse.table(load.INSPECTIONS).replace(frame(spark, load.INSPECTIONS, stored))

@@ -247,6 +247,16 @@ def test_next_violation_models_rank_about_as_well_as_the_violation_count(labelle
     assert area(tested, "probability") > area(tested, "violation_count") - 0.03
 
 
+def test_cross_validation_finds_a_real_pattern_and_none_in_noise(labelled):
+    def balanced_accuracy(label) -> float:
+        rows = labelled.withColumn("label", label.cast("int"))
+        overfitting = Boosting(trees=2, depth=8, min_leaf_rows=1, min_leaf_share=0, min_gain=0)
+        return next_violation.cross_validate(rows, overfitting, 2).where("fold = 'mean'").first().balanced_accuracy
+
+    assert balanced_accuracy(F.col("season") == "winter") == 1
+    assert balanced_accuracy(F.hash("inspection_id") > 0) == pytest.approx(0.5, abs=0.02)
+
+
 def test_each_segment_learns_its_own_rule(labelled):
     number, is_summer = F.hash("inspection_id") % 2, F.col("season") == "summer"
     segment = F.when(F.col("violation_count") > 12, "all fail").when(number == 0, "").otherwise("a/b")
@@ -295,5 +305,5 @@ def test_importances_name_the_features_that_matter(spark, planted):
 
 @pytest.mark.parametrize("name", MODEL_QUERIES)
 def test_model_queries_on_empty_tables(spark, empty_dir, name):
-    always_there = {"cross_validate_risk_model": 6, "grid_search_boosted": 18}
+    always_there = {"cross_validate_risk_model": 6, "cross_validate_next_critical": 6, "grid_search_boosted": 18}
     assert len(all_queries()[name](spark, empty_dir).collect()) == always_there.get(name, 0)
