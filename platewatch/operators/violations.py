@@ -19,7 +19,7 @@ from platewatch import rules
 from platewatch.functions.codes import cites_any, code_label
 from platewatch.functions.numbers import or_zero, rounded_ratio
 from platewatch.operators.ranking import top_per_group, top_ranked, with_position
-from platewatch.operators.rows import first_per_key
+from platewatch.operators.rows import first_per_key, union_all
 
 ALL = "all"
 COUNT = "violation_count"
@@ -38,8 +38,12 @@ def code_counts(inspections: DataFrame, *by: str) -> DataFrame:
 
 
 def selection_counts(inspections: DataFrame, *by: str) -> DataFrame:
-    """Mentions per `selection` and per value of the `by` columns, in one pass. `code` is null for 'all'."""
-    counts = mentions(inspections, *by).groupingSets([(*by, "code"), by], *by, "code").agg(F.count("*").alias(COUNT))
+    """Mentions per `selection` and per value of the `by` columns. `code` is null for 'all'.
+
+    The totals are summed from the counts per code, whose shuffle they share, and not from the mentions.
+    """
+    per_code = code_counts(inspections, *by)
+    counts = union_all([per_code, per_code.groupBy(*by).agg(F.sum(COUNT).alias(COUNT))])
     return counts.withColumn("selection", F.coalesce(F.col("code").cast("string"), F.lit(ALL)))
 
 

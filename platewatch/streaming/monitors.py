@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platewatch.operators.monitoring import MESSAGE_KEY, first_messages, hourly_chunk_health
 from platewatch.operators.skew import key_set
 from platewatch.operators.violations import code_counts
-from platewatch.session import materialize
+from platewatch.session import scratch_folder
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming import sinks
 
@@ -45,7 +45,11 @@ def follow_stage_events(messages: DataFrame, warehouse: Warehouse, interval: str
     duration_log = warehouse.table(DURATION_LOG, origin_folder).create(_durations(firsts).schema)
 
     def write(updates: DataFrame) -> None:
-        changed = materialize(updates)
+        # A stateful batch runs without adaptive execution. Read back by the warehouse's session, the changes
+        # are packed into tasks and files that fit their size.
+        folder = scratch_folder(warehouse.spark, "stage-events")
+        updates.write.parquet(folder)
+        changed = warehouse.spark.read.schema(updates.schema).parquet(folder)
         keys = key_set(changed, *MESSAGE_KEY)
         event_log.replace_keys(changed, keys)
         duration_log.replace_keys(_durations(changed), keys)

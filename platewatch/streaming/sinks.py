@@ -7,8 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from platewatch.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from platewatch.sources.warehouse import Table
 
+TOTALS_PARTITIONS = 16
+
 
 def start(
     stream: DataFrame, table: Table, mode: str, write: Callable[[DataFrame], object], interval: str | None
@@ -24,5 +27,15 @@ def start(
 
 
 def keep_totals(totals: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate with few groups. Readers always see one whole version."""
-    return start(totals, table.create(totals.schema), "complete", table.replace, interval)
+    """Keep a table equal to a streaming aggregate with few groups. Readers always see one whole version.
+
+    A query keeps the shuffle partitions that its session has when it starts, and commits a state file for
+    each in every batch. Rows are summed before the shuffle, so a few are enough at any input size.
+    """
+    spark = totals.sparkSession
+    usual = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(usual, TOTALS_PARTITIONS))
+    try:
+        return start(totals, table.create(totals.schema), "complete", table.replace, interval)
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
