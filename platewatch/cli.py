@@ -178,13 +178,17 @@ def _run(spark: SparkSession, options: Options) -> DataFrame | str | None:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line, run the command and show or write its result."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         print("\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in all_queries().items()))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("platewatch").setLevel(logging.INFO)
-    result = _run(build_session(), options)
+    try:
+        result = _run(build_session(), options)
+    except (ValueError, IndexError, FileNotFoundError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
     if isinstance(result, DataFrame) and options.output:
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):

@@ -14,6 +14,7 @@ from platewatch.functions.choices import first_match, flag
 from platewatch.functions.numbers import or_zero, ratio_or_zero, rounded_ratio
 from platewatch.operators.evaluation import metrics, outcome
 from platewatch.operators.place_history import HISTORY_FEATURES, datable, with_history
+from platewatch.operators.profiles import one_profile_per_name
 from platewatch.operators.ranking import exact_quantiles, with_position
 from platewatch.operators.rows import latest_version
 from platewatch.operators.skew import join_lookup
@@ -36,11 +37,17 @@ def voted_with_outcome(score_log: DataFrame, models: Sequence[str]) -> DataFrame
     return voted(known, models).withColumn("label", F.col("failed").cast("int"))
 
 
-def rank_recommendations(decided: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the business's details and a `rank`: gravest `decision` first, then most violations, then by id."""
-    detailed = join_lookup(decided, latest_version(profiles, "place_id", BUSINESS_DETAILS), ["place_id"])
+def rank_recommendations(decided: DataFrame, profiles: DataFrame, by_name: bool = False) -> DataFrame:
+    """Add the business's details and a `rank`: gravest `decision` first, then most violations, then by id.
+
+    Details are those of the row's `place_id`. `by_name` serves rows that have only a `dba_name`, and gives
+    a chain the details of one of its branches.
+    """
+    key = "dba_name" if by_name else "place_id"
+    details = one_profile_per_name(profiles) if by_name else latest_version(profiles, key, BUSINESS_DETAILS)
+    detailed = join_lookup(decided, details.select(key, *BUSINESS_DETAILS), [key])
     order = [scores.gravity(F.col("decision")).desc(), F.desc_nulls_last("num_violations"), "inspection_id"]
-    return with_position(detailed.drop("place_id"), order, "rank")
+    return with_position(detailed.drop(key), order, "rank")
 
 
 def rank_places(places: DataFrame, scored: DataFrame) -> DataFrame:

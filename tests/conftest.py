@@ -48,6 +48,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(spark, tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("learnable"), made_up.learnable_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -339,3 +339,25 @@ def awkward_tables() -> dict[str, list]:
         "stage_events": _messages(dice),
         "bucket_files": _files(),
     }
+
+
+def learnable_tables() -> dict[str, list]:
+    """The awkward tables with more rows and two patterns to learn.
+
+    A business's trouble mostly lasts from one inspection to the next, and half of the places usually fail.
+    """
+    dice = Random(11)
+    stored, events = _stored(dice, 3000), _events(dice, 3000)
+    in_trouble = False
+    for row in sorted(stored, key=lambda row: (row["dba_name"], str(row["inspection_date"]), row["inspection_id"])):
+        in_trouble ^= dice.random() < 0.08
+        row["violation_codes"] = [38, None, 7, 7] if in_trouble else dice.choice([None, [], [55]])
+    for row in events:
+        failed = dice.random() < (0.9 if sum(map(ord, row["place_id"] or "")) % 2 else 0.1)
+        row["result"] = "fail" if failed else dice.choice([None, "pass", "Fail"])
+        row["num_violations"] = dice.choice([None, *(range(3, 12) if failed else range(5))])
+    return {
+        **awkward_tables(),
+        "stored_inspections": _with_versions(stored, _stored(dice, 30)),
+        "inspection_events": _with_versions(events, _events(dice, 30)),
+    }

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -48,6 +49,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def area_under_curve(rows: pd.DataFrame, score: str) -> float:
+    """The ROC area of a score against the column `label`, from the rank sum of the positive rows."""
+    positive = rows.label == 1
+    p, n = positive.sum(), (~positive).sum()
+    return (rows[score].rank()[positive].sum() - p * (p + 1) / 2) / (p * n)
+
+
 def _sort_key(value: Any) -> tuple:
     if isinstance(value, (list, tuple)):
         return (1, tuple(map(_sort_key, value)))

@@ -9,7 +9,15 @@ import pytest
 from platewatch import rules
 from platewatch.jobs import exports, modelling
 from platewatch.jobs.load import INSPECTIONS
-from platewatch.operators import cooccurrence, lookups, monitoring, report_checks, violations
+from platewatch.operators import (
+    business_history,
+    cooccurrence,
+    decisions,
+    lookups,
+    monitoring,
+    report_checks,
+    violations,
+)
 from platewatch.operators.matrix import MatrixEncoder
 from platewatch.plans import shared_sql, violations_sql
 from platewatch.plans import violations as violation_queries
@@ -83,6 +91,22 @@ def test_the_set_of_handwashing_codes_can_be_chosen(spark):
         assert tuples(violations.handwashing_by_result(inspections, codes)) == [("x", 3, flagged, 1)]
 
 
+def test_the_last_inspection_is_labelled_only_on_request(spark):
+    visits = [stored_row(str(day), inspection_date=date(2024, 1, day), violation_codes=[38]) for day in (1, 2)]
+    for fill in (None, 0):
+        labelled = business_history.next_labels(frame(spark, INSPECTIONS, visits), fill=fill)
+        assert tuples(labelled, "inspection_id", "has_violation_38_next") == [("1", 1), ("2", fill)]
+
+
+def test_recommendations_get_their_details_by_place_or_by_name(spark):
+    schema = "inspection_id string, place_id string, dba_name string, decision string, num_violations bigint"
+    decided = frame(spark, schema, [(place, place, "chain", "pass", 0) for place in "ab"])
+    branches = [{"place_id": place, "load_id": 1, "dba_name": "chain", "address": place} for place in "ab"]
+    profiles = frame(spark, modelling.PROFILES, branches)
+    assert tuples(decisions.rank_recommendations(decided, profiles), "rank", "address") == [(1, "a"), (2, "b")]
+    assert tuples(decisions.rank_recommendations(decided, profiles, True), "address") in ([("a",)] * 2, [("b",)] * 2)
+
+
 def test_lookup_batches_are_read_by_number(spark, warehouse):
     inspections = frame(spark, INSPECTIONS, [stored_row("1", dba_name=name) for name in "edcbaa"])
     exports.export_master_list(inspections, warehouse, batch_size=2)

@@ -32,5 +32,6 @@ def test_jobs_share_a_lasting_warehouse(spark, tmp_path, capsys):
     assert spark.read.csv(run("slice", "--code", "38").strip(), header=True).count() > 0
     run("lookup-list")
     assert "search_text" in run("lookup-list", "--batch", "0")
-    with pytest.raises(ValueError, match="yyyy-MM-dd"):
+    with pytest.raises(SystemExit, match="1"):
         run("ingest", "--dates", "yesterday")
+    assert "not a date in the form yyyy-MM-dd" in capsys.readouterr().err

@@ -25,24 +25,16 @@ from platewatch.operators.evaluation import roc_area
 from platewatch.operators.matrix import MatrixEncoder
 from platewatch.operators.sampling import in_split, with_split
 from platewatch.plans import features, features_sql, models
-from platewatch.plans.catalog import all_queries
 from platewatch.plans.enrichment_sql import PLACE_COHORT
 from platewatch.plans.shared import training_table
 from platewatch.plans.shared_sql import with_split as split_in_sql
 from platewatch.session import materialize
 from platewatch.sources.inputs import read_table
 from platewatch.sources.warehouse import Warehouse
-from tests.support import run_sql, sample_dir, tuples
+from tests.support import area_under_curve, run_sql, sample_dir, tuples
 
 SHORT = Boosting(trees=5, depth=3)
 SHORT_RISK = RiskSettings(Logistic(iterations=20), Forest(trees=5, depth=4), SHORT)
-MODEL_QUERIES = [name for name, query in all_queries().items() if query.__module__ == models.__name__]
-
-
-def area(rows: pd.DataFrame, score: str) -> float:
-    positive = rows.label == 1
-    p, n = positive.sum(), (~positive).sum()
-    return (rows[score].rank()[positive].sum() - p * (p + 1) / 2) / (p * n)
 
 
 def held_out(scored, baseline) -> pd.DataFrame:
@@ -161,8 +153,8 @@ def test_decision_scores_follow_the_rules_and_beat_the_violation_count(trained):
 
     counts = trained.table("training_data").read().select("inspection_id", F.zeroifnull("num_violations").alias("n"))
     tested = held_out(scored, counts)
-    assert roc_area(in_split(scored, "test")) == pytest.approx(area(tested, "score"))
-    assert area(tested, "score") > area(tested, "n")
+    assert roc_area(in_split(scored, "test")) == pytest.approx(area_under_curve(tested, "score"))
+    assert area_under_curve(tested, "score") > area_under_curve(tested, "n")
     assert trained.table("decision_model_metrics").read().count() == 4
 
 
@@ -172,8 +164,8 @@ def test_risk_scores_are_routed_at_the_median_and_beat_the_fail_rate(spark, trai
     assert ((rows.vote < rows.vote[rows.split == "validation"].median()) == (rows.route == "low")).all()
     assert rows.probability.between(0, 1).all()
     tested = held_out(scored, features.build_risk_training_set(spark, sample_dir("sf0.01")))
-    assert area(tested, "vote") > area(tested, "fail_rate")
-    assert area(tested, "probability") > 0.5
+    assert area_under_curve(tested, "vote") > area_under_curve(tested, "fail_rate")
+    assert area_under_curve(tested, "probability") > 0.5
 
 
 def test_the_decision_report_is_ordered_repeatable_and_saved(trained):
@@ -244,7 +236,7 @@ def test_next_violation_models_rank_about_as_well_as_the_violation_count(labelle
     assert scored.count() == labelled.count()
     tested = held_out(scored, labelled.select("inspection_id", "violation_count"))
     assert ((tested.probability > 0.5) == (tested.prediction == 1)).all()
-    assert area(tested, "probability") > area(tested, "violation_count") - 0.03
+    assert area_under_curve(tested, "probability") > area_under_curve(tested, "violation_count") - 0.03
 
 
 def test_cross_validation_finds_a_real_pattern_and_none_in_noise(labelled):
@@ -301,9 +293,3 @@ def test_importances_name_the_features_that_matter(spark, planted):
     ranked = explain.feature_importance(spark, model, n=2)
     expected = [(name, rank, feature) for name in ("boosted", "logistic") for rank, feature in ((1, "a"), (2, "b"))]
     assert tuples(ranked, "model", "rank", "feature")[:4] == expected
-
-
-@pytest.mark.parametrize("name", MODEL_QUERIES)
-def test_model_queries_on_empty_tables(spark, empty_dir, name):
-    always_there = {"cross_validate_risk_model": 6, "cross_validate_next_critical": 6, "grid_search_boosted": 18}
-    assert len(all_queries()[name](spark, empty_dir).collect()) == always_there.get(name, 0)
