@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,15 @@ from platewatch.operators.matrix import MatrixEncoder
 from platewatch.operators.rows import union_all
 from platewatch.operators.sampling import in_split, with_split
 from platewatch.session import materialize
-from platewatch.sources.warehouse import Warehouse
+from platewatch.sources.warehouse import Output, Warehouse
 
 log = logging.getLogger(__name__)
 
 DECISION_MODEL = "decision_model"
 RISK_MODEL = "risk_model"
 
+Model = TypeVar("Model", DecisionModel, RiskModel)
+
 
 def _held_out_metrics(scored: DataFrame, score: str, threshold: float = 0.5) -> DataFrame:
     held_out = scored.where((F.col("split") != "train") & F.col(score).isNotNull())
@@ -36,37 +39,52 @@ def _report_metrics(warehouse: Warehouse, model_name: str, *measured: DataFrame)
         log.info("%s: %s", model_name, row.asDict())
 
 
-def fit_decision_model(training: DataFrame, warehouse: Warehouse, boosting: Boosting = VOTE_BOOSTING) -> DataFrame:
-    """Fit and save the decision model. Returns the examples with the split that it was fitted on."""
+def _reload(fitted: Model, output: Output, examples: DataFrame) -> Model:
+    """Load the saved copy of a model. Raises a RuntimeError unless it scores the test rows as the original does."""
+    saved = type(fitted).load(output)
+    before, after = (model.score(in_split(examples, "test")).drop("features") for model in (fitted, saved))
+    if not before.exceptAll(after).isEmpty():
+        raise RuntimeError(f"the model saved at {output.path} scores differently from the one that was fitted")
+    return saved
+
+
+def fit_decision_model(
+    training: DataFrame, warehouse: Warehouse, boosting: Boosting = VOTE_BOOSTING
+) -> tuple[DecisionModel, DataFrame]:
+    """Fit and save the decision model. Returns it, and the examples with the split that it was fitted on."""
     encoder = MatrixEncoder.fit(training)
     examples = decision_examples(training, encoder)
-    DecisionModel.fit(examples, encoder, boosting).save(warehouse.output(DECISION_MODEL))
-    return examples
+    model = DecisionModel.fit(examples, encoder, boosting)
+    model.save(warehouse.output(DECISION_MODEL))
+    return model, examples
 
 
 def train_decision_model(training: DataFrame, warehouse: Warehouse, boosting: Boosting = VOTE_BOOSTING) -> DataFrame:
     """Fit and save the decision model, score every inspection with it, and report both stages' quality."""
-    examples = fit_decision_model(training, warehouse, boosting)
-    model = DecisionModel.load(warehouse.output(DECISION_MODEL))
+    fitted, examples = fit_decision_model(training, warehouse, boosting)
+    model = _reload(fitted, warehouse.output(DECISION_MODEL), examples)
     scored = warehouse.table("decision_scores").replace(model.score(examples).drop("features"))
     stages = (_held_out_metrics(scored, "score", model.threshold), _held_out_metrics(scored, "second_score"))
     _report_metrics(warehouse, DECISION_MODEL, *stages)
     return scored
 
 
-def fit_risk_model(training_set: DataFrame, warehouse: Warehouse, settings: RiskSettings = RiskSettings()) -> DataFrame:
-    """Fit and save the risk model. Returns the examples with the split that it was fitted on."""
+def fit_risk_model(
+    training_set: DataFrame, warehouse: Warehouse, settings: RiskSettings = RiskSettings()
+) -> tuple[RiskModel, DataFrame]:
+    """Fit and save the risk model. Returns it, and the examples with the split that it was fitted on."""
     examples = materialize(with_split(risk_examples(training_set), ["label"]))
-    RiskModel.fit(examples, settings).save(warehouse.output(RISK_MODEL))
-    return examples
+    model = RiskModel.fit(examples, settings)
+    model.save(warehouse.output(RISK_MODEL))
+    return model, examples
 
 
 def train_risk_model(
     training_set: DataFrame, warehouse: Warehouse, settings: RiskSettings = RiskSettings()
 ) -> DataFrame:
     """Fit and save the risk model, score every row of the training set with it, and report its test quality."""
-    examples = fit_risk_model(training_set, warehouse, settings)
-    model = RiskModel.load(warehouse.output(RISK_MODEL))
+    fitted, examples = fit_risk_model(training_set, warehouse, settings)
+    model = _reload(fitted, warehouse.output(RISK_MODEL), examples)
     scored = warehouse.table("risk_scores").replace(model.score(examples).drop("features"))
     tested = in_split(scored, "test")
     _report_metrics(warehouse, RISK_MODEL, _held_out_metrics(tested, "vote"), _held_out_metrics(tested, "probability"))

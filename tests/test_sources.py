@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -103,6 +104,21 @@ def test_scratch_folders_lie_in_the_configured_folder(spark, tmp_path):
     assert session.scratch_folder(other, "job").startswith(f"{tmp_path}/")
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=session.CHECKPOINT_DIR):
+        session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_replacing_keys_rewrites_only_the_folders_that_hold_them(spark, warehouse):
+    table, schema = warehouse.table("t"), "key int, name string"
+    untouched = table.append(frame(spark, schema, [(1, "old")])).inputFiles()
+    table.append(frame(spark, schema, [(2, "old"), (3, "old"), (4, "old")]))
+    table.replace_keys(frame(spark, schema, [(3, "new"), (5, "new")]), frame(spark, "key int", [(3,), (4,)]))
+    assert tuples(table.read()) == [(1, "old"), (2, "old"), (3, "new"), (5, "new")]
+    assert set(untouched) < set(table.read().inputFiles())
+
+
 @pytest.mark.parametrize(("max_offset", "pages", "complete"), [(0, 6, True), (1500, 2, False)])
 def test_a_source_is_fetched_in_waves_and_retried(spark, warehouse, tmp_path, max_offset, pages, complete):
     def fetch(offset: int, limit: int) -> tuple[int, str]:
