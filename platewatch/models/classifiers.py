@@ -29,7 +29,7 @@ T = TypeVar("T")
 
 # A fit runs hundreds of short Spark jobs, so tasks with fewer rows cost more to schedule than they save.
 MIN_ROWS_PER_TASK = 10_000
-CONCURRENT_FITS = 8
+CONCURRENT_FITS = 12
 
 
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
