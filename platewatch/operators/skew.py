@@ -23,7 +23,8 @@ SLICES_PER_TASK = 4
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 50
 
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_HASHED_ROW = 64
 
 
 def slicing_sample(table: DataFrame) -> DataFrame | None:
@@ -56,8 +57,8 @@ def join_lookup(
     """Join many facts to one lookup row per key, salting the keys that are hot among the facts.
 
     Adaptive execution cannot split a skewed join whose lookup side was just aggregated on the join key,
-    which is the usual case here. Only hot lookup rows are copied. A fact's salt is its input partition,
-    which spreads even identical rows and stays the same when a task is retried.
+    which is the usual case here. Only hot lookup rows are copied. A fact's salt comes from its values and
+    its input partition, which spreads even identical rows and stays the same when a task is retried.
 
     `measure` is a table with about the facts' key distribution that is cheaper to scan, such as their source.
     """
@@ -67,15 +68,18 @@ def join_lookup(
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
     slices = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>"))
     salts = F.when(key_hash.isin(*hot), slices[key_hash]).otherwise(1)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    lot = F.hash(F.spark_partition_id(), *(name for name, kind in facts.dtypes if "map<" not in kind))
+    salted = facts.withColumn("_salt", F.when(salts > 1, F.pmod(lot, salts)).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def key_set(rows: DataFrame, *key: str) -> DataFrame:
-    """The distinct keys of some rows, marked for broadcast only if a count shows that they are few."""
+    """The distinct keys of some rows, marked for broadcast only if their measured size allows it."""
     keys = materialize(rows.select(*key).distinct())
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in key))
+    (size,) = keys.agg(F.sum(F.octet_length(text) + BYTES_PER_HASHED_ROW)).first()
+    return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
 
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,7 @@ from platewatch.operators import ranking, sampling, skew
 from platewatch.operators.rows import collect_small, latest_version
 from platewatch.operators.timeline import Timeline
 from platewatch.plans import features, violations
+from platewatch.session import materialize
 from tests.support import frame, sample_dir, tuples
 
 
@@ -69,9 +70,14 @@ def test_a_salted_join_is_exact_and_spreads_identical_rows(spark, skewed, as_if_
     assert largest_share(joined) < 0.3 < largest_share(facts.join(lookup, "key", how))
 
 
+def test_a_hot_key_is_spread_even_from_one_input_partition(skewed, as_if_large):
+    lookup = skewed.groupBy("key").count().hint("merge")
+    assert largest_share(skew.join_lookup(materialize(skewed.coalesce(1)), lookup, ["key"])) < 0.3
+
+
 def test_keys_are_broadcast_only_while_they_are_few(skewed, monkeypatch, capsys):
-    for limit, expected in ((1000, True), (10, False)):
-        monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    for limit, expected in ((100_000, True), (1000, False)):
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
         skew.key_set(skewed, "key").explain(extended=True)
         assert ("broadcast" in capsys.readouterr().out) == expected
 
