@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,9 @@ from platewatch.sources.warehouse import Table
 
 TOTALS_PARTITIONS = 16
 
+# Two streams that start at once must not take each other's lowered setting for the usual one.
+_STARTING = Lock()
+
 
 def start(
     stream: DataFrame, table: Table, mode: str, write: Callable[[DataFrame], object], interval: str | None
@@ -33,9 +37,11 @@ def keep_totals(totals: DataFrame, table: Table, interval: str | None = None) ->
     each in every batch. Rows are summed before the shuffle, so a few are enough at any input size.
     """
     spark = totals.sparkSession
-    usual = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_PARTITIONS, min(usual, TOTALS_PARTITIONS))
-    try:
-        return start(totals, table.create(totals.schema), "complete", table.replace, interval)
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    table.create(totals.schema)
+    with _STARTING:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, TOTALS_PARTITIONS))
+        try:
+            return start(totals, table, "complete", table.replace, interval)
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -7,10 +7,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from platewatch.operators.skew import MIN_SLICE_ROWS
 from platewatch.session import build_session
 from platewatch.sources.warehouse import Warehouse
 from tests import made_up
+from tests.support import large_table_settings
 
 
 @pytest.fixture(scope="session")
@@ -34,13 +34,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: hot keys are cut, and ranges stay apart."""
-    settings = {MIN_SLICE_ROWS: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with large_table_settings(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

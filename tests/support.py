@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 import duckdb
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from platewatch import schemas
+from platewatch.operators.skew import MIN_SLICE_ROWS
 
 
 def sample_dir(name: str) -> str:
@@ -22,6 +24,19 @@ def sample_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+@contextmanager
+def large_table_settings(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: hot keys are cut, and ranges stay apart."""
+    settings = {MIN_SLICE_ROWS: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping[str, Any] | tuple]) -> pa.Table:
     """Rows, as tuples or as mappings that may leave columns out, with a schema or an input table's name."""
     fields = to_arrow_schema(StructType.fromDDL(schemas.TABLES.get(schema, schema)))

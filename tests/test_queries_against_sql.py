@@ -1,32 +1,62 @@
 """Every exact query gives the rows of its SQL statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.statements import STATEMENTS
-from tests.support import assert_same_rows, run_sql, sample_dir
+from tests.support import assert_same_rows, large_table_settings, run_sql, sample_dir
 
 every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def run_selected(request, spark, data_dir: str) -> dict[object, Future]:
+    """The frame and rows of each query that a selected test asks for. Small queries mostly wait, so they overlap."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result, result.toArrow()
+
+    asking = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in (item.callspec.params["query"] for item in asking)}
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark):
+    return run_selected(request, spark, sample_dir("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    with large_table_settings(spark):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_no_rows(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
 @every_query
-def test_on_the_sample_tables(spark, query, capsys):
-    data_dir = sample_dir("sf0.01")
-    result = query(spark, data_dir)
-    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[query], data_dir))
+def test_on_the_sample_tables(query, on_samples, capsys):
+    result, rows = on_samples[query].result()
+    assert_same_rows(rows, run_sql(STATEMENTS[query], sample_dir("sf0.01")))
     result.explain()
     plan = capsys.readouterr().out
     assert not [name for name in SLOW_OPERATORS if name in plan]
 
 
 @every_query
-def test_on_awkward_rows_with_hot_keys(spark, query, awkward_dir, as_if_large):
-    expected = run_sql(STATEMENTS[query], awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_dir).toArrow(), expected)
+def test_on_awkward_rows_with_hot_keys(query, on_awkward_rows, awkward_dir):
+    _, rows = on_awkward_rows[query].result()
+    assert rows.num_rows > 0
+    assert_same_rows(rows, run_sql(STATEMENTS[query], awkward_dir))
 
 
 @every_query
-def test_on_empty_tables(spark, query, empty_dir):
-    assert_same_rows(query(spark, empty_dir).toArrow(), run_sql(STATEMENTS[query], empty_dir))
+def test_on_empty_tables(query, on_no_rows, empty_dir):
+    _, rows = on_no_rows[query].result()
+    assert_same_rows(rows, run_sql(STATEMENTS[query], empty_dir))
