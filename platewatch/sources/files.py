@@ -67,10 +67,15 @@ def rename_new(spark: SparkSession, written: str, path: str) -> None:
         raise FileExistsError(path)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new UTF-8 file that appears whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file that appears whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.{unique_name()}"
     system, location = _locate(spark, draft)
     with closing(system.create(location, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     rename_new(spark, draft, path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new UTF-8 file that appears whole or not at all."""
+    write_bytes(spark, path, text.encode())
