@@ -1,12 +1,51 @@
-"""Each corpus operator applied to its whole input table. A query takes a session and the folder of the tables."""
+"""Each corpus operator applied to its whole input table. A query takes a session and the folder of the tables.
+
+Queries that write files do so in a new folder below the cluster's shared one, and report what they read back.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.llm import bpe, jaccard_join, token_counts
-from platewatch.llm.tables import read_corpus_table
+from platewatch.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    main_text,
+    quality,
+    token_counts,
+    token_files,
+    toxicity,
+    url_filter,
+    warc,
+)
+from platewatch.llm.tables import is_held_out, read_corpus_table, training_labels
+from platewatch.llm.url_filter import ALLOW, BLOCK, UrlRule
+from platewatch.session import scratch_folder
+
+URL_RULES = (
+    UrlRule("net", "/", BLOCK),
+    UrlRule("example.net", "/en/", ALLOW),
+    UrlRule("example.com", "/de/", BLOCK),
+    UrlRule("org", "/fr/", ALLOW),
+)
+END_OF_DOCUMENT = 2
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity score and verdict, by a model that never saw the labels of `held_out` documents."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(documents, training_labels(spark, data_dir))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "n_matches",
+        "n_misspelt",
+        "n_quoted",
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +63,57 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it contains benchmark items, how many, and with how few edits."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(documents, benchmark)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its record as read back from WARC files in which large repeated payloads are stored once."""
+    folder = scratch_folder(spark, "warc")
+    warc.write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = warc.read_warc(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text counts, whether it is kept, and the learned rule that rejects it, if any."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    judged = quality.judge_quality(documents, quality.fit_quality_rules(documents, training_labels(spark, data_dir)))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its article without menus, adverts, comments and markup."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = main_text.extract_main_text(pages, main_text.fit_block_classifier(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its bytes and tokens, and whether it is longer than a context of 1,024 tokens."""
     counted = token_counts.count_tokens(read_corpus_table(spark, data_dir, "documents"))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether its url is allowed, by `URL_RULES` or else by the reputation of its host.
+
+    A page's outcome is the label that has its id: it is bad if that says low quality or toxic.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    is_bad = F.greatest(1 - F.col("quality"), F.col("toxic")) == 1
+    labels = training_labels(spark, data_dir).select(F.col("doc_id").alias("page_id"), is_bad.alias("is_bad"))
+    outcomes = pages.join(labels.groupBy("page_id").agg(F.max("is_bad").alias("is_bad")), "page_id")
+    judged = url_filter.judge_urls(pages, outcomes, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_bound")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the place, number and checksum of its ids as read back from Huffman-coded token files."""
+    folder = scratch_folder(spark, "tokens")
+    token_files.write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, END_OF_DOCUMENT)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """The distinct `text`s of at most `max_rows` labelled documents, each with its majority `label`, 0 or 1.
 
@@ -64,3 +69,8 @@ def columns_of(rows: DataFrame) -> list[str]:
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not among `unwanted`; their texts are not shuffled if those are few."""
     return documents.join(key_set(unwanted, "doc_id"), "doc_id", "left_anti").select(*columns_of(documents))
+
+
+def keep_documents(documents: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that `choose` keeps by their `text`, unchanged whatever columns it adds on the way."""
+    return choose(documents.select("text", F.struct(*columns_of(documents)).alias("_row"))).select("_row.*")
