@@ -6,6 +6,8 @@ that a text is one whole value, it is read as the first element of `[<text>,null
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _QUOTED = r"""(?:'[^']*+'|"[^"]*+")"""
 
+# Everything up to the next number with a fraction or an exponent outside strings, and that number.
+_NEXT_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+
 
 def _followed_by_null(text: Column, data_type: str) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", STRICT_JSON)
@@ -36,8 +41,13 @@ def count_json_objects(text: Column) -> Column:
 
 
 def json_array_elements(text: Column) -> Column:
-    """The elements of a JSON array, each as JSON text on one line."""
-    return F.from_json(text, "array<string>", STRICT_JSON)
+    """The elements of a JSON array, each as JSON text on one line, with numbers as they were written.
+
+    Spark would round fractions to doubles, so they pass through it as strings with a mark that no data has.
+    """
+    mark = uuid.uuid4().hex
+    elements = F.from_json(F.regexp_replace(text, _NEXT_FRACTION, f'$1"{mark}$2"'), "array<string>", STRICT_JSON)
+    return F.transform(elements, lambda element: F.regexp_replace(element, f'"{mark}([^"]*)"', "$1"))
 
 
 def json_strings(values: Column) -> Column:

@@ -13,8 +13,8 @@ from platewatch.functions.documents import count_json_objects
 from platewatch.jobs.stage_log import logged_stage
 from platewatch.operators import pages
 from platewatch.operators.manifests import manifest_text
-from platewatch.operators.rows import collect_small, last_per_key
-from platewatch.operators.skew import join_lookup, rows_with_keys
+from platewatch.operators.rows import last_per_key, small_table
+from platewatch.operators.skew import join_lookup, key_set, rows_with_keys
 from platewatch.session import materialize
 from platewatch.sources import files, ndjson
 from platewatch.sources.inputs import count_by_run_date, on_run_dates
@@ -25,14 +25,24 @@ log = logging.getLogger(__name__)
 MANIFESTS = "run_manifests"
 MANIFEST_SCHEMA = f"{schemas.TABLES['batch_manifests']}, next_offset bigint, upload_complete boolean, folder string"
 METRICS = "page_metrics"
+LANDINGS = "landings"
+LANDING_SCHEMA = "run_date date, folder string"
 ATTEMPT_KEY = ["run_id", "page_offset", "attempt"]
-MAX_LANDINGS = 100_000
 
 
 def _write_lines(answers: DataFrame, folder: str) -> None:
     pages.page_lines(answers).write.partitionBy("run_date").text(folder)
 
 
+def _land(attempts: DataFrame, wanted: DataFrame, warehouse: Warehouse, batch: int | None = None) -> str:
+    """Write the records of the `wanted` attempts to a new folder, and note its dates in the table of landings."""
+    folder = warehouse.output("landing").new_folder()
+    _write_lines(attempts.join(key_set(wanted.toDF(*ATTEMPT_KEY), *ATTEMPT_KEY), ATTEMPT_KEY, "left_semi"), folder)
+    dated = ((name.removeprefix("run_date="), f"{folder}/{name}") for name in files.list_names(warehouse.spark, folder))
+    warehouse.table(LANDINGS).append(small_table(warehouse.spark, dated, LANDING_SCHEMA), batch)
+    return folder
+
+
 def _metrics(walked: DataFrame) -> DataFrame:
     """Walked pages with the columns of the `chunk_metrics` table, so that the monitors can read them."""
     failed = F.col("outcome") == "failed"
@@ -64,8 +74,8 @@ def extract_pages(
     """Walk the pages of every unfinished run of the given dates (None: all) and land their records.
 
     Each run resumes at the offset where it last stopped, and goes at most `max_offset` records further
-    (0: no cap). Records are written first and count only once the run's manifest, written last, names
-    their folder. So a rerun, also after a crash, lands nothing twice.
+    (0: no cap). The runs' manifests are written last. Until then the extraction keeps its batch number, so
+    a rerun after a crash replaces the records and metrics that it left, and nothing is landed or counted twice.
     """
     attempts = on_run_dates(attempts, run_dates)
     with logged_stage(warehouse, "extract") as facts:
@@ -75,12 +85,11 @@ def extract_pages(
         attempts = rows_with_keys(attempts, runs, "run_id")
         outcomes = materialize(pages.page_outcomes(attempts))
         stops = materialize(pages.run_stops(outcomes, runs, max_offset))
-        walked = warehouse.table(METRICS).append(_metrics(pages.walked_pages(outcomes, stops)))
-
+        batch = warehouse.table(MANIFESTS).version()
+        walked = warehouse.table(METRICS).append(_metrics(pages.walked_pages(outcomes, stops)), batch)
         has_landed = F.col("outcome") == "landed"
-        answers = walked.where(has_landed).select("run_id", "chunk_offset", "attempts").toDF(*ATTEMPT_KEY)
-        folder = warehouse.output("landing").new_folder()
-        _write_lines(attempts.join(answers, ATTEMPT_KEY, "left_semi"), folder)
+        answers = walked.where(has_landed).select("run_id", "chunk_offset", "attempts")
+        folder = _land(attempts, answers, warehouse, batch)
         warehouse.table(MANIFESTS).append(_manifests(stops, folder))
         facts.update({day: {"chunks": chunks} for day, chunks in count_by_run_date(walked, has_landed).items()})
 
@@ -97,27 +106,43 @@ def walked_pages(warehouse: Warehouse) -> DataFrame:
     shown = ("run_id", F.col("chunk_offset").alias("page_offset"), "outcome", "attempts", "rows_extracted", "run_date")
     settled_last = F.struct(F.col("outcome") != "failed", "logged_at")
     latest = last_per_key(logged.select(*shown, "logged_at"), ["run_id", "page_offset"], settled_last)
-    runs = run_manifests(warehouse).select("run_id", "upload_complete")
-    return join_lookup(latest.drop("logged_at"), runs, ["run_id"], "inner", measure=logged)
+    runs = run_manifests(warehouse).select("run_id", "upload_complete", "next_offset")
+    joined = join_lookup(latest.drop("logged_at"), runs, ["run_id"], "inner", measure=logged)
+    return joined.where(F.col("page_offset") <= F.col("next_offset")).drop("next_offset")
 
 
 def landed_records(warehouse: Warehouse, run_dates: Collection[str]) -> DataFrame:
-    """The landed records of some dates, ready for cleaning. Empty and malformed files are skipped whole.
+    """The landed records of some dates, parsed once and ready for cleaning. Unusable files are skipped whole.
 
-    `record_no` is a struct that orders records by run, page and position.
+    `record_no` is a struct that orders records by run, page and position. What cannot be read is left out
+    here; `lost_pages` finds it.
     """
     spark = warehouse.spark
-    landings = collect_small(warehouse.table(MANIFESTS).read().select("folder").distinct(), MAX_LANDINGS, "landings")
-    dated = ((folder, name) for (folder,) in landings for name in files.list_names(spark, folder))
-    paths = [f"{folder}/{name}" for folder, name in dated if name.removeprefix("run_date=") in run_dates]
-    lines = ndjson.skip_unusable_files(ndjson.scan_lines(spark, paths), warehouse)
-    return pages.parse_page_lines(lines).select(
+    landings = on_run_dates(warehouse.table(LANDINGS).create(LANDING_SCHEMA).read(), run_dates).collect()
+    paths = [landing.folder for landing in landings if files.exists(spark, landing.folder)]
+    lines = ndjson.judge_lines(ndjson.scan_lines(spark, paths, ignoreCorruptFiles=True))
+    records = pages.parse_page_lines(lines).select(
         F.struct("run_id", "page_offset", "position").alias("record_no"),
         "run_id",
         "run_date",
         F.col("page_offset").alias("chunk_offset"),
         *schemas.SOURCE_FIELDS,
+        "file_name",
+        "is_sound",
     )
+    return ndjson.skip_unusable_files(materialize(records), warehouse)
+
+
+def lost_pages(landed: DataFrame, records: DataFrame) -> DataFrame:
+    """Those of some walked pages whose records no usable file holds in full."""
+    page = ["run_id", "page_offset", "rows_extracted"]
+    found = records.groupBy("file_name", "run_id", "chunk_offset").count().drop("file_name").toDF(*page)
+    return materialize(landed.join(found, page, "left_anti"))
+
+
+def land_again(attempts: DataFrame, lost: DataFrame, warehouse: Warehouse) -> None:
+    """Land the lost pages once more from the answers that they were first landed from, if those are still given."""
+    _land(attempts, lost.select("run_id", "page_offset", "attempts"), warehouse)
 
 
 def convert_pages(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:

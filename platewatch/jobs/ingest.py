@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -11,31 +12,61 @@ from platewatch.jobs import extract
 from platewatch.jobs.clean import clean_batches
 from platewatch.jobs.load import load_batches
 from platewatch.jobs.stage_log import completions
+from platewatch.session import materialize
 from platewatch.sources.inputs import check_run_dates, count_by_run_date, on_run_dates
 from platewatch.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def _pending(warehouse: Warehouse, stage: str, stamps: dict[str, int]) -> list[str]:
     done = completions(warehouse, stage)
     return [day for day, stamp in stamps.items() if done.get(day, {}).get("stamp") != stamp]
 
 
+def _restored_records(
+    attempts: DataFrame, committed: DataFrame, warehouse: Warehouse, days: list[str]
+) -> tuple[DataFrame, dict[str, int]]:
+    """The landed records of some dates after landing lost pages again, and the pages per date that stay lost."""
+    records = extract.landed_records(warehouse, days)
+    lost = extract.lost_pages(on_run_dates(committed, days), records)
+    if lost.isEmpty():
+        return records, {}
+    extract.land_again(attempts, lost, warehouse)
+    records = extract.landed_records(warehouse, days)
+    return records, count_by_run_date(extract.lost_pages(lost, records))
+
+
 def ingest(
-    attempts: DataFrame, warehouse: Warehouse, run_dates: Iterable[str] | None = None, max_offset: int = 0
-) -> None:
+    attempts: DataFrame,
+    warehouse: Warehouse,
+    run_dates: Iterable[str] | None = None,
+    max_offset: int = 0,
+    accept_gaps: bool = False,
+) -> list[str]:
     """Extract, clean and load the runs of the given dates (None: all), adding only inspections that are new.
 
     A date's *stamp* is its number of committed chunks, which grows whenever another of its runs completes.
     Each stage logs the stamp that it worked from. So a restart skips what is committed and up to date,
     and a run that completes late is still cleaned and loaded.
+
+    Committed pages whose landed file is damaged or gone are landed again from `attempts`. Returns the dates that
+    still lack a page then. Unless `accept_gaps`, they are held back, and the next run tries them again.
     """
     days = None if run_dates is None else check_run_dates(run_dates)
     extract.extract_pages(attempts, warehouse, days, max_offset)
-    committed = extract.walked_pages(warehouse).where(F.col("upload_complete") & (F.col("outcome") == "landed"))
-    stamps = count_by_run_date(on_run_dates(committed, days))
+    is_committed = F.col("upload_complete") & (F.col("outcome") == "landed")
+    committed = materialize(on_run_dates(extract.walked_pages(warehouse).where(is_committed), days))
+    stamps, gaps = count_by_run_date(committed), {}
 
     if uncleaned := _pending(warehouse, "clean", stamps):
-        records = extract.landed_records(warehouse, uncleaned)
+        records, gaps = _restored_records(attempts, committed, warehouse, uncleaned)
+        for day, pages in gaps.items():
+            log.error("%d committed pages of %s are lost and cannot be landed again", pages, day)
+            if not accept_gaps:
+                uncleaned.remove(day)
+                del stamps[day]
         clean_batches(records, extract.run_manifests(warehouse), warehouse, uncleaned, stamps=stamps)
     if unloaded := _pending(warehouse, "load", stamps):
         load_batches(warehouse, unloaded, replace=False, stamps=stamps)
+    return list(gaps)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from platewatch import schemas
 from platewatch.jobs.clean import batch_manifests, read_batches
 from platewatch.jobs.stage_log import logged_stage
-from platewatch.operators.rows import first_per_key, next_load_id, without_known
+from platewatch.operators.rows import first_per_key, next_load_id, union_all, without_known
 from platewatch.operators.skew import key_set, rows_with_keys
 from platewatch.sources import ndjson
 from platewatch.sources.inputs import has_run_date
@@ -32,7 +33,7 @@ def load_batches(
     half-done load. Ids that stay stored are skipped, and an id in several batches comes from the earliest.
     `full_reload` empties the table first. Returns the `load_id` of the added rows; None without any batch.
     """
-    table = warehouse.table(INSPECTIONS).create(schemas.TABLES[INSPECTIONS])
+    table = warehouse.table(INSPECTIONS).create(schemas.TABLES[INSPECTIONS]).partitioned_by("run_date")
     manifests = batch_manifests(warehouse, run_dates)
     if full_reload:
         table.truncate()
@@ -50,20 +51,39 @@ def load_batches(
         added = without_known(first_per_key(batches, ["inspection_id"], "run_date"), stored, "inspection_id")
         numbered = added.withColumn("load_id", F.lit(load_id).cast("bigint"))
         if replace:
-            table.replace_run_dates(numbered, filled)
+            table.replace_partitions(numbered, filled)
         else:
             table.append(numbered)
         return load_id
 
 
+def _widened(stored: StructField, wider: DataType) -> Column:
+    column = F.col("`" + stored.name.replace("`", "``") + "`")
+    return F.to_json(column) if isinstance(stored.dataType, ArrayType) and wider == StringType() else column.cast(wider)
+
+
 def load_ndjson(lines: DataFrame, warehouse: Warehouse, table_name: str = "inspection_rows") -> DataFrame:
     """Append the lines of files that the table does not hold yet, and return the table.
 
-    Fields that are new become nullable columns. Empty and malformed files are skipped whole and reported.
+    Fields that are new become nullable columns. If later values do not fit such a column, the table is rewritten once
+    with a wider type: whole numbers become doubles, and anything else JSON text. Empty and malformed files are skipped
+    whole and reported.
     """
     table = warehouse.table(table_name).create(f"file_name string, {schemas.CLEAN_ROW}")
-    loaded = table.read()
-    fresh = ndjson.skip_unusable_files(lines.join(key_set(loaded, "file_name"), "file_name", "left_anti"), warehouse)
-    fields = [*loaded.drop("file_name").schema, *ndjson.detect_new_fields(fresh, loaded.columns)]
-    table.append(ndjson.parse_lines(fresh, fields))
+    loaded, declared = table.read(), StructType.fromDDL(schemas.CLEAN_ROW)
+    unseen = lines.join(key_set(loaded, "file_name"), "file_name", "left_anti")
+    fresh = ndjson.skip_unusable_files(ndjson.judge_lines(unseen), warehouse)
+
+    detected, stored = ndjson.detect_fields(fresh, declared.names), {field.name: field for field in loaded.schema}
+    columns, widened = {field.name: field for field in declared}, {}
+    for field, name in ndjson.column_names(detected, loaded.columns).items():
+        before = stored[name].dataType if name in stored else None
+        columns[field] = StructField(name, ndjson.column_type(detected[field], before))
+        if before not in (None, columns[field].dataType):
+            widened[name] = _widened(stored[name], columns[field].dataType)
+    added = ndjson.parse_lines(fresh, columns)
+    if widened:
+        table.replace(union_all([loaded.withColumns(widened), added]))
+    else:
+        table.append(added)
     return table.read()

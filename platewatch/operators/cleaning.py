@@ -1,7 +1,7 @@
 """From raw feed records to cleaned inspections.
 
 Cleaning has three parts: checks on each record, the choice of one record per inspection id, and checks and
-tidying of the chosen record's values. The choice is the only shuffle.
+tidying of the chosen record's values. The choice is the only shuffle of records.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from platewatch.functions.choices import all_of, first_match, recode
 from platewatch.functions.dates import leading_date
 from platewatch.functions.numbers import is_plain_decimal, or_zero, rounded_numeral
 from platewatch.operators.rows import last_per_key
+from platewatch.operators.skew import join_lookup, join_measured
 
 COORDINATE_PLACES = 5
 COORDINATE_LIMITS = {"latitude": 90, "longitude": 180}
@@ -32,8 +33,7 @@ CLEANED_COLUMNS = (*schemas.KEPT_FIELDS, "facility_category", "violation_codes",
 
 
 def _normalized_text() -> dict[str, Column]:
-    normalized = {name: text.normalize(F.col(name)) for name in schemas.TEXT_FIELDS}
-    return {**normalized, "city": categories.canonical_city(F.col("city"))}
+    return {name: text.normalize(F.col(name)) for name in schemas.TEXT_FIELDS}
 
 
 def _tidy_standard(records: DataFrame) -> DataFrame:
@@ -59,7 +59,6 @@ def _tidy_strict(records: DataFrame) -> DataFrame:
     stripped = records.withColumns({name: text.strict_form(F.col(name)) for name in schemas.TEXT_FIELDS})
     return stripped.withColumns(
         {
-            "city": categories.strict_city(F.col("city")),
             "risk": recode(F.col("risk"), rules.RISK_LEVELS, F.col("risk")),
             "inspection_type": categories.inspection_family(F.trim("inspection_type")),
             "results": text.replace_all(F.trim("results"), {" ": "_"}),
@@ -76,6 +75,7 @@ class RuleSet:
     facility_keywords: text.KeywordRules = rules.FACILITY_KEYWORDS
     digits_only_zip: bool = False
     bounded_coordinates: bool = False
+    tidy_city: Callable[[Column], Column] = categories.canonical_city
 
     def zip_code(self) -> Column:
         """The cleaned ZIP; null if it is too long."""
@@ -91,7 +91,13 @@ STANDARD = RuleSet(_tidy_standard)
 LITERAL = RuleSet(_tidy_literal)
 
 # Removes punctuation, reduces inspection types to families, and is harder on ZIPs and coordinates.
-STRICT = RuleSet(_tidy_strict, rules.STRICT_FACILITY_KEYWORDS, digits_only_zip=True, bounded_coordinates=True)
+STRICT = RuleSet(
+    _tidy_strict,
+    rules.STRICT_FACILITY_KEYWORDS,
+    digits_only_zip=True,
+    bounded_coordinates=True,
+    tidy_city=lambda city: categories.strict_city(text.strict_form(city)),
+)
 
 
 def record_checks() -> dict[str, Column]:
@@ -146,9 +152,16 @@ def with_violation_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"violation_count": F.array_size(cited).cast("bigint"), **codes.violation_flags(cited)})
 
 
-def tidy_records(records: DataFrame, rule_set: RuleSet = STANDARD) -> DataFrame:
-    """Give valid records their cleaned values and violation features. Other columns follow the cleaned ones."""
-    typed = records.withColumns(
+def tidy_records(records: DataFrame, rule_set: RuleSet = STANDARD, source: DataFrame | None = None) -> DataFrame:
+    """Give valid records their cleaned values and violation features. Other columns follow the cleaned ones.
+
+    The search for a city's right spelling runs once per distinct city. `source` is a table with all of the records'
+    cities that is cheaper to scan; with it, the spellings are measured first so that they can be broadcast.
+    """
+    cities = (records if source is None else source).select("city")
+    spellings = cities.distinct().withColumn("_tidy_city", rule_set.tidy_city(F.col("city")))
+    join = join_lookup if source is None else join_measured
+    typed = join(records, spellings, ["city"], measure=cities).withColumns(
         {
             "zip": rule_set.zip_code(),
             "inspection_date": leading_date(F.col("inspection_date")),
@@ -156,7 +169,8 @@ def tidy_records(records: DataFrame, rule_set: RuleSet = STANDARD) -> DataFrame:
         }
     )
     category = categories.facility_category(F.col("facility_type"), rule_set.facility_keywords)
-    cleaned = with_violation_features(rule_set.tidy_text(typed)).withColumn("facility_category", category)
+    tidy = rule_set.tidy_text(typed).drop("city").withColumnRenamed("_tidy_city", "city")
+    cleaned = with_violation_features(tidy).withColumn("facility_category", category)
     return cleaned.select(*CLEANED_COLUMNS, *(name for name in cleaned.columns if name not in CLEANED_COLUMNS))
 
 
@@ -182,7 +196,7 @@ def clean_records(
     if drops is not None:
         counts = {**_drop_counts(), "kept": F.count_if(is_kept)}
         judged = judged.observe(drops, *(count.alias(name) for name, count in counts.items()))
-    return tidy_records(judged.where(is_kept).select(*records.columns), rule_set)
+    return tidy_records(judged.where(is_kept).select(*records.columns), rule_set, records)
 
 
 def cleaning_funnel(raw: DataFrame, rule_set: RuleSet = STANDARD) -> DataFrame:

@@ -11,7 +11,6 @@ from platewatch.operators.rows import collect_small
 from platewatch.operators.violations import mentions, top_codes
 
 PAIR_COUNT = "co_occurrence_count"
-MAX_MATRIX_WIDTH = 500
 
 
 def code_pairs(inspections: DataFrame, among: DataFrame | None = None) -> DataFrame:
@@ -72,7 +71,7 @@ def heatmap_cells(top_pairs: DataFrame, halve: bool = False) -> DataFrame:
 
 def heatmap_matrix(cells: DataFrame) -> DataFrame:
     """Heat-map cells as a square table in axis order, with one column per code."""
-    axis = collect_small(cells.select("row_position", "row_code").distinct(), MAX_MATRIX_WIDTH, "codes on the axis")
+    axis = collect_small(cells.select("row_position", "row_code").distinct(), "codes on the axis")
     rows = cells.groupBy("row_position", "row_code", "row_label")
     square = rows.pivot("column_code", [code for _, code in sorted(axis)]).agg(F.max(PAIR_COUNT))
     return square.orderBy("row_position")

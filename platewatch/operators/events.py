@@ -28,8 +28,6 @@ EVENT_FIELDS = (
 )
 PROFILE_FIELDS = ("dba_name", "rating", "price_level", "user_ratings_total", "business_status", "zip", *VENUE_FLAGS)
 
-MAX_CRITICAL_CODES = 100_000
-
 
 def has_failed() -> Column:
     """The label of an event: 1 if its result is exactly 'fail', else 0."""
@@ -44,7 +42,7 @@ def labelled_events(events: DataFrame) -> DataFrame:
 def critical_codes(inspections: DataFrame) -> list[int]:
     """The codes that are cited often and mostly in failed inspections, in order."""
     critical = failure_stats(inspections).where("is_critical").select("code")
-    return sorted(row.code for row in collect_small(critical, MAX_CRITICAL_CODES, "critical codes"))
+    return sorted(row.code for row in collect_small(critical, "critical codes"))
 
 
 def new_events(inspections: DataFrame, events: DataFrame, critical: Sequence[int]) -> DataFrame:
@@ -73,7 +71,8 @@ def backfill_places(events: DataFrame, inspections: DataFrame, profiles: DataFra
         return table.select(key, F.lower("dba_name").alias("name"), F.lower("address").alias("street"), "zip")
 
     places = located(profiles, "place_id").groupBy(*site).agg(F.min("place_id").alias("match"))
-    matched = join_lookup(located(inspections, "inspection_id"), places, site, "inner")
+    sites, unplaced = located(inspections, "inspection_id"), events.where(F.col("place_id").isNull())
+    matched = join_lookup(rows_with_keys(sites, unplaced, "inspection_id"), places, site, "inner", measure=sites)
     matches = matched.groupBy("inspection_id").agg(F.min("match").alias("match"))
     place, match = F.col("place_id"), F.col("match")
     return (

@@ -21,7 +21,8 @@ OK = 200
 WALK_SCHEMA = "run_date date, outcome string, attempts int"
 
 # Every written line ends with this field, which says where the record came from. Many pages can then share
-# a file, so the number of files follows the number of tasks and not the number of pages.
+# a file, so the number of files follows the number of tasks and not the number of pages. Where the record
+# has a field of that name, underscores are added until the name is free.
 ORIGIN_FIELD = "_page"
 ORIGIN = "struct<run_id: bigint, run_date: date, page_offset: bigint, attempt: int, position: int>"
 
@@ -117,14 +118,17 @@ def page_lines(answers: DataFrame) -> DataFrame:
     record = F.col("record")
     opened = F.when(record == "{}", "{").otherwise(F.concat(F.left(record, F.length(record) - 1), F.lit(",")))
     origin = F.to_json(F.struct(*page, (F.col("index") + 1).alias("position")))
-    return records.select("run_date", F.concat(opened, F.lit(f'"{ORIGIN_FIELD}":'), origin, F.lit("}")).alias("line"))
+    taken = F.array_max(F.regexp_extract_all(record, F.lit(f'"({ORIGIN_FIELD}_*)"')))
+    name = F.coalesce(F.concat(taken, F.lit("_")), F.lit(ORIGIN_FIELD))
+    return records.select("run_date", F.concat(opened, F.lit('"'), name, F.lit('":'), origin, F.lit("}")).alias("line"))
 
 
 def parse_page_lines(lines: DataFrame) -> DataFrame:
     """Each `line` with the columns of its origin and its source fields, which are null when absent."""
-    record = F.from_json("line", f"{schemas.SOURCE_RECORD}, {ORIGIN_FIELD} {ORIGIN}", STRICT_JSON)
-    fields = (f"record.{name}" for name in schemas.SOURCE_FIELDS)
-    return with_evaluated(lines, "record", record).select("line", f"record.{ORIGIN_FIELD}.*", *fields)
+    origin = F.from_json(F.concat(F.lit("{"), F.substring_index("line", "{", -1)), ORIGIN, STRICT_JSON)
+    record = F.from_json("line", schemas.SOURCE_RECORD, STRICT_JSON)
+    parsed = with_evaluated(with_evaluated(lines, "origin", origin), "record", record)
+    return parsed.select(*lines.columns, "origin.*", *(f"record.{name}" for name in schemas.SOURCE_FIELDS))
 
 
 def summarize_page_lines(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from platewatch.functions.choices import constant
 
+# The session setting for how many levels, fields or segments may become columns or models, and its default.
+MAX_SCHEMA_VALUES = "spark.platewatch.maxSchemaValues"
+DEFAULT_MAX_SCHEMA_VALUES = 250_000
+
 
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column], extras: Sequence[Column]
@@ -68,11 +72,12 @@ def with_evaluated(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
-def collect_small(rows: DataFrame, most: int, what: str) -> list[Row]:
-    """Collect settings such as dates or column names, and fail if there are more than `most`."""
+def collect_small(rows: DataFrame, what: str) -> list[Row]:
+    """Collect values that each become a column or a model. More than the session's `MAX_SCHEMA_VALUES` is an error."""
+    most = int(rows.sparkSession.conf.get(MAX_SCHEMA_VALUES, str(DEFAULT_MAX_SCHEMA_VALUES)))
     collected = rows.limit(most + 1).collect()
     if len(collected) > most:
-        raise ValueError(f"more than {most} {what}")
+        raise ValueError(f"more than {most} {what}; raise {MAX_SCHEMA_VALUES} if that is intended")
     return collected
 
 

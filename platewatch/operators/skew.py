@@ -74,12 +74,27 @@ def join_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _fits_broadcast(stored: DataFrame) -> bool:
+    """Whether rows of numbers, texts and bytes measure at most `MAX_BROADCAST_BYTES` in a hash table."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind in ("string", "binary"))
+    (size,) = stored.agg(F.sum(sum(texts, F.lit(BYTES_PER_HASHED_ROW + 8 * len(stored.columns))))).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def join_measured(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", measure: DataFrame | None = None
+) -> DataFrame:
+    """Compute a lookup once and join it: by broadcast if it measures small, else as `join_lookup` does."""
+    stored = materialize(lookup)
+    if _fits_broadcast(stored):
+        return facts.join(F.broadcast(stored), list(keys), how)
+    return join_lookup(facts, stored, keys, how, measure)
+
+
 def key_set(rows: DataFrame, *key: str) -> DataFrame:
     """The distinct keys of some rows, marked for broadcast only if their measured size allows it."""
     keys = materialize(rows.select(*key).distinct())
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in key))
-    (size,) = keys.agg(F.sum(F.octet_length(text) + BYTES_PER_HASHED_ROW)).first()
-    return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
+    return F.broadcast(keys) if _fits_broadcast(keys) else keys
 
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

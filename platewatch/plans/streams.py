@@ -8,6 +8,7 @@ from platewatch.sources.inputs import read_table, stream_table
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming import monitors
 from platewatch.streaming.ingest import ingest_records
+from platewatch.streaming.sinks import session_for_totals
 
 
 def stream_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +40,14 @@ def stream_stage_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_chunk_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly extraction figures, kept from the stream of chunk metrics."""
     warehouse = Warehouse.scratch(spark, "stream")
-    monitors.follow_chunk_health(stream_table(spark, data_dir, "chunk_metrics"), warehouse).awaitTermination()
+    metrics = stream_table(session_for_totals(spark), data_dir, "chunk_metrics")
+    monitors.follow_chunk_health(metrics, warehouse).awaitTermination()
     return warehouse.table(monitors.CHUNK_HEALTH).read()
 
 
 def stream_violations_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions per ZIP and code, kept from the stream of loaded inspections."""
     warehouse = Warehouse.scratch(spark, "stream")
-    monitors.follow_zip_counts(stream_table(spark, data_dir, "stored_inspections"), warehouse).awaitTermination()
+    inspections = stream_table(session_for_totals(spark), data_dir, "stored_inspections")
+    monitors.follow_zip_counts(inspections, warehouse).awaitTermination()
     return warehouse.table(monitors.ZIP_COUNTS).read()

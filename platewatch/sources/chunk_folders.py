@@ -55,7 +55,8 @@ def read_chunk_folders(
     )
     record = F.from_json("line", schemas.SOURCE_RECORD, STRICT_JSON)
     offset = F.regexp_extract("file_name", f"{_CHUNK}$", 1).cast("bigint").alias("chunk_offset")
-    records = with_evaluated(ndjson.skip_unusable_files(lines, warehouse), "record", record).select(
+    usable = ndjson.skip_unusable_files(ndjson.judge_lines(lines), warehouse)
+    records = with_evaluated(usable, "record", record).select(
         F.struct(offset, "index").alias("record_no"),
         F.regexp_extract("file_name", f"({_DATE})/[^/]+$", 1).cast("date").alias("run_date"),
         offset,

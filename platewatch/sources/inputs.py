@@ -9,12 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch import schemas
-from platewatch.operators.rows import collect_small
 from platewatch.sources import files
 
-# A job handles at most a century of daily batches at once.
-MAX_RUN_DATES = 36_525
-
 
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet file or folder of an input table."""
@@ -87,4 +83,4 @@ def on_run_dates(rows: DataFrame, run_dates: Iterable[str] | None) -> DataFrame:
 def count_by_run_date(rows: DataFrame, counted: Column | None = None) -> dict[str, int]:
     """For each run date that occurs, its number of rows, or of those that meet a condition."""
     counts = rows.groupBy("run_date").agg(F.count("*") if counted is None else F.count_if(counted))
-    return {day.isoformat(): count for day, count in sorted(collect_small(counts, MAX_RUN_DATES, "run dates"))}
+    return {day.isoformat(): count for day, count in sorted(counts.collect())}

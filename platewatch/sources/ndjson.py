@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,20 +15,19 @@ from platewatch.functions.dates import exact_date
 from platewatch.functions.documents import STRICT_JSON, is_json_object
 from platewatch.functions.text import is_blank
 from platewatch.operators.rows import collect_small, with_evaluated
+from platewatch.operators.skew import key_set
 from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MAX_NEW_FIELDS = 2_000
-
 # Detected types that a column keeps. Any other value, or a mix of types, is stored as its JSON text.
 _PLAIN_TYPES = ("BIGINT", "DOUBLE", "BOOLEAN", "STRING")
 _KEPT_TYPES = (*_PLAIN_TYPES, *(f"ARRAY<{name}>" for name in _PLAIN_TYPES))
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def scan_lines(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
     """The `file_name` (its whole path) and `line` of every line of real files. Large files are split."""
-    lines = spark.read.text(list(paths), recursiveFileLookup=True)
+    lines = spark.read.options(**options).text(list(paths), recursiveFileLookup=True)
     return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
@@ -36,47 +36,68 @@ def split_lines(text_files: DataFrame) -> DataFrame:
     return text_files.select("file_name", F.explode(F.split("content", "\n")).alias("line"))
 
 
-def unusable_files(lines: DataFrame) -> DataFrame:
-    """The `file_name` and `reason` of each file that has only blank lines, or one that is no JSON object."""
-    line = F.col("line")
-    verdicts = lines.groupBy("file_name").agg(F.bool_and(F.when(~is_blank(line), is_json_object(line))).alias("sound"))
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add whether each `line` `is_sound`, that is, one JSON object; null for a blank one."""
+    return lines.withColumn("is_sound", F.when(~is_blank(F.col("line")), is_json_object(F.col("line"))))
+
+
+def unusable_files(judged: DataFrame) -> DataFrame:
+    """The `file_name` and `reason` of each file that has only blank lines, or one that is not sound."""
+    verdicts = judged.groupBy("file_name").agg(F.bool_and("is_sound").alias("sound"))
     reason = first_match([(F.col("sound").isNull(), "empty"), (~F.col("sound"), "malformed")])
     return verdicts.select("file_name", reason.alias("reason")).dropna()
 
 
-def skip_unusable_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The non-blank lines of the usable files. The others are added to the table `skipped_files`."""
-    unusable = warehouse.table("skipped_files").append(unusable_files(lines).withColumn("at", F.current_timestamp()))
-    log.info("%d files are skipped; see the table skipped_files", unusable.count())
-    return lines.where(~is_blank(F.col("line"))).join(unusable, "file_name", "left_anti")
+def skip_unusable_files(judged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The non-blank judged lines of the usable files. The others are added to the table `skipped_files`."""
+    unusable = warehouse.table("skipped_files").append(unusable_files(judged).withColumn("at", F.current_timestamp()))
+    filled, skipped = judged.where(F.col("is_sound").isNotNull()).drop("is_sound"), unusable.count()
+    if not skipped:
+        return filled
+    log.warning("%d files are skipped; see the table skipped_files", skipped)
+    return filled.join(key_set(unusable, "file_name"), "file_name", "left_anti")
 
 
-def detect_new_fields(lines: DataFrame, known: Sequence[str]) -> list[StructField]:
-    """The top-level fields beyond the known ones that any line has, by name, with the type of their values."""
+def detect_fields(lines: DataFrame, declared: Sequence[str]) -> dict[str, str]:
+    """The top-level fields beyond the declared ones that any line has, with the SQL type of their values."""
     objects = lines.select(F.from_json("line", "map<string, variant>", STRICT_JSON).alias("fields"))
-    values = objects.select(F.explode("fields").alias("name", "value")).where(~F.col("name").isin(*known))
+    values = objects.select(F.explode("fields").alias("name", "value")).where(~F.col("name").isin(*declared))
     detected = F.regexp_replace(F.schema_of_variant_agg("value"), r"DECIMAL\(\d+,\d+\)", "DOUBLE")
-    found = collect_small(values.groupBy("name").agg(detected), MAX_NEW_FIELDS, "new fields")
+    return dict(collect_small(values.groupBy("name").agg(detected), "fields"))
+
+
+def column_type(detected: str, stored: DataType | None = None) -> DataType:
+    """The narrowest type that holds both the detected values and those already stored."""
+    new = detected if detected in _KEPT_TYPES else "STRING"
+    old = new if stored is None else stored.simpleString().upper()
+    if new == old or detected == "VOID" or (detected == "ARRAY<VOID>" and old.startswith("ARRAY")):
+        return DataType.fromDDL(old)
+    as_fractions = {kind.replace("BIGINT", "DOUBLE") for kind in (old, new)}
+    return DataType.fromDDL(as_fractions.pop() if len(as_fractions) == 1 else "STRING")
+
 
-    fields, taken = [], {name.lower() for name in known}
-    for name, kind in sorted(found, key=lambda row: (row.name.lower(), row.name.swapcase())):
-        if name.lower() in taken:
-            log.warning("field %r is left out: it differs only in case from another column", name)
-        else:
-            taken.add(name.lower())
-            fields.append(StructField(name, DataType.fromDDL(kind if kind in _KEPT_TYPES else "STRING")))
-    return fields
+def column_names(fields: Iterable[str], columns: Sequence[str]) -> dict[str, str]:
+    """The column of each field, given the table's `columns`. Lower-case spellings get their own names first.
 
+    Spark does not tell names apart by case. So a field whose name is taken in another case, or is `file_name`, is
+    stored under its name and that name's checksum, which is the same in every load.
+    """
+    owners, named = {name.lower(): name for name in columns} | {"file_name": None}, {}
+    for field in sorted(fields, key=lambda name: (name.lower(), name.swapcase())):
+        is_own = owners.setdefault(field.lower(), field) == field
+        named[field] = field if is_own else f"{field}_{zlib.crc32(field.encode()):08x}"
+    return named
 
-def parse_lines(lines: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """The `file_name` and the given fields of each line. Absent values and those of another type are null."""
 
-    def as_read(field: StructField) -> StructField:
-        return StructField(field.name, StringType()) if field.dataType == DateType() else field
+def parse_lines(lines: DataFrame, columns: Mapping[str, StructField]) -> DataFrame:
+    """The `file_name` of each line, and each given field as its column. Absent and mistyped values are null."""
+    is_date = {field: column.dataType == DateType() for field, column in columns.items()}
+    kinds = {field: StringType() if is_date[field] else column.dataType for field, column in columns.items()}
+    record = F.from_json("line", StructType([StructField(*typed) for typed in kinds.items()]), STRICT_JSON)
+    renamed = record.cast(StructType([StructField(columns[field].name, kind) for field, kind in kinds.items()]))
 
-    def value(field: StructField) -> Column:
-        read = F.col("record")[field.name]
-        return (exact_date(read) if field.dataType == DateType() else read).alias(field.name)
+    def value(field: str) -> Column:
+        read = F.col("record")[columns[field].name]
+        return (exact_date(read) if is_date[field] else read).alias(columns[field].name)
 
-    record = F.from_json("line", StructType([as_read(field) for field in fields]), STRICT_JSON)
-    return with_evaluated(lines, "record", record).select("file_name", *map(value, fields))
+    return with_evaluated(lines, "record", renamed).select("file_name", *map(value, columns))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from platewatch.operators.rows import union_all
 from platewatch.session import scratch_folder
 from platewatch.sources import files
-from platewatch.sources.inputs import has_run_date, table_path
+from platewatch.sources.inputs import table_path
 
 
 @dataclass(frozen=True)
@@ -45,11 +46,15 @@ class Output:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return json.loads(files.read_text(self.spark, f"{self.path}/manifests/{names[-1]}"))
 
+    def version(self) -> int:
+        """The number of the newest manifest; 0 if there is none."""
+        names = self._manifest_names()
+        return int(names[-1].removesuffix(".json")) if names else 0
+
     def commit(self, manifest: dict[str, Any]) -> None:
         """Make a manifest the newest."""
-        names = self._manifest_names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        files.write_text(self.spark, f"{self.path}/manifests/{number:010d}.json", json.dumps(manifest, indent=1))
+        path = f"{self.path}/manifests/{self.version() + 1:010d}.json"
+        files.write_text(self.spark, path, json.dumps(manifest, indent=1))
 
     def new_folder(self) -> str:
         """A path to write to, which readers do not see until a manifest names it."""
@@ -77,6 +82,17 @@ def _widen(schema: StructType, incoming: StructType) -> StructType:
     return StructType([*schema, *(field for field in incoming if field.name not in known)])
 
 
+class _State(NamedTuple):
+    """What a table's manifest holds. Each part names a `folder`, and in a partitioned table its `partition`."""
+
+    schema: StructType
+    parts: list[dict[str, Any]]
+    partition_by: str | None = None
+
+    def partition(self) -> Column:
+        return F.expr(self.partition_by).cast("string")
+
+
 @dataclass(frozen=True)
 class Table(Output):
     """A Parquet table: a schema and the list of folders that hold its rows.
@@ -89,91 +105,105 @@ class Table(Output):
     def create(self, schema: str | StructType) -> Table:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._commit(StructType.fromDDL(schema) if isinstance(schema, str) else schema, [])
+            self._commit(_State(StructType.fromDDL(schema) if isinstance(schema, str) else schema, []))
         return self
 
     def start_from(self, parquet_path: str) -> Table:
         """Unless the table exists, create it over existing Parquet files, which are neither copied nor changed."""
         if not self.exists():
             part = {"folder": files.absolute(self.spark, parquet_path), "external": True}
-            self._commit(self.spark.read.parquet(parquet_path).schema, [part])
+            self._commit(_State(self.spark.read.parquet(parquet_path).schema, [part]))
         return self
 
-    def read(self) -> DataFrame:
-        """The table as it is now. The frame keeps showing these rows after later changes."""
-        return self._scan(*self._state())
+    def partitioned_by(self, expression: str) -> Table:
+        """From now on, write a folder per value of a SQL expression that is never null. Older rows stay in place."""
+        state = self._state()
+        if state.partition_by is None:
+            self._commit(state._replace(partition_by=expression))
+        elif state.partition_by != expression:
+            raise ValueError(f"{self.path} is partitioned by {state.partition_by}")
+        return self
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and any new columns as nullable. Returns the added rows as written."""
-        schema, parts = self.create(rows.schema)._state()
-        widened = _widen(schema, rows.schema)
-        folder, written = self._write(rows)
-        self._commit(widened, [*parts, {"folder": folder}])
-        return written
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions to which some rows belong."""
+        return sorted(name for (name,) in rows.select(self._state().partition()).distinct().collect())
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or some partitions of it, as it is now. The frame keeps showing these rows after later changes."""
+        state, scans = self._state(), defaultdict(list)
+        for part in state.parts:
+            if partitions is None or "partition" not in part or part["partition"] in partitions:
+                scans[part.get("external", False), tuple(part.get("replaced", ()))].append(part["folder"])
+        frames = []
+        for (external, replaced), folders in (scans or {(False, ()): []}).items():
+            rows = self.spark.read.load(folders, "parquet", state.schema, recursiveFileLookup=not external)
+            frames.append(rows.where(~state.partition().isin(*replaced)) if replaced else rows)
+        rows = union_all(frames)
+        return rows if partitions is None else rows.where(state.partition().isin(*partitions))
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Add rows, and any new columns as nullable. Returns the added rows as written.
+
+        They take the place of rows that were appended under the same `batch`, so that a repeated step adds no copies.
+        """
+        state = self.create(rows.schema)._state()
+        kept = [part for part in state.parts if batch is None or part.get("batch") != batch]
+        return self._add(rows, state, kept, batch)
 
     def replace(self, rows: DataFrame, audit: Sequence[str] = ()) -> DataFrame:
         """Replace all rows and return them as written. `audit` columns are written but not part of the table."""
-        folder, written = self._write(rows)
-        self._commit(rows.drop(*audit).schema, [{"folder": folder}])
-        return written
-
-    def replace_run_dates(self, rows: DataFrame, run_dates: Sequence[str]) -> DataFrame:
-        """Let `rows` take the place of all rows of the given dates, without rewriting the others."""
-        schema, parts = self.create(rows.schema)._state()
-        widened = _widen(schema, rows.schema)
-        kept = []
-        for part in parts:
-            overlap = set(run_dates).intersection(part.get("run_dates", run_dates))
-            replaced = sorted(overlap.union(part.get("replaced_dates", ())))
-            if replaced != part.get("run_dates"):
-                kept.append({**part, "replaced_dates": replaced})
-        folder, written = self._write(rows)
-        self._commit(widened, [*kept, {"folder": folder, "run_dates": sorted(run_dates)}])
+        state = _State(rows.drop(*audit).schema, [], self._state().partition_by if self.exists() else None)
+        parts, written = self._write(rows, state)
+        self._commit(state._replace(parts=parts))
         return written
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Let `rows` take the place of all rows with the given keys, rewriting only the folders that hold any."""
-        schema, parts = self._state()
-        if any(part.get("external") for part in parts):
-            raise ValueError("compact a table that starts from existing files before replacing keys in it")
-        located = self._scan(schema, parts, F.regexp_extract("_metadata.file_path", ".*/data/([^/]+)/", 1).alias("_in"))
-        names = {name for (name,) in located.join(keys, keys.columns, "left_semi").select("_in").distinct().collect()}
-        touched = [part for part in parts if part["folder"].rpartition("/")[2] in names]
-        folder, _ = self._write(self._scan(schema, touched).join(keys, keys.columns, "left_anti").unionByName(rows))
-        self._commit(schema, [*(part for part in parts if part not in touched), {"folder": folder}])
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Let `rows` take the place of the given partitions by swapping their folders. Nothing else is rewritten.
+
+        Rows from before the table was partitioned are hidden by a filter instead, until `compact` sorts them in.
+        """
+        state = self._state()
+        if state.partition_by is None:
+            raise ValueError(f"{self.path} is not partitioned")
+        kept = [
+            part if "partition" in part else {**part, "replaced": sorted({*part.get("replaced", ()), *partitions})}
+            for part in state.parts
+            if part.get("partition") not in partitions
+        ]
+        return self._add(rows, state, kept)
 
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
-        self._commit(self._state()[0], [])
+        self._commit(self._state()._replace(parts=[]))
 
     def compact(self) -> None:
-        """Rewrite the table into one folder, after many small appends."""
+        """Rewrite the table into one folder, or one per partition, after many small appends."""
         self.replace(self.read())
 
-    def _state(self) -> tuple[StructType, list[dict[str, Any]]]:
+    def _state(self) -> _State:
         manifest = self.manifest()
-        return StructType.fromJson(manifest["schema"]), manifest["parts"]
+        return _State(StructType.fromJson(manifest["schema"]), manifest["parts"], manifest.get("partition_by"))
 
-    def _scan(self, schema: StructType, parts: list[dict[str, Any]], *extras: Column) -> DataFrame:
-        scans = defaultdict(list)
-        for part in parts:
-            scans[part.get("external", False), tuple(part.get("replaced_dates", ()))].append(part["folder"])
-        frames = []
-        for (external, replaced), folders in (scans or {(False, ()): []}).items():
-            rows = self.spark.read.load(folders, "parquet", schema, recursiveFileLookup=not external)
-            frames.append((rows.where(~has_run_date(replaced)) if replaced else rows).select("*", *extras))
-        return union_all(frames)
+    def _commit(self, state: _State) -> None:
+        self.commit({**state._asdict(), "schema": state.schema.toNullable().jsonValue()})
 
-    def _commit(self, schema: StructType, parts: list[dict[str, Any]]) -> None:
-        self.commit({"schema": schema.toNullable().jsonValue(), "parts": parts})
+    def _add(self, rows: DataFrame, state: _State, kept: list[dict[str, Any]], batch: int | None = None) -> DataFrame:
+        widened = _widen(state.schema, rows.schema)
+        parts, written = self._write(rows, state)
+        self._commit(state._replace(schema=widened, parts=[*kept, *({**part, "batch": batch} for part in parts)]))
+        return written
 
-    def _write(self, rows: DataFrame) -> tuple[str, DataFrame]:
-        folder = self.new_folder()
-        if self.subfolder is None:
-            rows.write.parquet(folder)
+    def _write(self, rows: DataFrame, state: _State) -> tuple[list[dict[str, Any]], DataFrame]:
+        folder, levels = self.new_folder(), {} if self.subfolder is None else {"subfolder": self.subfolder}
+        if state.partition_by is None:
+            rows.withColumns(levels).write.partitionBy(*levels).parquet(folder)
+            parts = [{"folder": folder}]
         else:
-            rows.withColumn("subfolder", self.subfolder).write.partitionBy("subfolder").parquet(folder)
-        return folder, self.spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+            gathered = rows.withColumns({"partition": state.partition(), **levels}).hint("rebalance", "partition")
+            gathered.write.partitionBy("partition", *levels).parquet(folder)
+            names = files.list_names(self.spark, folder)
+            parts = [{"folder": f"{folder}/{name}", "partition": unquote(name.partition("=")[2])} for name in names]
+        return parts, self.spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

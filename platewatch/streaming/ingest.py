@@ -7,31 +7,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.operators.cleaning import tidy_records, valid_records
-from platewatch.operators.rows import first_per_key, union_all
-from platewatch.operators.skew import key_set, rows_with_keys
-from platewatch.session import materialize
+from platewatch.operators.rows import first_per_key, small_table, union_all
+from platewatch.session import cached
 from platewatch.sources.warehouse import Table
 from platewatch.streaming import sinks
 
 KEY = "inspection_id"
 
+# Valid ids have seven digits, so a partition holds at most 100,000 of them.
+ID_RANGE = f"left({KEY}, 2)"
+
 
 def ingest_records(raw: DataFrame, stored: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
     """Keep in `table`, for each id that `stored` lacks, the valid record with the lowest `record_no`, cleaned.
 
     The table is the job's memory of which ids are loaded. There is no state store that would grow with the
-    data, and no watermark, so no record is too late.
+    data, and no watermark, so no record is too late. A batch reads only the ranges of ids that it has records
+    of, and rewrites only those in which a record is new or comes earlier.
     """
     records = valid_records(raw, ["record_no", "run_date"])
+    table.create(tidy_records(small_table(table.spark, [], records.schema.toDDL())).schema).partitioned_by(ID_RANGE)
 
-    def load(batch: DataFrame) -> None:
-        firsts = materialize(first_per_key(batch, [KEY], "record_no"))
+    def winners_among(firsts: DataFrame) -> DataFrame:
+        ranges = table.partitions_of(firsts)
+        is_near = F.col(KEY).between(*firsts.agg(F.min(KEY), F.max(KEY)).first()) & F.expr(ID_RANGE).isin(ranges)
         # A stored id has no record number here, so that no record can come before it.
-        loaded = table.read().select(KEY, F.col("record_no").alias("held"))
-        held = materialize(rows_with_keys(union_all([loaded, stored.select(KEY)]), firsts, KEY).distinct())
-        contested = firsts.select(KEY, "record_no").join(held, KEY)
-        comes_earlier = (F.col("record_no") < F.col("held")).eqNullSafe(True)
-        winners = tidy_records(firsts.join(contested.where(~comes_earlier), KEY, "left_anti"))
-        table.replace_keys(winners, key_set(contested.where(comes_earlier), KEY))
-
-    return sinks.start(records, table.create(tidy_records(records).schema), "append", load, interval)
+        known = [table.read(ranges).select(KEY, "record_no"), stored.select(KEY).where(is_near).distinct()]
+        is_beaten = (F.col(KEY) == F.col("held_id")) & ~(F.col("record_no") < F.col("held_no")).eqNullSafe(True)
+        return firsts.join(union_all(known).toDF("held_id", "held_no"), is_beaten, "left_anti")
+
+    def load(batch: DataFrame) -> None:
+        with cached(first_per_key(batch, [KEY], "record_no")) as firsts, cached(winners_among(firsts)) as winners:
+            if ranges := table.partitions_of(winners):
+                staying = table.read(ranges).join(winners.select(KEY), KEY, "left_anti")
+                table.replace_partitions(tidy_records(winners).unionByName(staying), ranges)
+
+    return sinks.start(records, table, "append", load, interval)

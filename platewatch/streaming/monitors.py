@@ -1,7 +1,7 @@
 """Streams that feed the dashboards.
 
-None has a watermark, because every row must count however late it is. Their state is one row per hour, per
-ZIP and code, or per run and event, and so does not grow with the number of inspections.
+None has a watermark, because every row must count however late it is. The totals keep one row of state per hour,
+or per ZIP and code. The event log keeps none: its table is its memory.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platewatch.operators.monitoring import MESSAGE_KEY, first_messages, hourly_chunk_health
-from platewatch.operators.skew import key_set
+from platewatch.operators.monitoring import first_messages, hourly_chunk_health
+from platewatch.operators.rows import union_all
 from platewatch.operators.violations import code_counts
-from platewatch.session import scratch_folder
+from platewatch.session import cached
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming import sinks
 
@@ -22,6 +22,9 @@ ZIP_COUNTS = "violations_by_zip"
 EVENT_LOG = "stage_event_log"
 DURATION_LOG = "stage_durations"
 
+# Runs with neighbouring ids share a partition, so that a batch of recent messages touches few.
+RUN_RANGE = "pmod(run_id div 10000, 1024)"
+
 
 def follow_chunk_health(metrics: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the table of hourly extraction figures up to date."""
@@ -38,20 +41,21 @@ def _durations(firsts: DataFrame) -> DataFrame:
 
 
 def follow_stage_events(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep the first message of each run and event, and a log of their durations with a folder per origin."""
-    firsts = first_messages(messages)
-    origin_folder = F.left(F.regexp_replace("origin", r"\W", "_"), F.lit(100))
-    event_log = warehouse.table(EVENT_LOG).create(firsts.schema)
-    duration_log = warehouse.table(DURATION_LOG, origin_folder).create(_durations(firsts).schema)
-
-    def write(updates: DataFrame) -> None:
-        # A stateful batch runs without adaptive execution. Read back by the warehouse's session, the changes
-        # are packed into tasks and files that fit their size.
-        folder = scratch_folder(warehouse.spark, "stage-events")
-        updates.write.parquet(folder)
-        changed = warehouse.spark.read.schema(updates.schema).parquet(folder)
-        keys = key_set(changed, *MESSAGE_KEY)
-        event_log.replace_keys(changed, keys)
-        duration_log.replace_keys(_durations(changed), keys)
-
-    return sinks.start(firsts, event_log, "update", write, interval)
+    """Keep the first message of each run and event, and a log of their durations with a folder per origin.
+
+    A batch reads and rewrites only the ranges of runs that it has messages of.
+    """
+    readable = F.left(F.regexp_replace("origin", r"\W", "_"), F.lit(100))
+    origin_folder = F.concat(readable, F.lit("-"), F.hex(F.xxhash64("origin")))
+    shape = first_messages(messages)
+    event_log = warehouse.table(EVENT_LOG).create(shape.schema).partitioned_by(RUN_RANGE)
+    duration_log = warehouse.table(DURATION_LOG, origin_folder).create(_durations(shape).schema)
+    duration_log.partitioned_by(RUN_RANGE)
+
+    def write(batch: DataFrame) -> None:
+        if ranges := event_log.partitions_of(batch):
+            with cached(first_messages(union_all([event_log.read(ranges), batch]))) as firsts:
+                event_log.replace_partitions(firsts, ranges)
+                duration_log.replace_partitions(_durations(firsts), ranges)
+
+    return sinks.start(messages, event_log, "append", write, interval)

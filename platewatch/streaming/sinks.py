@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.session import SHUFFLE_PARTITIONS, shuffle_partitions
@@ -13,8 +12,19 @@ from platewatch.sources.warehouse import Table
 
 TOTALS_PARTITIONS = 16
 
-# Two streams that start at once must not take each other's lowered setting for the usual one.
-_STARTING = Lock()
+
+def session_for_totals(spark: SparkSession, partitions: int = TOTALS_PARTITIONS) -> SparkSession:
+    """A session like this one but with at most `partitions`, from which to read a stream for `keep_totals`.
+
+    A query keeps the shuffle partitions that its session has when it starts, and commits a state file for each in
+    every batch. Rows are summed before the shuffle, so a few are enough at any input size.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set(SHUFFLE_PARTITIONS, min(shuffle_partitions(spark), partitions))
+    return own
 
 
 def start(
@@ -31,17 +41,5 @@ def start(
 
 
 def keep_totals(totals: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate with few groups. Readers always see one whole version.
-
-    A query keeps the shuffle partitions that its session has when it starts, and commits a state file for
-    each in every batch. Rows are summed before the shuffle, so a few are enough at any input size.
-    """
-    spark = totals.sparkSession
-    table.create(totals.schema)
-    with _STARTING:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, TOTALS_PARTITIONS))
-        try:
-            return start(totals, table, "complete", table.replace, interval)
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    """Keep a table equal to a streaming aggregate with few groups. Readers always see one whole version."""
+    return start(totals, table.create(totals.schema), "complete", table.replace, interval)

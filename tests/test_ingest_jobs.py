@@ -12,6 +12,7 @@ import pytest
 from platewatch.jobs import clean, extract, ingest, load
 from platewatch.jobs.stage_log import completions
 from platewatch.operators.monitoring import STAGE_EVENTS, chunk_panels
+from platewatch.operators.pages import summarize_page_lines
 from platewatch.sources.chunk_folders import read_chunk_folders
 from platewatch.sources.ndjson import scan_lines
 from platewatch.sources.warehouse import Table
@@ -60,6 +61,45 @@ def test_records_written_before_a_crash_are_not_landed_twice(spark, warehouse, m
         extract.extract_pages(frame(spark, "api_pages", RUN), warehouse)
     extract.extract_pages(frame(spark, "api_pages", RUN), warehouse)
     assert landed_ids(warehouse) == IDS
+    metrics = warehouse.table(extract.METRICS).read()
+    assert tuples(metrics, "chunk_offset", "rows_extracted") == [(0, 2), (1000, 1), (2000, 0)]
+
+
+# Each takes the text of a landed file and gives what is left of it.
+DAMAGE = {"cut in a line": lambda text: text[:-20], "cut after a line": lambda text: text.partition("\n")[0]}
+
+
+def damage_landed_files(warehouse, damage, keep_checksums: bool = False) -> None:
+    for path in Path(warehouse.root, "landing").rglob("part-*"):
+        path.write_text(damage(path.read_text()))
+        if not keep_checksums:
+            path.with_name(f".{path.name}.crc").unlink()
+
+
+@pytest.mark.parametrize(("damage", "keep_checksums"), [*((name, False) for name in DAMAGE), ("cut in a line", True)])
+def test_the_pages_of_a_damaged_file_are_landed_again(spark, warehouse, damage, keep_checksums):
+    pages = frame(spark, "api_pages", RUN).coalesce(1)
+    extract.extract_pages(pages, warehouse)
+    damage_landed_files(warehouse, DAMAGE[damage], keep_checksums)
+    assert ingest.ingest(pages, warehouse) == []
+    assert loaded(warehouse, "inspection_id") == IDS
+
+
+def test_a_date_is_held_back_while_its_lost_pages_are_not_given(spark, warehouse):
+    pages = frame(spark, "api_pages", RUN)
+    extract.extract_pages(pages, warehouse)
+    damage_landed_files(warehouse, DAMAGE["cut in a line"])
+    assert ingest.ingest(pages.where("page_offset > 0"), warehouse) == [FIRST]
+    assert completions(warehouse, "clean") == completions(warehouse, "load") == {}
+    assert ingest.ingest(pages, warehouse) == []
+    assert loaded(warehouse, "inspection_id") == IDS
+
+
+def test_conversion_keeps_the_text_of_numbers_and_a_field_named_like_the_origin(spark, warehouse):
+    record = r'{"_page":1,"_page_":{"n":-12},"x":[0.12345678901234567890123,1.50,-2E+400],"dba_name":"a\":1.50\\"}'
+    lines = extract.convert_pages(frame(spark, "api_pages", [page(7, 0, f"[{record}]")]), warehouse)
+    assert lines.first().line.startswith(f'{record[:-1]},"_page__":')
+    assert tuples(summarize_page_lines(lines), "run_id", "dba_name", "field_count") == [(7, 'a":1.50\\', 4)]
 
 
 def test_conversion_loses_no_field_and_reports_broken_bodies(spark, warehouse):
@@ -159,9 +199,17 @@ def test_ndjson_files_widen_the_table_and_load_once(spark, warehouse, tmp_path):
     load_folder(a='{"inspection_id": "1"}\n', broken='{"inspection_id": "2"}\n{"insp', blank="\n")
     assert tuples(warehouse.table("skipped_files").read(), "reason") == [("empty",), ("malformed",)]
     table = load_folder(b='{"inspection_id": "3", "ward": 4, "a.b": 0.5, "at": {"x": 1}, "ZIP": "x", "tags": ["t"]}')
-    assert table.dtypes[-4:] == [("a.b", "double"), ("at", "string"), ("tags", "array<string>"), ("ward", "bigint")]
+    assert table.dtypes[7:11] == [("a.b", "double"), ("at", "string"), ("tags", "array<string>"), ("ward", "bigint")]
     assert tuples(table, "inspection_id", "ward", "at") == [("1", None, None), ("3", 4, '{"x":1}')]
 
+    table = load_folder(c='{"inspection_id": "4", "ward": 1.5, "Ward": 7, "ZIP": "y", "zip": "z", "tags": true}')
+    upper_zip, upper_ward = table.columns[11:]
+    assert (upper_zip[:4], upper_ward[:5]) == ("ZIP_", "Ward_")
+    assert tuples(table, "inspection_id", "ward", upper_ward, "zip", upper_zip, "tags")[1:] == [
+        ("3", 4.0, None, None, "x", '["t"]'),
+        ("4", 1.5, 7, "z", "y", "true"),
+    ]
+
 
 @pytest.mark.parametrize("stage", ["clean_batches", "load_batches"])
 def test_a_stopped_run_continues_where_it_was(spark, warehouse, monkeypatch, stage):

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from platewatch.operators import ranking, sampling, skew
-from platewatch.operators.rows import collect_small, latest_version
+from platewatch.operators.rows import MAX_SCHEMA_VALUES, collect_small, latest_version
 from platewatch.operators.timeline import Timeline
 from platewatch.plans import features, violations
 from platewatch.session import materialize
@@ -109,9 +109,13 @@ def test_draws_depend_on_the_seed_but_not_on_partitioning(skewed):
     assert draws(skewed.repartition(1), 1) == draws(skewed.repartition(7), 1) != draws(skewed, 2)
 
 
-def test_collecting_too_much_is_an_error(skewed):
-    with pytest.raises(ValueError, match="more than 5 things"):
-        collect_small(skewed, 5, "things")
+def test_collecting_too_much_is_an_error_until_the_limit_is_raised(spark):
+    own = spark.newSession()
+    own.conf.set(MAX_SCHEMA_VALUES, 5)
+    with pytest.raises(ValueError, match=f"more than 5 things; raise {MAX_SCHEMA_VALUES}"):
+        collect_small(own.range(6), "things")
+    own.conf.set(MAX_SCHEMA_VALUES, 6)
+    assert len(collect_small(own.range(6), "things")) == 6
 
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(skewed, capsys):

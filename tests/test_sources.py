@@ -41,10 +41,10 @@ def test_a_failed_write_leaves_the_old_table(spark, warehouse):
 def test_run_dates_are_replaced_whole_and_the_source_files_stay(spark, warehouse, tmp_path):
     source = str(tmp_path / "source")
     dated(spark, (1, "old"), (2, "old"), (3, "old")).write.partitionBy("run_date").parquet(source)
-    table = warehouse.table("t").start_from(source)
-    table.replace_run_dates(dated(spark, (2, "first"), (3, "first")), ["2025-01-02", "2025-01-03"])
+    table = warehouse.table("t").start_from(source).partitioned_by("run_date")
+    table.replace_partitions(dated(spark, (2, "first"), (3, "first")), ["2025-01-02", "2025-01-03"])
     for name in ("second", "third"):
-        table.replace_run_dates(dated(spark, (3, name)), ["2025-01-03"])
+        table.replace_partitions(dated(spark, (3, name)), ["2025-01-03"])
     expected = [(1, "old"), (2, "first"), (3, "third")]
     assert tuples(table.read(), F.day("run_date"), "name") == expected
     table.compact()
@@ -110,13 +110,19 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_replacing_keys_rewrites_only_the_folders_that_hold_them(spark, warehouse):
-    table, schema = warehouse.table("t"), "key int, name string"
-    untouched = table.append(frame(spark, schema, [(1, "old")])).inputFiles()
-    table.append(frame(spark, schema, [(2, "old"), (3, "old"), (4, "old")]))
-    table.replace_keys(frame(spark, schema, [(3, "new"), (5, "new")]), frame(spark, "key int", [(3,), (4,)]))
-    assert tuples(table.read()) == [(1, "old"), (2, "old"), (3, "new"), (5, "new")]
-    assert set(untouched) < set(table.read().inputFiles())
+def test_replacing_a_partition_touches_no_other_and_leaves_no_filter(spark, warehouse, capsys):
+    table = warehouse.table("t").create("run_date date, name string").partitioned_by("run_date")
+    table.append(dated(spark, *((day, "old") for day in range(1, 21))))
+    before = set(table.read().inputFiles())
+    for name in ("first", "second"):
+        table.replace_partitions(dated(spark, (3, name)), ["2025-01-03", "2025-01-04"])
+    expected = [(day, "second" if day == 3 else "old") for day in range(1, 21) if day != 4]
+    assert tuples(table.read(), F.day("run_date"), "name") == expected
+    after = set(table.read().inputFiles())
+    assert (len(before - after), after - before) == (2, set(table.read(["2025-01-03"]).inputFiles()))
+    assert len(table.manifest()["parts"]) == 19
+    table.read().explain()
+    assert "NOT" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(("max_offset", "pages", "complete"), [(0, 6, True), (1500, 2, False)])

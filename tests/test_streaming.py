@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from platewatch.plans import streams_sql, violations_sql
+from platewatch.session import shared_folder
 from platewatch.sources.inputs import read_table, stream_table
 from platewatch.sources.warehouse import Table
 from platewatch.streaming import monitors
 from platewatch.streaming.ingest import ingest_records
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.made_up import raw_record
+from tests.support import arrow_table, assert_same_rows, frame, run_sql, tuples
 
 
 @pytest.fixture
@@ -54,6 +56,28 @@ def test_incremental_ingest(spark, warehouse, awkward_dir, feed, tmp_path):
     assert_same_rows(table.read().select(*expected.column_names).toArrow(), expected)
 
 
+def test_a_batch_rewrites_only_its_own_range_of_ids_and_leaves_no_scratch_data(spark, warehouse, tmp_path):
+    folder, table = tmp_path / "raw_inspections.parquet", warehouse.table("ingested")
+    folder.mkdir()
+
+    def deliver(name: str, *records: dict) -> set[str]:
+        pq.write_table(arrow_table("raw_inspections", records), folder / f"{name}.parquet")
+        raw = stream_table(spark, str(tmp_path), "raw_inspections")
+        ingest_records(raw, frame(spark, "stored_inspections", []), table).awaitTermination()
+        return set(table.read().inputFiles())
+
+    def scratch_files() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("*"))
+
+    scratch = scratch_files()
+    history = deliver("history", *(raw_record(number, inspection_id=f"{number}00000") for number in range(10, 30)))
+    late = raw_record(1, inspection_id="1500000"), raw_record(99, inspection_id="1600000")
+    now = deliver("late", *late)
+    assert (len(history), len(history - now), len(now - history)) == (20, 1, 1)
+    assert tuples(table.read(["15", "16"]), "record_no") == [(1,), (16,)]
+    assert scratch_files() <= scratch
+
+
 def test_stage_event_log(warehouse, awkward_dir, feed):
     feed("stage_events", lambda messages: monitors.follow_stage_events(messages, warehouse))
     firsts, durations = (warehouse.table(name).read() for name in (monitors.EVENT_LOG, monitors.DURATION_LOG))
