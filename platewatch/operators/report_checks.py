@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.functions.choices import first_match
+from platewatch.functions.choices import first_match, using
 from platewatch.functions.documents import parse_json_object
 from platewatch.functions.numbers import plain_decimal
 from platewatch.functions.text import non_empty_lines, replace_all
@@ -14,8 +14,6 @@ from platewatch.sources.csv_files import parse_record, record_lines
 
 CONFIG_SCHEMA = "top_n bigint, inspector_id string, month_year_tag string"
 
-# Columns are looked up by their name among this many leading ones; a report has seven.
-_POSITIONS = tuple(f"field_{index}" for index in range(16))
 _CHECKED = ("dba_name", "zip", "predicted_failure_probability", "inspector_id", "inspection_date")
 
 
@@ -25,20 +23,31 @@ def _named_files(text_files: DataFrame, suffix: str, stem: str) -> DataFrame:
     return matching.select(F.left(name, F.length(name) - len(suffix)).alias(stem), "content")
 
 
-def _read_reports(reports: DataFrame) -> DataFrame:
-    """Per report its `header`, null without one, and its `records`, with absent fields as empty ones."""
-    parsed = F.transform(non_empty_lines(F.col("content")), lambda line: parse_record(line, _POSITIONS))
-    lines = F.transform(parsed, lambda record: F.array(*(record[name] for name in _POSITIONS)))
-    header = F.get("lines", 0)
+def _report_records(reports: DataFrame) -> DataFrame:
+    """One row per record, with its `_CHECKED` fields and the `previous` record's score. Absent fields are empty.
 
-    def field(line: Column, name: str) -> Column:
-        return F.coalesce(F.get(line, (F.array_position(header, name) - 1).cast("int")), F.lit("")).alias(name)
+    A report without records has one row in which `line` is null. Fields are found by their names in the header.
+    """
+    (width,) = reports.agg(F.max(F.size(F.split(F.get("lines", 0), ",")))).first()
+    positions = [f"field_{index}" for index in range(max(width or 1, 1))]
 
-    records = F.transform(
-        F.filter("lines", lambda _, index: index > 0), lambda line: F.struct(*(field(line, name) for name in _CHECKED))
-    )
-    split = with_evaluated(_named_files(reports, ".csv", "test_id"), "lines", lines)
-    return with_evaluated(split, "records", records).select("test_id", header.alias("header"), "records")
+    def fields(line: Column) -> Column:
+        return using(parse_record(line, positions), lambda record: F.array(*(record[name] for name in positions)))
+
+    def field(of: str, name: str) -> Column:
+        return F.coalesce(F.get(of, F.col("places")[name] - 1), F.lit(""))
+
+    def find(header: Column) -> Column:
+        return F.struct(*(F.array_position(header, name).cast("int").alias(name) for name in _CHECKED))
+
+    records = F.slice("lines", 2, F.size("lines"))
+    before = F.slice(F.array_prepend(records, F.lit(None).cast("string")), 1, F.size(records))
+    pairs = F.inline_outer(F.arrays_zip(records.alias("line"), before.alias("line_before")))
+    placed = with_evaluated(reports, "places", using(fields(F.get("lines", 0)), find))
+    lines = placed.select("test_id", "config", (F.size("lines") > 0).alias("has_header"), "places", pairs)
+    parsed = with_evaluated(lines, "own", fields(F.col("line"))).withColumn("earlier", fields(F.col("line_before")))
+    previous = field("earlier", "predicted_failure_probability")
+    return parsed.withColumns({**{name: field("own", name) for name in _CHECKED}, "previous": previous})
 
 
 def _results(**checks: Column | bool) -> Column:
@@ -50,36 +59,41 @@ def _results(**checks: Column | bool) -> Column:
 def validate_reports(reports: DataFrame, configs: DataFrame) -> DataFrame:
     """One row per report and check. A report that cannot be checked gets one failed row that says why.
 
-    Reports with `inspector_id` and `inspection_date` columns are also checked against the configured ones.
+    'inspector_month_match' compares the `inspector_id` and `inspection_date` columns with the configured inspector
+    and month. It passes for a report that lacks either column.
     """
     settings = _named_files(configs, ".json", "test_id").select(
         "test_id", parse_json_object(F.col("content"), CONFIG_SCHEMA).alias("config")
     )
-    records, header, config = F.col("records"), F.col("header"), F.col("config")
-    scores = F.transform(records["predicted_failure_probability"], plain_decimal)
-    standard = _results(
-        nonempty_csv=True,
-        row_count=F.size(records) == config["top_n"],
-        sort_order=scores == F.sort_array(F.array_compact(scores), asc=False),
-        uniqueness=F.size(F.array_distinct(records["dba_name"])) == F.size(records),
-        field_sanity=F.forall(records, lambda record: (record["dba_name"] != "") & (record["zip"] != "")),
+    split = with_evaluated(_named_files(reports, ".csv", "test_id"), "lines", non_empty_lines(F.col("content")))
+    records = _report_records(split.select("test_id", "lines").join(settings, "test_id", "left"))
+
+    config, score = F.col("config"), plain_decimal(F.col("predicted_failure_probability"))
+    in_month = F.col("inspection_date").startswith(replace_all(config["month_year_tag"], {"_": "-"}))
+    lacks_columns = F.least("places.inspector_id", "places.inspection_date") == 0
+    of_each_record = {
+        "sort_order": score <= F.coalesce(plain_decimal(F.col("previous")), score),
+        "field_sanity": (F.col("dba_name") != "") & (F.col("zip") != ""),
+        "inspector_month_match": lacks_columns | ((F.col("inspector_id") == config["inspector_id"]) & in_month),
+    }
+    per_name = records.groupBy("test_id", config["top_n"].alias("top_n"), "has_header", "dba_name").agg(
+        F.count("line").alias("records"),
+        *(F.bool_and(holds.eqNullSafe(True)).alias(name) for name, holds in of_each_record.items()),
     )
-
-    def is_assigned(record: Column) -> Column:
-        in_month = record["inspection_date"].startswith(replace_all(config["month_year_tag"], {"_": "-"}))
-        return ((record["inspector_id"] == config["inspector_id"]) & in_month).eqNullSafe(True)
-
-    names_inspector = F.array_contains(header, "inspector_id") & F.array_contains(header, "inspection_date")
-    results = first_match(
-        [
-            (config["top_n"].isNull(), _results(missing_config=False)),
-            (header.isNull(), _results(read_error=False)),
-            (F.size(records) == 0, _results(nonempty_csv=False)),
-            (names_inspector, F.concat(standard, _results(inspector_month_match=F.forall(records, is_assigned)))),
-        ],
-        standard,
+    size = F.sum("records")
+    checks = _results(
+        nonempty_csv=True,
+        row_count=size == F.col("top_n"),
+        uniqueness=F.max("records") == 1,
+        **{name: F.bool_and(name) for name in of_each_record},
     )
-    return _read_reports(reports).join(settings, "test_id", "left").select("test_id", F.inline(results))
+    unfit = [
+        (F.col("top_n").isNull(), _results(missing_config=False)),
+        (~F.col("has_header"), _results(read_error=False)),
+        (size == 0, _results(nonempty_csv=False)),
+    ]
+    judged = per_name.groupBy("test_id", "top_n", "has_header").agg(first_match(unfit, checks).alias("results"))
+    return judged.select("test_id", F.inline("results"))
 
 
 def diff_runs(reports: DataFrame) -> DataFrame:

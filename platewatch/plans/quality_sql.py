@@ -88,6 +88,7 @@ FRESHNESS = f"""
     UNION ALL
     SELECT 'table', 'stored_inspections', count(DISTINCT load_id), count(*), {_MIDNIGHT} FROM stored_inspections"""
 
+# For reports with the usual seven columns, which name no inspector.
 REPORT_CHECKS = rf"""
     WITH records AS (
         SELECT file_name, coalesce(fields[1], '') AS name, coalesce(fields[3], '') AS zip,
@@ -109,7 +110,8 @@ REPORT_CHECKS = rf"""
                       WHEN NOT regexp_matches(content, '[^\n]') THEN MAP {{'read_error': false}}
                       WHEN n IS NULL THEN MAP {{'nonempty_csv': false}}
                       ELSE MAP {{'nonempty_csv': true, 'row_count': n = top_n, 'sort_order': falling,
-                                 'uniqueness': all_different, 'field_sanity': filled}} END AS checks
+                                 'uniqueness': all_different, 'field_sanity': filled,
+                                 'inspector_month_match': true}} END AS checks
           FROM bucket_files LEFT JOIN facts USING (file_name) LEFT JOIN configs USING (file_name)
           WHERE folder = 'reports' AND file_name LIKE '%.csv')"""
 

@@ -134,6 +134,14 @@ def test_reports_that_name_an_inspector_are_checked_for_that_too(spark):
     assert tuples(results.where("NOT passed")) == [(name, "inspector_month_match", False) for name in ("late", "other")]
 
 
+def test_a_wide_report_is_read_to_its_last_column(spark):
+    header = (*(f"extra, {number}" for number in range(17)), "zip", "dba_name", "predicted_failure_probability")
+    content = csv_text(header, (*range(17), 1, "a", 0.5), (*range(17), 1, "b", 0.5))
+    schema = "file_name string, content string"
+    reports, configs = frame(spark, schema, [("t.csv", content)]), frame(spark, schema, [("t.json", '{"top_n": 2}')])
+    assert tuples(report_checks.validate_reports(reports, configs), "passed") == [(True,)] * 6
+
+
 def test_a_refresh_after_a_stopped_one_gives_the_same_tables(spark, warehouse, awkward_dir):
     warehouse.start_from(awkward_dir, INSPECTIONS, modelling.EVENTS, modelling.PROFILES)
     responses = read_table(spark, awkward_dir, "lookup_responses")
