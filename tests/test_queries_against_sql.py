@@ -1,5 +1,6 @@
 """Every exact query gives the rows of its SQL statement."""
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -35,6 +36,13 @@ def on_awkward_rows(request, spark, awkward_dir):
         return run_selected(request, spark, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def on_odd_samples(request, spark):
+    if not os.path.isdir(sample_dir("odd")):
+        pytest.skip("the sample tables with nulls and repeated rows are optional")
+    return run_selected(request, spark, sample_dir("odd"))
+
+
 @pytest.fixture(scope="module")
 def on_no_rows(request, spark, empty_dir):
     return run_selected(request, spark, empty_dir)
@@ -56,6 +64,13 @@ def test_on_awkward_rows_with_hot_keys(query, on_awkward_rows, awkward_dir):
     assert_same_rows(rows, run_sql(STATEMENTS[query], awkward_dir))
 
 
+@pytest.mark.slow
+@every_query
+def test_on_samples_with_nulls_and_repeats(query, on_odd_samples):
+    _, rows = on_odd_samples[query].result()
+    assert_same_rows(rows, run_sql(STATEMENTS[query], sample_dir("odd")))
+
+
 @every_query
 def test_on_empty_tables(query, on_no_rows, empty_dir):
     _, rows = on_no_rows[query].result()
