@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.llm.tables import join_measured
+from platewatch.operators.skew import join_measured
 from platewatch.session import materialize
 
 

@@ -33,8 +33,8 @@ from platewatch.llm import arrays
 from platewatch.llm.batches import Columns, map_batches
 from platewatch.llm.components import connected_components, local_roots
 from platewatch.llm.shingles import SET_IDENTITY, proven_private, with_set_identity
-from platewatch.llm.tables import columns_of, join_measured, without_documents
-from platewatch.operators.skew import join_lookup, rows_with_keys
+from platewatch.llm.tables import columns_of, without_documents
+from platewatch.operators.skew import join_lookup, join_measured, rows_with_keys
 from platewatch.session import materialize
 
 # A ranked shingle has the binary logarithm of its frequency above this many bits of its hash.

@@ -1,15 +1,14 @@
-"""The corpus tables, labelled samples, and joins that choose their strategy by a measured size."""
+"""The corpus tables, labelled samples of them, and filters that leave a row's own columns alone."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.llm.batches import whole_text
-from platewatch.operators.skew import BYTES_PER_HASHED_ROW, join_lookup, key_set
-from platewatch.session import materialize
+from platewatch.operators.skew import key_set
 from platewatch.sources.inputs import table_path
 
 SCHEMAS = {
@@ -20,7 +19,6 @@ SCHEMAS = {
 }
 
 FOLDS = 5
-MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,16 +49,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     return texts.groupBy("text").agg((F.avg("vote") >= 0.5).cast("int").alias("label"))
 
 
-def join_measured(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts to one lookup row per key: by broadcast if it measures small, else with hot keys salted."""
-    stored = materialize(lookup)
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind in ("string", "binary"))
-    (size,) = stored.agg(F.sum(sum(texts, F.lit(BYTES_PER_HASHED_ROW + 8 * len(stored.columns))))).first()
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        return facts.join(F.broadcast(stored), list(keys), how)
-    return join_lookup(facts, stored, keys, how)
-
-
 def columns_of(rows: DataFrame) -> list[str]:
     """The column names, quoted so that any of them can be selected."""
     return ["`" + name.replace("`", "``") + "`" for name in rows.columns]

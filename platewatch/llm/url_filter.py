@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.choices import constant, using
 from platewatch.llm.batches import free_name
-from platewatch.llm.tables import columns_of, join_measured
+from platewatch.llm.tables import columns_of
+from platewatch.operators.skew import join_measured
 from platewatch.session import materialize
 
 ALLOW, BLOCK = "allow", "block"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from platewatch.llm import shards
 from platewatch.llm.batches import SLICE_SIZE, Columns
-from platewatch.llm.tables import join_measured
+from platewatch.operators.skew import join_measured
 from platewatch.session import materialize
 
 RECORD_SCHEMA = (

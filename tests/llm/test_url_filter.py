@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from platewatch.llm import queries, tables
+from platewatch.llm import queries
 from platewatch.llm.queries_sql import URL_RULE_MATCHES
 from platewatch.llm.url_filter import beta_lower_bound, host_reputation, judge_urls, prior_strength
+from platewatch.operators import skew
 from tests.llm.support import run_corpus_sql, with_clashes
 from tests.support import assert_same_rows, frame, sample_dir, tuples
 
@@ -48,7 +49,7 @@ def test_odd_urls_meet_the_longest_rule(spark):
 
 
 def test_new_hosts_inherit_and_little_evidence_blocks_nothing(spark, outcomes, as_if_large, monkeypatch, capsys):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     blocked = {"a.farm.co.uk", "new.farm.co.uk", "huge.com"}
     hosts = blocked | {"unlucky.fine0.com", "other.co.uk", "new.com", "new.example", ""}
     pages = frame(spark, "url string", [(f"http://{host}/",) for host in [*hosts, *["huge.com"] * 200]])
