@@ -56,7 +56,15 @@ def _load(warehouse: Warehouse, options: Options) -> None:
 
 def _ingest(warehouse: Warehouse, options: Options) -> None:
     """Extract, clean and load, skipping what is done."""
-    ingest.ingest(_input(warehouse, options, "api_pages"), warehouse, options.dates, options.max_offset)
+    attempts = _input(warehouse, options, "api_pages")
+    gaps = ingest.ingest(attempts, warehouse, options.dates, options.max_offset, options.accept_gaps)
+    if gaps and not options.accept_gaps:
+        raise FileNotFoundError(f"landed pages of {', '.join(gaps)} are lost; supply them again or use --accept-gaps")
+
+
+def _compact(warehouse: Warehouse, options: Options) -> None:
+    """Rewrite a table into one folder, or one per partition."""
+    warehouse.table(options.table).compact()
 
 
 def _load_ndjson(warehouse: Warehouse, options: Options) -> None:
@@ -82,7 +90,8 @@ def _train(warehouse: Warehouse, options: Options) -> None:
 def _decision_report(warehouse: Warehouse, options: Options) -> str:
     """Recommend outcomes with the saved decision model."""
     tables = warehouse.table(TRAINING).read(), warehouse.table(PROFILES).read()
-    return reports.decision_report(*tables, warehouse, options.inspector, options.size, options.seed).path
+    choice = options.inspector, options.size, options.seed
+    return reports.decision_report(*tables, warehouse, *choice, in_parts=options.in_parts).path
 
 
 def _risk_report(warehouse: Warehouse, options: Options) -> str:
@@ -136,8 +145,11 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("query", "Run one query.").add_argument("name", choices=all_queries(), metavar="NAME")
-    for name, run in (("extract", _extract), ("ingest", _ingest)):
-        job(name, run, dated=True).add_argument("--max-offset", type=int, default=0, help="records per run (0: all)")
+    extractor, ingester = job("extract", _extract, dated=True), job("ingest", _ingest, dated=True)
+    for paged in (extractor, ingester):
+        paged.add_argument("--max-offset", type=int, default=0, help="records per run (0: all)")
+    ingester.add_argument("--accept-gaps", action="store_true", help="load dates even if landed pages are lost")
+    job("compact", _compact).add_argument("table")
     job("load", _load, dated=True).add_argument("--full-reload", action="store_true", help="empty the table first")
     job("load-ndjson", _load_ndjson).add_argument("folder")
     job("refresh", _refresh)
@@ -153,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
         report.add_argument("--inspector", required=True)
         report.add_argument("--seed", type=int, default=rules.SEED)
     decision.add_argument("--size", type=int, help="inspections to sample (default: score all)")
+    decision.add_argument("--in-parts", action="store_true", help="write a folder of files in parallel")
     risk.add_argument("--month", required=True, help="tag of the scoring run, such as 2025_01")
     risk.add_argument("--n", type=int, default=30, help="places to sample")
     risk.add_argument("--top-n", type=int, default=50, help="places to keep")

@@ -25,9 +25,6 @@ from platewatch.sources.csv_files import write_csv, write_csv_file
 from platewatch.sources.files import safe_name
 from platewatch.sources.warehouse import Warehouse
 
-# A longer report is a folder of CSV files, whose names follow the rank order, instead of one file.
-MAX_ROWS_IN_ONE_FILE = 1_000_000
-
 
 @dataclass(frozen=True)
 class Report:
@@ -37,13 +34,13 @@ class Report:
     path: str
 
 
-def _publish(ranked: DataFrame, warehouse: Warehouse, name: str) -> str:
+def _publish(ranked: DataFrame, warehouse: Warehouse, name: str, in_parts: bool = False) -> str:
     """Write rows that are laid out in rank order as CSV, without the rank."""
     with warehouse.output(f"reports/{name.removesuffix('.csv')}").publishing() as folder:
-        if ranked.count() <= MAX_ROWS_IN_ONE_FILE:
-            write_csv_file(ranked, folder, name, "rank")
-        else:
+        if in_parts:
             write_csv(ranked.drop("rank"), f"{folder}/{name}")
+        else:
+            write_csv_file(ranked, folder, name, "rank")
     return f"{folder}/{name}"
 
 
@@ -55,10 +52,12 @@ def decision_report(
     sample_size: int | None = None,
     seed: int = rules.SEED,
     threshold: float | None = rules.REPORT_THRESHOLD,
+    in_parts: bool = False,
 ) -> Report:
     """Recommend an outcome for a seeded sample of inspections, or for all without a size; gravest first.
 
-    A `threshold` of None means the one that was tuned when the model was trained.
+    A `threshold` of None means the one that was tuned when the model was trained. The report is one file, written
+    by one task. For a long one ask for it `in_parts`: a folder of that name, whose file names follow the rank order.
     """
     model = DecisionModel.load(warehouse.output(DECISION_MODEL))
     chosen = open_rows(training)
@@ -82,7 +81,7 @@ def decision_report(
         .withColumnRenamed("decision", "model_prediction")
     )
     name = f"risk_report_I{safe_name(inspector_id)}_{date.today():%m-%d-%Y}_{seed}.csv"
-    return Report(rows, _publish(rows.drop("score", "second_score"), warehouse, name))
+    return Report(rows, _publish(rows.drop("score", "second_score"), warehouse, name, in_parts))
 
 
 def risk_report(
@@ -112,7 +111,7 @@ def risk_report(
     inputs = store("ModelInput", risk_inputs(history, own_profiles))
 
     scored = model.score(inputs.withColumn("features", risk_vector())).withColumnRenamed("probability", "score")
-    ranked = rank_places(places, scored).where(F.col("rank") <= top_n)
+    ranked = materialize(rank_places(places, scored, top_n))
     shown = ("rank", *schemas.RISK_REPORT_COLUMNS)
     path = _publish(ranked.select(*shown), warehouse, f"{inspector}_{tag}_risk_report.csv")
     return Report(store("RiskReport", ranked.select(*shown, "scored_inspections")), path)

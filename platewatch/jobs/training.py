@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.models.classifiers import Boosting
-from platewatch.models.decision import VOTE_BOOSTING, DecisionModel, decision_examples
+from platewatch.models.decision import VOTE_BOOSTING, DecisionModel, decision_examples, second_stage_split
 from platewatch.models.next_violation import GRID, grid_search, study_examples
 from platewatch.models.risk import RiskModel, RiskSettings, risk_examples
 from platewatch.operators.evaluation import metrics
@@ -64,7 +64,8 @@ def train_decision_model(training: DataFrame, warehouse: Warehouse, boosting: Bo
     fitted, examples = fit_decision_model(training, warehouse, boosting)
     model = _reload(fitted, warehouse.output(DECISION_MODEL), examples)
     scored = warehouse.table("decision_scores").replace(model.score(examples).drop("features"))
-    stages = (_held_out_metrics(scored, "score", model.threshold), _held_out_metrics(scored, "second_score"))
+    unseen = second_stage_split(scored, model.threshold).unionByName(in_split(scored, "test"))
+    stages = (_held_out_metrics(scored, "score", model.threshold), _held_out_metrics(unseen, "second_score"))
     _report_metrics(warehouse, DECISION_MODEL, *stages)
     return scored
 

@@ -22,15 +22,19 @@ from platewatch import rules
 from platewatch.functions.numbers import finite_or_zero
 from platewatch.models import mllib
 from platewatch.operators.sampling import balanced_weight, class_sizes
-from platewatch.session import materialize, shuffle_partitions
+from platewatch.session import materialize
 from platewatch.sources.warehouse import Output
 
 T = TypeVar("T")
 
 # A fit runs hundreds of short Spark jobs, so tasks with fewer rows cost more to schedule than they save.
-MIN_ROWS_PER_TASK = 10_000
+ROWS_PER_TASK = 10_000
+MAX_FIT_TASKS = 4096
 CONCURRENT_FITS = 12
 
+# Trees pass over their rows once per level, so by default they learn from a sample of about this many.
+MAX_FIT_ROWS = 1_000_000
+
 
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent pieces of Spark work at once, so that the gaps between one's jobs are used by the others."""
@@ -67,20 +71,29 @@ class Classifier:
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows to learn from, laid out by id so that a fit does not depend on how they arrived."""
+    """Rows to learn from. MLlib samples per partition, so their layout follows from their ids and number alone."""
 
     rows: DataFrame
     negatives: int
     positives: int
 
     @classmethod
-    def of(cls, rows: DataFrame, rows_per_task: int = MIN_ROWS_PER_TASK) -> Examples:
+    def of(cls, rows: DataFrame) -> Examples:
         """Count the classes, give both the same total `weight`, and store the rows for the many passes of a fit."""
         negatives, positives = class_sizes(rows, "label")
-        tasks = max(1, min(ceil((negatives + positives) / rows_per_task), shuffle_partitions(rows.sparkSession)))
-        laid_out = rows.repartition(tasks, "inspection_id").sortWithinPartitions("inspection_id")
+        tasks = max(1, min(ceil((negatives + positives) / ROWS_PER_TASK), MAX_FIT_TASKS))
         weight = balanced_weight(F.col("label"), negatives, positives).alias("weight")
-        return cls(materialize(laid_out.select("features", "label", weight)), negatives, positives)
+        narrowed = rows.select("inspection_id", "features", "label", weight)
+        laid_out = narrowed.repartition(tasks, "inspection_id").sortWithinPartitions("inspection_id")
+        return cls(materialize(laid_out), negatives, positives)
+
+    def sampled(self, max_rows: int) -> Examples:
+        """About `max_rows` of the rows, drawn per class by a seeded hash. The smaller class may fill up to half."""
+        if self.size <= max_rows:
+            return self
+        quota = max(max_rows / 2, max_rows - min(self.negatives, self.positives))
+        class_size = F.when(F.col("label") == 1, self.positives).otherwise(self.negatives)
+        return Examples.of(self.rows.where(F.pmod(F.xxhash64(F.lit(rules.SEED), "inspection_id"), class_size) < quota))
 
     @property
     def size(self) -> int:
@@ -111,33 +124,28 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest with balanced classes. Trees grow until their leaves are small, which bounds their size."""
+    """A random forest with balanced classes, fitted on about `max_fit_rows` at most. 30 is MLlib's greatest depth."""
 
     trees: int = 100
     depth: int = 30
-    min_leaf_rows: int = 20
-    min_leaf_share: float = 0.005
+    min_leaf_rows: int = 50
+    max_fit_rows: int = MAX_FIT_ROWS
 
     def fit(self, examples: Examples) -> Classifier:
         """Grow all trees together, a level at a time."""
         estimator = mllib.RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
-            minInstancesPerNode=max(self.min_leaf_rows, int(self.min_leaf_share * examples.size)),
+            minInstancesPerNode=self.min_leaf_rows,
             weightCol="weight",
             seed=rules.SEED,
         )
-        return examples.fit(estimator)
+        return examples.sampled(self.max_fit_rows).fit(estimator)
 
 
 @dataclass(frozen=True, order=True)
 class Boosting:
-    """Gradient-boosted trees with balanced classes.
-
-    MLlib does not shrink the values of small leaves, so two other limits keep the trees from fitting noise:
-    a least leaf size, and `min_gain`, by which a root split must lower the summed squared residuals. The
-    default is about three standard errors.
-    """
+    """Gradient-boosted trees with balanced classes, fitted on about `max_fit_rows` at most."""
 
     trees: int = 100
     depth: int = 6
@@ -145,32 +153,21 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 20
-    min_leaf_share: float = 0.02
-    min_gain: float = 30.0
-    watched_rows: int = 1_000_000
+    max_fit_rows: int = MAX_FIT_ROWS
 
     def fit(self, examples: Examples) -> Classifier:
-        """Grow the trees one after another, each over all partitions.
-
-        Without subsampling, a tree that leaves the training loss as it was would only be repeated. Where
-        there are few enough rows for that to happen, the loss is watched and the fit ends there.
-        """
+        """Grow all the trees one after another, each over all partitions."""
         estimator = mllib.GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=max(self.min_leaf_rows, int(self.min_leaf_share * examples.size)),
-            minInfoGain=self.min_gain / max(self.row_share * examples.size, 1),
+            minInstancesPerNode=self.min_leaf_rows,
             weightCol="weight",
             seed=rules.SEED,
         )
-        if self.row_share < 1 or self.feature_share < 1 or examples.size > self.watched_rows:
-            return examples.fit(estimator)
-        twice = examples.rows.withColumn("watched", F.explode(F.lit([False, True])))
-        estimator.setParams(validationIndicatorCol="watched", validationTol=1e-7)
-        return replace(examples, rows=twice).fit(estimator)
+        return examples.sampled(self.max_fit_rows).fit(estimator)
 
 
 def save_bundle(output: Output, classifiers: Mapping[str, Classifier], **settings: Any) -> None:

@@ -14,6 +14,14 @@ from platewatch.operators.rows import union_all
 from platewatch.operators.sampling import with_fold
 from platewatch.session import materialize
 
+FOLD_SCHEMA = ", ".join(
+    [
+        "fold string",
+        *(f"{name} bigint" for name in ("test_rows", "positives", *CONFUSION)),
+        *(f"{name} double" for name in METRICS),
+    ]
+)
+
 # Takes the rows to learn from and the rows held out, and returns the latter with a `score`.
 FitAndScore = Callable[[DataFrame, DataFrame], DataFrame]
 

@@ -15,7 +15,7 @@ from platewatch.functions.numbers import or_zero, ratio_or_zero, rounded_ratio
 from platewatch.operators.evaluation import metrics, outcome
 from platewatch.operators.place_history import HISTORY_FEATURES, datable, with_history
 from platewatch.operators.profiles import one_profile_per_name
-from platewatch.operators.ranking import exact_quantiles, with_position
+from platewatch.operators.ranking import exact_quantiles, top_ranked, with_position
 from platewatch.operators.rows import latest_version
 from platewatch.operators.skew import join_lookup
 from platewatch.operators.timeline import Timeline
@@ -50,12 +50,13 @@ def rank_recommendations(decided: DataFrame, profiles: DataFrame, by_name: bool
     return with_position(detailed.drop(key), order, "rank")
 
 
-def rank_places(places: DataFrame, scored: DataFrame) -> DataFrame:
-    """Each place with the risk of its highest `score`, ranked; places without a score come last."""
+def rank_places(places: DataFrame, scored: DataFrame, top_n: int | None = None) -> DataFrame:
+    """Each place, or the `top_n`, with the risk of its highest `score`, ranked; places without a score come last."""
     highest = scored.groupBy("place_id").agg(F.max("score").alias("score"), F.count("*").alias("scored_inspections"))
     shown = {**scores.risk_columns(F.col("score")), "scored_inspections": or_zero("scored_inspections")}
     assessed = places.join(highest, "place_id", "left").withColumns(shown).drop("score")
-    return with_position(assessed, [F.desc_nulls_last("predicted_failure_probability"), "place_id"], "rank")
+    order = [F.desc_nulls_last("predicted_failure_probability"), "place_id"]
+    return with_position(assessed, order, "rank") if top_n is None else top_ranked(assessed, order, top_n)
 
 
 def tier_outcomes(decided: DataFrame) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.choices import constant, first_match
-from platewatch.functions.numbers import ratio_or_zero
+from platewatch.functions.numbers import or_zero, ratio_or_zero
 from platewatch.operators.ranking import in_ranges, with_prior_totals
-from platewatch.operators.rows import union_all
+from platewatch.operators.rows import small_table, union_all
 
 CONFUSION = ("tp", "fp", "fn", "tn")
 METRICS = ("accuracy", "precision", "recall", "f1", "balanced_accuracy")
+PASS_AND_FAIL = ("pass", "fail")
 THRESHOLD_PERCENTS = range(30, 70)
 
 # A score this close below a bin's edge counts as lying on it.
@@ -52,8 +53,8 @@ def metrics(scored: DataFrame, threshold: float = 0.5, by: Sequence[str] = ()) -
     )
 
 
-def classification_report(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Counts and metrics of the classes 'pass' and 'fail', and their 'macro' and support-'weighted' means."""
+def _report_columns(classes: Sequence[str]) -> list[Column]:
+    """The four report rows that follow from confusion counts, given the names of labels 0 and 1."""
     tp, fp, fn, tn = map(F.col, CONFUSION)
     passed, failed, total = tn + fp, fn + tp, tn + fp + fn + tp
     of_pass, of_fail = _class_metrics(tn, fn, fp), _class_metrics(tp, fp, fn)
@@ -62,20 +63,25 @@ def classification_report(scored: DataFrame, threshold: float = 0.5) -> DataFram
         return F.struct(
             F.lit(name).alias("row_name"),
             (predicted_pass + predicted_fail).alias("support"),
-            predicted_pass.alias("predicted_pass"),
-            predicted_fail.alias("predicted_fail"),
+            predicted_pass.alias(f"predicted_{classes[0]}"),
+            predicted_fail.alias(f"predicted_{classes[1]}"),
             *(value.alias(metric) for metric, value in quality.items()),
         )
 
     macro = {name: (of_pass[name] + of_fail[name]) / 2 for name in of_pass}
     weighted = {name: ratio_or_zero(of_pass[name] * passed + of_fail[name] * failed, total) for name in of_pass}
     lines = F.array(
-        line("pass", tn, fp, of_pass),
-        line("fail", fn, tp, of_fail),
+        line(classes[0], tn, fp, of_pass),
+        line(classes[1], fn, tp, of_fail),
         line("macro", tn + fn, fp + tp, macro),
         line("weighted", tn + fn, fp + tp, weighted),
     )
-    return confusion_counts(scored, threshold).select(F.inline(lines), ratio_or_zero(tp + tn, total).alias("accuracy"))
+    return [F.inline(lines), ratio_or_zero(tp + tn, total).alias("accuracy")]
+
+
+def classification_report(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Counts and metrics of the classes 'pass' and 'fail', and their 'macro' and support-'weighted' means."""
+    return confusion_counts(scored, threshold).select(*_report_columns(PASS_AND_FAIL))
 
 
 def _class_counts() -> list[Column]:
@@ -106,18 +112,33 @@ def threshold_table(scored: DataFrame, percents: Sequence[int] = THRESHOLD_PERCE
     )
 
 
-def _score_steps(scored: DataFrame) -> DataFrame:
+def _score_steps(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per distinct score its rows of each class, and those and the scores above it."""
     highest_first = [F.desc("score")]
-    steps = in_ranges(scored.groupBy("score").agg(*_class_counts()), highest_first)
+    steps = in_ranges(scored.groupBy(*by, "score").agg(*_class_counts()), [*by, *highest_first])
     above = {"scores_above": F.lit(1), "positives_above": F.col("positives"), "negatives_above": F.col("negatives")}
-    return with_prior_totals(steps, highest_first, above)
+    return with_prior_totals(steps, highest_first, above, by)
 
 
-def _area(steps: DataFrame) -> DataFrame:
+def _area(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     wins = F.sum(F.col("negatives") * (F.col("positives_above") + F.col("positives") / 2))
     positives, negatives = F.sum("positives"), F.sum("negatives")
-    return steps.agg(positives, negatives, F.try_divide(wins, positives.cast("double") * negatives).alias("area"))
+    area = F.try_divide(wins, positives.cast("double") * negatives)
+    return steps.groupBy(*by).agg(positives, negatives, area.alias("area"))
+
+
+def grouped_reports(
+    scored: DataFrame, by: Sequence[str], classes: Sequence[str] = PASS_AND_FAIL, always: Iterable[Sequence[str]] = ()
+) -> DataFrame:
+    """For each of a handful of groups, the classification report of its 0/1 `prediction` and its score's `roc_auc`.
+
+    `by` names text columns without nulls. The groups in `always` are reported even if they have no rows.
+    """
+    counted = confusion_counts(scored.withColumn("score", F.col("prediction")), by=by)
+    expected = small_table(scored.sparkSession, always, ", ".join(f"{name} string" for name in by))
+    cells = union_all([counted, expected]).groupBy(*by).agg(*(or_zero(F.sum(cell)).alias(cell) for cell in CONFUSION))
+    with_areas = cells.join(_area(_score_steps(scored, by), by), list(by), "left")
+    return with_areas.select(*by, *_report_columns(classes), F.col("area").alias("roc_auc"))
 
 
 def roc_area(scored: DataFrame) -> float | None:

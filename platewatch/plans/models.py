@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.jobs import reports, training
+from platewatch import rules
+from platewatch.jobs import assessment, forecast, reports, training
 from platewatch.jobs.load import INSPECTIONS
 from platewatch.jobs.modelling import EVENTS, PROFILES
 from platewatch.models import explain, next_violation, risk
-from platewatch.models.classifiers import Examples, Forest, Logistic
+from platewatch.models.classifiers import Examples, Forest, Logistic, side_by_side
 from platewatch.models.decision import VOTE_BOOSTING, DecisionModel, decision_examples
-from platewatch.operators.business_history import labelled_lag_features
+from platewatch.operators.business_history import labelled_lag_features, lag_features_before
 from platewatch.operators.matrix import MatrixEncoder
 from platewatch.operators.place_history import risk_training_set
 from platewatch.operators.sampling import in_split
@@ -41,12 +43,26 @@ def _labelled(spark: SparkSession, data_dir: str, label: str, category: str | No
     return rows.where(F.col("facility_category") == category) if category else rows
 
 
+def _restaurants_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    inspections = read_table(spark, data_dir, INSPECTIONS)
+    labelled = _labelled(spark, data_dir, "has_critical_violation_next", "restaurant")
+    tiered = join_lookup(labelled, business_tiers(inspections), ["dba_name"], measure=inspections)
+    return tiered.withColumnRenamed("tier", "segment")
+
+
 def train_decision_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the two-stage decision model. Every inspection as the saved model scores it."""
     scored = training.train_decision_model(training_table(spark, data_dir), Warehouse.scratch(spark, "decision"))
     return scored.withColumnRenamed("label", "fail")
 
 
+def evaluate_decision_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of both stages of the decision model on rows that they were not fitted on."""
+    warehouse = Warehouse.scratch(spark, "decision")
+    model, examples = training.fit_decision_model(training_table(spark, data_dir), warehouse)
+    return assessment.assess_decision_model(model, examples, warehouse)
+
+
 def decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inspector's report that recommends an outcome for 100 sampled inspections."""
     warehouse, table = Warehouse.scratch(spark, "decision"), training_table(spark, data_dir)
@@ -82,6 +98,12 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("inspection_id", "split", F.col("label").alias("future_fail"), "vote", "route", "probability")
 
 
+def evaluate_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of the risk model's vote and of its specialists, per route and overall."""
+    training_set = risk_training_set(*_events_and_profiles(spark, data_dir))
+    return assessment.assess_risk_model(*training.fit_risk_model(training_set, Warehouse.scratch(spark, "risk")))
+
+
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inspector's report that ranks 30 sampled open places by their risk of failing."""
     warehouse, tables = Warehouse.scratch(spark, "risk"), _events_and_profiles(spark, data_dir)
@@ -111,6 +133,18 @@ def neural_next_violation(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_violation.predict_with_network(_labelled(spark, data_dir, "has_any_violation_next", "restaurant"))
 
 
+def logistic_next_violation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic baseline's prediction of whether a restaurant's next inspection cites any flagged violation."""
+    return next_violation.predict_with_logistic(_labelled(spark, data_dir, "has_any_violation_next", "restaurant"))
+
+
+def forecast_handwashing_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants' chances of a hand-washing violation at their next inspection, from the best of three models."""
+    rows = lag_features_before(read_table(spark, data_dir, INSPECTIONS), rules.HANDWASHING_CODES)
+    restaurants = rows.where(F.col("facility_category") == "restaurant")
+    return forecast.promote_and_forecast(restaurants, Warehouse.scratch(spark, "forecast"), "handwashing")
+
+
 def grid_search_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated F1 of 18 boosting settings for the next-violation model, with the best marked."""
     labelled = _labelled(spark, data_dir, "has_any_violation_next")
@@ -130,7 +164,17 @@ def category_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for restaurants, from one model per violation tier. Tiers use later inspections too."""
-    inspections = read_table(spark, data_dir, INSPECTIONS)
-    labelled = _labelled(spark, data_dir, "has_critical_violation_next", "restaurant")
-    tiered = join_lookup(labelled, business_tiers(inspections), ["dba_name"], measure=inspections)
-    return next_violation.predict_per_segment(tiered.withColumnRenamed("tier", "segment"))
+    return next_violation.predict_per_segment(_restaurants_by_tier(spark, data_dir))
+
+
+def cross_validate_tier_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold quality of the model of each violation tier of restaurants."""
+    return next_violation.cross_validate_per_segment(_restaurants_by_tier(spark, data_dir))
+
+
+def evaluate_next_violation_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each next-violation study's confusion matrix, per-class metrics and ROC area on its held-out rows."""
+    whole = (boosted_next_violation, forest_next_code_38, neural_next_violation, logistic_next_violation)
+    studies = {study.__name__: study for study in (*whole, category_segment_models, tier_segment_models)}
+    predictions = side_by_side(spark, (partial(study, spark, data_dir) for study in studies.values()))
+    return assessment.assess_studies(dict(zip(studies, predictions)))

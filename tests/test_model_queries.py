@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from platewatch.models.classifiers import Boosting, Forest
+from platewatch.models.classifiers import Boosting, Classifier, Forest
 from platewatch.plans import models
 from platewatch.plans.catalog import all_queries
 from platewatch.plans.features_sql import LAG_FEATURES, MATRIX_CELLS, NEXT_LABELS, RISK_TRAINING_SET
@@ -31,6 +31,7 @@ SCORED_ROWS = {
     models.forest_next_code_38: studied("has_violation_38_next"),
     models.boosted_next_violation: studied("has_any_violation_next"),
     models.neural_next_violation: studied("has_any_violation_next", RESTAURANTS),
+    models.logistic_next_violation: studied("has_any_violation_next", RESTAURANTS),
     models.category_segment_models: studied("has_critical_violation_next", segment="facility_category"),
     models.tier_segment_models: studied("has_critical_violation_next", RESTAURANTS, "tier"),
 }
@@ -42,9 +43,14 @@ def by_name(query) -> str:
 
 @pytest.fixture(autouse=True)
 def short_ensembles(monkeypatch):
-    """The pattern is plain enough for four trees, which take the same code paths as a hundred."""
+    """The pattern is plain enough for a twenty-fifth of the trees. `test_model_quality` grows them all."""
+
+    def shortened(fit):
+        return lambda self, examples: fit(replace(self, trees=self.trees // 25), examples)
+
     for kind in (Boosting, Forest):
-        monkeypatch.setattr(kind, "fit", lambda self, examples, fit=kind.fit: fit(replace(self, trees=4), examples))
+        monkeypatch.setattr(kind, "fit", shortened(kind.fit))
+    monkeypatch.setattr(Classifier, "first_trees", lambda self, n, cut=Classifier.first_trees: cut(self, n // 25))
 
 
 @pytest.mark.parametrize("query", SCORED_ROWS, ids=by_name)
@@ -67,6 +73,33 @@ def test_cross_validation_sees_the_pattern_in_every_fold(spark, learnable_dir, q
     assert (folds.balanced_accuracy > 0.6).all()
 
 
+def test_each_tier_is_cross_validated_on_all_of_its_rows(spark, learnable_dir):
+    folds = models.cross_validate_tier_models(spark, learnable_dir)
+    sizes = "SELECT segment, count(*) AS test_rows, sum(label)::BIGINT AS positives"
+    expected = run_sql(f"{sizes} FROM {SCORED_ROWS[models.tier_segment_models]} GROUP BY ALL", learnable_dir)
+    means = folds.where("fold = 'mean'")
+    assert_same_rows(means.select(*expected.column_names).toArrow(), expected)
+    assert folds.count() == 6 * expected.num_rows
+    assert means.orderBy("test_rows", ascending=False).first().balanced_accuracy > 0.8
+
+
+def test_every_study_is_reported_on_its_own_held_out_rows(spark, learnable_dir):
+    report = models.evaluate_next_violation_studies(spark, learnable_dir).toPandas()
+    assert set(report.groupby(["study", "segment", "split"]).size()) == {4}
+    assert report.study.nunique() == 6
+    for study, lines in report[(report.split == "test") & (report.row_name == "1")].groupby("study"):
+        split = with_split(SCORED_ROWS[getattr(models, study)], "segment, label")
+        assert lines.support.sum() == run_sql(f"FROM {split} WHERE split = 'test' AND label = 1", learnable_dir).num_rows
+        assert lines.roc_auc[lines.support.idxmax()] > 0.8
+
+
+def test_without_a_positive_label_the_first_candidate_forecasts_nothing(spark, learnable_dir):
+    rows = models.forecast_handwashing_violations(spark, learnable_dir).toPandas()
+    assert len(rows) == run_sql(f"FROM ({LAG_FEATURES}) WHERE {RESTAURANTS}", learnable_dir).num_rows
+    assert set(zip(rows.algorithm, rows.probability, rows.f1_forest)) == {("logistic", 0, 0)}
+    assert ((rows.split == "forecast") == rows.label.isna()).all() and (rows.label.isna() == rows["rank"].notna()).all()
+
+
 def test_the_grid_marks_its_best_setting(spark, learnable_dir):
     grid = models.grid_search_boosted(spark, learnable_dir).toPandas()
     ranked = grid.sort_values(["mean_f1", "trees", "depth", "rate"], ascending=[False, True, True, True])
@@ -97,4 +130,5 @@ def test_the_reports_cover_their_samples(spark, learnable_dir):
 @pytest.mark.parametrize("query", MODEL_QUERIES, ids=by_name)
 def test_on_empty_tables(spark, empty_dir, query):
     always_there = {"cross_validate_risk_model": 6, "cross_validate_next_critical": 6, "grid_search_boosted": 18}
+    always_there |= {"evaluate_decision_model": 16, "evaluate_risk_model": 48}
     assert len(query(spark, empty_dir).collect()) == always_there.get(query.__name__, 0)

@@ -5,7 +5,8 @@ Most tests grow short ensembles, which take the same code paths as long ones.
 
 import csv
 from dataclasses import replace
-from itertools import permutations
+from hashlib import md5
+from itertools import permutations, product
 from pathlib import Path
 
 import numpy as np
@@ -15,23 +16,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from platewatch.jobs import reports, training
-from platewatch.models import explain, next_violation
+from platewatch.jobs import assessment, forecast, reports, training
+from platewatch.models import classifiers, explain, next_violation
 from platewatch.models.classifiers import Boosting, Examples, Forest, Logistic, feature_vector
 from platewatch.models.decision import DecisionModel
 from platewatch.models.risk import RiskModel, RiskSettings, cross_validate
-from platewatch.operators.business_history import labelled_lag_features
+from platewatch.operators.business_history import labelled_lag_features, lag_features_before
 from platewatch.operators.evaluation import roc_area
 from platewatch.operators.matrix import MatrixEncoder
-from platewatch.operators.sampling import in_split, with_split
+from platewatch.operators.sampling import in_split, sample_rows, with_split
 from platewatch.plans import features, features_sql, models
 from platewatch.plans.enrichment_sql import PLACE_COHORT
 from platewatch.plans.shared import training_table
 from platewatch.plans.shared_sql import with_split as split_in_sql
-from platewatch.session import materialize
+from platewatch.session import SHUFFLE_PARTITIONS, materialize
 from platewatch.sources.inputs import read_table
 from platewatch.sources.warehouse import Warehouse
-from tests.support import area_under_curve, run_sql, sample_dir, tuples
+from tests.support import area_under_curve, frame, run_sql, sample_dir, tuples
 
 SHORT = Boosting(trees=5, depth=3)
 SHORT_RISK = RiskSettings(Logistic(iterations=20), Forest(trees=5, depth=4), SHORT)
@@ -45,6 +46,28 @@ def flip_test_labels(examples):
     return examples.withColumn("label", F.when(F.col("split") == "test", 1 - F.col("label")).otherwise(F.col("label")))
 
 
+def newton_fit(matrix: pd.DataFrame, y: np.ndarray) -> np.ndarray:
+    """The coefficients of the balanced, penalised logistic model, and last its intercept."""
+    x = np.column_stack([matrix, np.ones(len(y))]).astype(float)
+    weights = len(y) / (2 * np.bincount(y)[y])
+    penalty, beta = np.diag([1.0] * matrix.shape[1] + [0.0]), np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ beta))
+        beta -= np.linalg.solve(x.T * (weights * p * (1 - p)) @ x + penalty, x.T @ (weights * (p - y)) + penalty @ beta)
+    return beta
+
+
+def assert_reports(report, scored: pd.DataFrame, by: list[str]) -> None:
+    """Each group's row of failures and its ROC area are what its rows give."""
+    failures = report.where("row_name = 'fail' AND support > 0").toPandas().set_index(by)
+    assert len(failures) == scored.groupby(by).ngroups
+    for group, rows in scored.groupby(by):
+        line, predicted = failures.loc[group], rows.score >= rows.threshold
+        assert (line.support, line.predicted_fail) == (rows.label.sum(), rows.label[predicted].sum())
+        assert line.accuracy == pytest.approx((predicted == rows.label).mean())
+        assert line.roc_auc == pytest.approx(area_under_curve(rows, "score"))
+
+
 def read_report(path: str) -> list[dict]:
     with Path(path.removeprefix("file:")).open(newline="", encoding="utf-8") as file:
         return list(csv.DictReader(file))
@@ -83,13 +106,7 @@ def test_odds_ratios_equal_those_of_newtons_method(spark, awkward_dir, name):
     train = run_sql(f"FROM {split} WHERE split = 'train'", data_dir).to_pandas()
     matrix = cells.pivot(index="inspection_id", columns="feature", values="value").fillna(0).loc[train.inspection_id]
 
-    x, y = np.column_stack([matrix - matrix.mean(), np.ones(len(train))]), train.fail.to_numpy()
-    weights = len(y) / (2 * np.bincount(y)[y])
-    penalty, beta = np.diag([1.0] * matrix.shape[1] + [0.0]), np.zeros(x.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-x @ beta))
-        beta -= np.linalg.solve(x.T * (weights * p * (1 - p)) @ x + penalty, x.T @ (weights * (p - y)) + penalty @ beta)
-    expected = dict(zip(matrix.columns, np.exp(beta)))
+    expected = dict(zip(matrix.columns, np.exp(newton_fit(matrix - matrix.mean(), train.fail.to_numpy()))))
     assert dict(models.fit_fail_logistic(spark, data_dir).collect()) == pytest.approx(expected, rel=1e-4)
 
 
@@ -105,25 +122,97 @@ def test_models_score_in_a_session_that_has_observed_metrics(planted, learner):
     assert learner.fit(Examples.of(planted)).score(planted, "p").where("p > 0").count() == planted.count()
 
 
-def test_a_fit_does_not_depend_on_partitioning(planted):
-    sampled = replace(SHORT, row_share=0.8, feature_share=0.8)
-    fits = (sampled.fit(Examples.of(planted.repartition(tasks))) for tasks in (1, 7))
-    assert len({tuple(tuples(fit.score(planted, "p"), "inspection_id", "p")) for fit in fits}) == 1
+def test_a_fit_over_several_tasks_depends_on_neither_partitioning_nor_the_session(spark):
+    sampled, label = replace(SHORT, row_share=0.8, feature_share=0.8), (F.hash("id") % 9 + F.col("id") % 7 > 3)
+
+    def scores(partitions: int) -> list[tuple]:
+        own = spark.newSession()
+        own.conf.set(SHUFFLE_PARTITIONS, partitions)
+        values = [F.col("id") % modulus for modulus in (7, 11, 13, 17, 19)]
+        columns = {"inspection_id": F.col("id").cast("string"), "label": label.cast("int")}
+        rows = own.range(35_000, numPartitions=partitions).withColumns({**columns, "features": feature_vector(values)})
+        return tuples(sampled.fit(Examples.of(rows)).score(rows.where("id < 500"), "p"), "id", "p")
+
+    assert 3 * classifiers.ROWS_PER_TASK < 35_000
+    assert scores(2) == scores(7)
 
 
 def test_the_first_trees_of_a_long_fit_are_a_short_fit(planted):
     examples = Examples.of(planted)
-    greedy = Boosting(trees=3, depth=1, min_gain=0)
+    greedy = Boosting(trees=3, depth=1)
     cut = replace(greedy, trees=6).fit(examples).first_trees(3)
     assert tuples(cut.score(planted, "p"), "p") == tuples(greedy.fit(examples).score(planted, "p"), "p")
 
 
-def test_ending_at_a_flat_loss_changes_no_prediction(planted):
-    examples, full = Examples.of(planted), Boosting(trees=60, depth=2, watched_rows=0)
-    ended = replace(full, watched_rows=10_000).fit(examples)
-    both = full.fit(examples).score(ended.score(planted, "early"), "late")
-    assert ended.model.getNumTrees < full.trees
-    assert both.agg(F.max(F.abs(F.col("early") - F.col("late")))).first()[0] < 1e-3
+def test_every_tree_that_is_asked_for_is_grown_and_split(planted):
+    model = Boosting(trees=120, depth=1).fit(Examples.of(planted)).model
+    assert (model.getNumTrees, model.totalNumNodes) == (120, 360)
+
+
+def test_a_bounded_sample_keeps_the_smaller_class(planted):
+    rare = planted.withColumn("label", (F.col("inspection_id").cast("int") < 100).cast("int"))
+    sample = Examples.of(rare).sampled(1000)
+    assert (sample.positives, sample.negatives) == (100, pytest.approx(900, rel=0.1))
+
+
+def test_a_rare_level_with_a_planted_signal_is_learnt(labelled):
+    is_rare = F.pmod(F.hash("inspection_id"), F.lit(200)) == 0
+    rows = labelled.withColumns({"zip": F.when(is_rare, "").otherwise(F.col("zip")), "label": is_rare.cast("int")})
+    scored = next_violation.predict_with_trees(rows, SHORT)
+    assert tuples(in_split(scored, "test").select("label", "prediction").distinct()) == [(0, 0), (1, 1)]
+
+
+def test_the_logistic_baseline_is_the_minimum_that_newtons_method_finds(spark, labelled):
+    scored = models.logistic_next_violation(spark, sample_dir("sf0.01"))
+    rows = scored.join(labelled.drop("label"), "inspection_id").toPandas()
+    matrix = pd.get_dummies(rows[list(next_violation.ONE_CATEGORY_FEATURES)], drop_first=True).astype(float)
+    is_train = rows.split == "train"
+    *coefficients, intercept = newton_fit(matrix[is_train], rows.label[is_train].to_numpy())
+    assert np.abs(rows.probability - 1 / (1 + np.exp(-matrix @ coefficients - intercept))).max() < 1e-4
+
+
+def test_the_decision_model_is_assessed_on_rows_that_it_did_not_see(planted, warehouse):
+    model = DecisionModel.fit(planted, MatrixEncoder({}, {}, []), SHORT)
+    rows = model.score(planted).drop("features").where("split <> 'train'").toPandas()
+    reaching = rows[rows.score >= model.threshold]
+    lots = reaching.inspection_id.map(lambda key: md5(f"42:{key}".encode()).hexdigest())
+    is_fitted = (reaching.split == "validation") & (lots.groupby([reaching.split, reaching.label]).rank(pct=True) <= 0.7)
+    second = reaching[~is_fitted].replace({"split": {"validation": "holdout"}})
+    both = [rows.assign(stage="vote"), second.assign(stage="second_stage", score=second.second_score, threshold=0.5)]
+    assert_reports(assessment.assess_decision_model(model, planted, warehouse), pd.concat(both), ["stage", "split"])
+
+    curves, tiers = (warehouse.table(name).read() for name in (assessment.DECISION_CURVES, assessment.DECISION_TIERS))
+    assert curves.count() == rows.groupby("split").score.nunique().sum()
+    sizes = tuples(tiers.where("inspections > 0"), "split", "decision", "inspections")
+    assert sizes == [(*group, size) for group, size in rows.groupby(["split", "decision"]).size().items()]
+
+
+def test_the_risk_model_is_assessed_per_route(planted):
+    model = RiskModel.fit(planted, SHORT_RISK)
+    rows = model.score(planted).drop("features").where("split <> 'train'").toPandas().assign(threshold=0.5)
+    rows = pd.concat([rows, rows.assign(route="all")])
+    both = [rows.assign(scorer="vote", score=rows.vote), rows.assign(scorer="specialist", score=rows.probability)]
+    report = assessment.assess_risk_model(model, planted)
+    assert_reports(report, pd.concat(both, ignore_index=True), ["scorer", "split", "route"])
+    assert set(tuples(report.where("in_sample"), "scorer", "split")) == {("specialist", "validation")}
+
+
+def test_the_candidate_that_sees_an_interaction_is_promoted_and_ranks_the_forecast(spark, warehouse):
+    rows = lag_features_before(read_table(spark, sample_dir("sf0.001"), "stored_inspections"), [1])
+    differ = ((F.col("month") > 5) != (F.col("violation_count") > 1)).cast("int")
+    rows = materialize(rows.withColumns({"label": F.col("label") * 0 + differ, "truth": differ}))
+    candidates = {"logistic": Logistic(iterations=20), "boosted": SHORT, "again": SHORT}
+    result = forecast.promote_and_forecast(rows, warehouse, "made_up", candidates, ["month", "violation_count", "risk"])
+    scored = result.join(rows.select("inspection_id", "truth"), "inspection_id").toPandas()
+    assert set(scored.algorithm) == {"boosted"}
+    assert scored.f1_boosted[0] == scored.f1_again[0] > 0.95 > scored.f1_logistic[0]
+    ahead = scored[scored.label.isna()].sort_values(["probability", "inspection_id"], ascending=[False, True])
+    assert list(ahead["rank"]) == list(range(1, scored["rank"].count() + 1))
+    assert (ahead.prediction == ahead.truth).mean() > 0.95
+
+    runs = warehouse.table("made_up_model_runs").read()
+    assert tuples(runs, "version", "algorithm", "promoted") == [(n, a, n == 2) for n, a in enumerate(candidates, 1)]
+    assert tuples(warehouse.table("made_up_predictions").read().groupBy("version").count()) == [(2, len(ahead))]
 
 
 @pytest.mark.parametrize(
@@ -155,7 +244,8 @@ def test_decision_scores_follow_the_rules_and_beat_the_violation_count(trained):
     tested = held_out(scored, counts)
     assert roc_area(in_split(scored, "test")) == pytest.approx(area_under_curve(tested, "score"))
     assert area_under_curve(tested, "score") > area_under_curve(tested, "n")
-    assert trained.table("decision_model_metrics").read().count() == 4
+    reported = [("score", "test"), ("score", "validation"), ("second_score", "holdout"), ("second_score", "test")]
+    assert tuples(trained.table("decision_model_metrics").read(), "score", "split") == reported
 
 
 def test_risk_scores_are_routed_at_the_median_and_beat_the_fail_rate(spark, trained):
@@ -182,10 +272,9 @@ def test_the_decision_report_is_ordered_repeatable_and_saved(trained):
     assert read_report(again.path) == read_report(report.path)
 
 
-def test_a_report_of_all_inspections_is_an_ordered_folder(trained, monkeypatch, as_if_large):
-    monkeypatch.setattr(reports, "MAX_ROWS_IN_ONE_FILE", 100)
+def test_a_report_of_all_inspections_is_an_ordered_folder(trained, as_if_large):
     tables = trained.table("training_data").read(), trained.table("restaurant_profile").read()
-    report = reports.decision_report(*tables, trained, "7", threshold=None)
+    report = reports.decision_report(*tables, trained, "7", threshold=None, in_parts=True)
     decisions = tuples(trained.table("decision_scores").read(), "inspection_id", "decision")
     assert tuples(report.rows, "inspection_id", "model_prediction") == decisions
     parts = sorted(Path(report.path.removeprefix("file:")).glob("part-*"))
@@ -242,7 +331,7 @@ def test_next_violation_models_rank_about_as_well_as_the_violation_count(labelle
 def test_cross_validation_finds_a_real_pattern_and_none_in_noise(labelled):
     def balanced_accuracy(label) -> float:
         rows = labelled.withColumn("label", label.cast("int"))
-        overfitting = Boosting(trees=2, depth=8, min_leaf_rows=1, min_leaf_share=0, min_gain=0)
+        overfitting = Boosting(trees=2, depth=8, min_leaf_rows=1)
         return next_violation.cross_validate(rows, overfitting, 2).where("fold = 'mean'").first().balanced_accuracy
 
     assert balanced_accuracy(F.col("season") == "winter") == 1
@@ -268,24 +357,28 @@ def test_the_grid_search_prefers_the_simplest_setting_that_sees_the_interaction(
     assert best.score(rows, "p").where("(p >= 0.5) <> (label = 1)").isEmpty()
 
 
-def test_sampled_contributions_are_close_to_exact_shapley_values(spark, planted):
-    boosted = replace(SHORT, min_gain=0).fit(Examples.of(planted))
-    start, end = [0.0, 1.0, 9.0], [8.0, 7.0, 2.0]
-    chosen = [F.when(F.bit_get("id", F.lit(i)) == 1, end[i]).otherwise(start[i]) for i in range(3)]
-    columns = {"inspection_id": F.col("id").cast("string"), "features": feature_vector(chosen)}
-    corners = spark.range(8).withColumns(columns)
-    value = dict(boosted.score(corners, "p").select("id", "p").collect())
-
-    exact = np.zeros(3)
-    for order in permutations(range(3)):
-        reached = np.cumsum([0, *(2**index for index in order)])
-        exact[list(order)] += np.diff([value[corner] for corner in reached]) / 6
-    row, background = corners.where("id = 7"), corners.where("id = 0")
-    found = explain.shapley_contributions(boosted, row, background, "abc", samples=400).collect()
-    assert [row.contribution for row in found] == pytest.approx(exact.tolist(), abs=0.005)
-    assert [(row.feature, row.value) for row in found] == list(zip("abc", end))
-    assert sum(row.contribution for row in found) == pytest.approx(found[0].score - found[0].base_value)
-    assert (found[0].score, found[0].base_value) == pytest.approx((value[7], value[0]))
+def test_default_contributions_are_close_to_exact_shapley_values(spark, planted):
+    boosted = replace(SHORT, trees=10).fit(Examples.of(planted))
+    rows, train = sample_rows(planted, ["inspection_id"], 12, seed=1).drop("rank"), in_split(planted, "train")
+    background = [row.features.toArray() for row in sample_rows(train, ["inspection_id"], 64).collect()]
+    mixes = [
+        (row.inspection_id, subset, *np.where(subset >> np.arange(3) & 1, row.features.toArray(), start))
+        for row, subset, start in product(rows.collect(), range(8), background)
+    ]
+    mixed = frame(spark, "id string, subset int, a double, b double, c double", mixes)
+    scored = boosted.score(mixed.withColumn("features", feature_vector(map(F.col, "abc"))), "p")
+    value = {(key, subset): mean for key, subset, mean in scored.groupBy("id", "subset").avg("p").collect()}
+
+    found = explain.shapley_contributions(boosted, rows, train, "abc").toPandas()
+    assert (len(found), found.base_value.nunique()) == (36, 1)
+    for key, cells in found.groupby("inspection_id"):
+        exact = np.zeros(3)
+        for order in permutations(range(3)):
+            reached = np.cumsum([0, *(2**index for index in order)])
+            exact[list(order)] += np.diff([value[key, subset] for subset in reached]) / 6
+        assert list(cells.sort_values("feature").contribution) == pytest.approx(exact.tolist(), abs=0.01)
+        assert (cells.score.max(), cells.base_value.max()) == pytest.approx((value[key, 7], value[key, 0]))
+        assert cells.contribution.sum() == pytest.approx(value[key, 7] - value[key, 0])
 
 
 def test_importances_name_the_features_that_matter(spark, planted):
