@@ -12,6 +12,7 @@ output column replaces an input column of the same name. Nothing is shuffled.
 from __future__ import annotations
 
 from array import array
+from functools import partial
 from math import inf
 
 import ahocorasick
@@ -58,7 +59,7 @@ class Codec:
             self._shorter[token] = next((reachable[prefix] for prefix in prefixes if prefix in reachable), _NO_TOKEN)
         self._matcher.make_automaton()
         self._compatible: dict[int, bool] = {}
-        self._packed_ids = Memo(lambda pieces: [self._encode_piece(piece) for piece in pieces])
+        self._packed_ids: Memo[bytes] = Memo()
 
     def _stay_apart(self, left: int, right: int, until: float = inf) -> bool:
         """Whether no merge ranked below `until` crosses the seam while the two tokens form side by side.
@@ -116,7 +117,8 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         pieces = cut_pieces(texts, self._special)
-        return arrays.as_lists(*assemble_ids(pieces, self._packed_ids(pieces.distinct)))
+        packed = self._packed_ids.look_up(pieces.distinct, partial(map, self._encode_piece))
+        return arrays.as_lists(*assemble_ids(pieces, packed))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from itertools import pairwise
 from typing import Generic, NamedTuple, TypeVar
 
@@ -65,14 +65,14 @@ def cut_pieces(texts: pa.Array, special: Collection[bytes]) -> Pieces:
 class Memo(Generic[Value]):
     """Remembers what a function of many pieces gave for short ones. It starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[list[bytes]], list[Value]]) -> None:
-        self._compute = compute
+    def __init__(self) -> None:
         self._known: dict[bytes, Value] = {}
 
-    def __call__(self, pieces: list[bytes]) -> list[Value]:
+    def look_up(self, pieces: list[bytes], compute: Callable[[list[bytes]], Iterable[Value]]) -> list[Value]:
+        """The value of each piece. `compute` is given those that are not remembered."""
         values = list(map(self._known.get, pieces))
         missing = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(missing, self._compute([pieces[place] for place in missing]), strict=True):
+        for place, value in zip(missing, compute([pieces[place] for place in missing]), strict=True):
             values[place] = value
         if len(self._known) + len(missing) > MEMO_ENTRIES:
             self._known.clear()

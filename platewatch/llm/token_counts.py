@@ -7,6 +7,8 @@ job starts. Pre-tokens that equal a proven string count as one, and only the oth
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +33,7 @@ class TokenCounter:
     def __init__(self, definition: str, whole: frozenset[bytes]) -> None:
         self._vocabulary = Vocabulary(definition)
         self._whole = whole
-        self._counts = Memo(lambda pieces: [self._count_piece(piece) for piece in pieces])
+        self._counts: Memo[int] = Memo()
 
     def _count_piece(self, piece: bytes) -> int:
         if piece in self._vocabulary.special:
@@ -41,7 +43,7 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         pieces = cut_pieces(texts, self._vocabulary.special)
-        counts = np.array(self._counts(pieces.distinct), np.int64)
+        counts = np.array(self._counts.look_up(pieces.distinct, partial(map, self._count_piece)), np.int64)
         return np.diff(arrays.offsets_from(counts[pieces.numbers])[pieces.offsets])
 
 

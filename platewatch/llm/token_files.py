@@ -4,7 +4,7 @@ Each file stands alone. Its integers are little-endian, and it holds, one after
 
 | Part | Type | Meaning |
 |---|---|---|
-| header | 8 bytes, 5 x int64 | `MAGIC`; ids in earlier files; documents; blocks; ids per block; size of the vocabulary |
+| header | 8 bytes, 5 x int64 | `MAGIC`; ids in earlier files; documents; blocks; ids per block; vocabulary size |
 | documents | 3 x int64 each | `doc_id`, number of ids, number of coded bytes |
 | checkpoints | int64 per block | the bit at which the block begins, within its document's bytes |
 | code | uint8 per id | the length of the id's canonical code; 0 if it is not used |
@@ -24,7 +24,6 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from platewatch.llm import arrays, shards
@@ -64,7 +63,7 @@ class LibraryEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._packed_ids = Memo(self._encode_pieces)
+        self._packed_ids: Memo[bytes] = Memo()
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         packed = []
@@ -78,7 +77,7 @@ class LibraryEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset in them."""
         pieces = cut_pieces(texts, self._special)
-        return assemble_ids(pieces, self._packed_ids(pieces.distinct))
+        return assemble_ids(pieces, self._packed_ids.look_up(pieces.distinct, self._encode_pieces))
 
 
 def _tokenised(documents: DataFrame, file: TokenizerFile, end_id: int, id_type: np.dtype) -> DataFrame:
@@ -179,8 +178,9 @@ def write_token_files(
         for held in _in_files(batches, settings.file_bytes):
             start = _write_file(writer, held, start, code.lengths, settings.block_tokens)
 
-    coded = map_slices(tokens, "ids", compress, "doc_id bigint, n_tokens bigint, checkpoints array<bigint>, data binary")
-    return shards.write_shards(coded.withColumn("shard", shard), ["doc_id", "data", "n_tokens"], folder, ".tok", fill)
+    schema = "doc_id bigint, n_tokens bigint, checkpoints array<bigint>, data binary"
+    coded = map_slices(tokens, "ids", compress, schema).withColumn("shard", shard)
+    return shards.write_shards(coded, ["doc_id", "data", "n_tokens"], folder, ".tok", fill)
 
 
 def parse_token_file(content: bytes) -> Iterator[Columns]:

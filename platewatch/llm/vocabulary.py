@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
-from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from pathlib import Path
-from typing import TypeVar
+from typing import Generic, TypeVar
 
 from pyspark.sql import SparkSession
 from tokenizers.pre_tokenizers import ByteLevel
@@ -25,9 +25,6 @@ _BYTE_OF = {0x100 + turn: byte for turn, byte in enumerate(sorted(set(range(0x10
 
 _PRE_TOKENIZER = ByteLevel(add_prefix_space=False)
 
-# The one tool that this Python worker has built, kept between its tasks.
-_worker_tool: dict[tuple, object] = {}
-
 
 def _unspell(token: str) -> bytes:
     return token.translate(_BYTE_OF).encode("latin-1")
@@ -100,6 +97,18 @@ class Vocabulary:
         return [token for token in tokens if token is not None]
 
 
+@dataclass(frozen=True)
+class _Recipe(Generic[Tool]):
+    """Broadcast in place of a tool. A worker keeps a broadcast, and so the tool, only while its tasks use it."""
+
+    build: Callable[..., Tool]
+    arguments: tuple
+
+    @cached_property
+    def tool(self) -> Tool:
+        return self.build(*self.arguments)
+
+
 class TokenizerFile:
     """A tokenizer file, by default `DEFAULT_FILE` in the folder `$TOKENIZER_DIR`. Executors need not have it."""
 
@@ -116,17 +125,6 @@ class TokenizerFile:
         return Vocabulary(self.definition)
 
     def on_workers(self, spark: SparkSession, build: Callable[..., Tool], *derived: object) -> Callable[[], Tool]:
-        """A function that gives tasks `build(definition, *derived)`, built once per Python worker.
-
-        `derived` must follow from the file alone.
-        """
-        key = (build.__module__, build.__qualname__, sha256(self.definition.encode()).digest())
-        arguments = spark.sparkContext.broadcast((self.definition, *derived))
-        return lambda: _tool(key, lambda: build(*arguments.value))
-
-
-def _tool(key: tuple, build: Callable[[], Tool]) -> Tool:
-    if key not in _worker_tool:
-        _worker_tool.clear()
-        _worker_tool[key] = build()
-    return _worker_tool[key]
+        """A function that gives tasks `build(definition, *derived)`, built once per Python worker and stage."""
+        shared = spark.sparkContext.broadcast(_Recipe(build, (self.definition, *derived)))
+        return lambda: shared.value.tool

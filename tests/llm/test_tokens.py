@@ -70,10 +70,14 @@ def test_a_vocabulary_string_that_an_earlier_merge_cuts_is_not_a_whole_token():
 
 def test_a_full_memo_starts_afresh(monkeypatch):
     monkeypatch.setattr(pieces, "MEMO_ENTRIES", 3)
-    asked = []
-    memo = pieces.Memo(lambda missing: asked.append(missing) or [len(piece) for piece in missing])
+    asked, memo = [], pieces.Memo()
+
+    def measure(missing: list[bytes]) -> list[int]:
+        asked.append(missing)
+        return list(map(len, missing))
+
     batches = [[b"a", b"bb"], [b"bb", b"ccc"], [b"dddd"], [b"a", b"dddd"]]
-    assert [memo(batch) for batch in batches] == [[1, 2], [2, 3], [4], [1, 4]]
+    assert [memo.look_up(batch, measure) for batch in batches] == [[1, 2], [2, 3], [4], [1, 4]]
     assert asked == [[b"a", b"bb"], [b"ccc"], [b"dddd"], [b"a"]]
 
 
