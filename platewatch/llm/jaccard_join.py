@@ -9,7 +9,8 @@ The join is size-aware (Deng, Tao and Li, 2018):
 4. Overlaps are counted exactly.
 
 Lists name *blocks* of like sets rather than single sets, and one task compares one pair of blocks. So a large
-group of near copies is spread over tasks of bounded size, and its pairs never become rows.
+group of near copies is spread over tasks of bounded size, and its pairs never become rows. Counting such a group's
+links still takes all pairs of its blocks. Finding only the groups does not: see `_with_crowds_joined`.
 
 Input rows need `doc_id` and `text`; other columns are ignored. A null or blank text has the empty set, which links
 with nothing. Rows that share a `doc_id` are one document, for which the row with most shingles stands. A row
@@ -34,6 +35,7 @@ from platewatch.llm.batches import Columns, map_batches
 from platewatch.llm.components import connected_components, local_roots
 from platewatch.llm.shingles import SET_IDENTITY, proven_private, with_set_identity
 from platewatch.llm.tables import columns_of, without_documents
+from platewatch.operators.rows import union_all
 from platewatch.operators.skew import join_lookup, join_measured, rows_with_keys
 from platewatch.session import materialize
 
@@ -42,6 +44,8 @@ _HASH_BITS = 58
 _TOP_FREQUENCY_CLASS = 31
 # Sets of this size always scan lists: they would have tens of thousands of subsets.
 _LARGEST_BOUNDARY = 1024
+# A home of fewer blocks has so few pairs of them that it is not worth connecting in advance.
+_CROWD_BLOCKS = 4
 _MATRIX_CELLS = 2**21
 
 
@@ -121,18 +125,27 @@ def _ranked_sets(documents: DataFrame, members: DataFrame, settings: JoinSetting
     )
 
 
+def _with_home(sets: DataFrame) -> DataFrame:
+    """Add each set's `home`: its first shingle of median frequency, on which most near copies agree."""
+    median = F.col("ranked")[F.shiftright(F.size("ranked"), 1)]
+    class_start = F.shiftleft(F.shiftright(median, _HASH_BITS), _HASH_BITS)
+    return sets.withColumn("home", F.array_min(F.filter("ranked", lambda rank: rank >= class_start)))
+
+
+def _block(part: Column) -> Column:
+    return F.xxhash64("home", part.cast("bigint"))
+
+
 def _in_blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Add each set's `block` and about how many `peers` are in it. Any assignment gives the same links.
+    """Cut each home into `parts`, and add each set's `block` with about how many `peers` are in it.
 
-    A set's home is its first shingle of median frequency, on which most near copies agree. Large homes are cut.
+    Any assignment of blocks gives the same links. Each block starts as a `side` of its own.
     """
-    median = F.col("ranked")[F.shiftright(F.size("ranked"), 1)]
-    class_start = F.shiftleft(F.shiftright(median, _HASH_BITS), _HASH_BITS)
-    homed = materialize(sets.withColumn("home", F.array_min(F.filter("ranked", lambda rank: rank >= class_start))))
+    homed = materialize(sets)
     load = F.greatest(F.count("*") / settings.block_sets, F.sum(F.size("ranked")) / settings.block_shingles)
     homes = homed.groupBy("home").agg(F.ceil(load).alias("parts"), F.ceil(F.count("*") / F.ceil(load)).alias("peers"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts"))
-    return join_measured(homed, homes, ["home"], "inner").withColumn("block", block)
+    block = _block(F.pmod(F.xxhash64("set_id"), "parts"))
+    return join_measured(homed, homes, ["home"], "inner").withColumns({"block": block, "side": block})
 
 
 def choose_boundary(sets: DataFrame, settings: JoinSettings) -> int:
@@ -156,33 +169,39 @@ def choose_boundary(sets: DataFrame, settings: JoinSettings) -> int:
 
 def _subset_signatures(small: DataFrame, settings: JoinSettings) -> DataFrame:
     """A hash of every subset of the prefix of every small set."""
-    chosen = small.select("block", F.lit(0).alias("signature"), settings.prefix(settings.subset_size).alias("rest"))
+    chosen = small.withColumns({"signature": F.lit(0), "rest": settings.prefix(settings.subset_size)})
     for _ in range(settings.subset_size):
         chosen = chosen.select("*", F.posexplode("rest").alias("place", "rank")).select(
             "block",
+            "side",
             F.xxhash64("signature", "rank").alias("signature"),
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         )
-    return chosen.select("block", "signature", F.lit(True).alias("probes"))
+    return chosen.select("block", "side", "signature", F.lit(True).alias("probes"))
 
 
 def _candidate_blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The pairs of blocks, `left` <= `right`, in which two small sets share a subset or a large set finds another."""
+    """The pairs of blocks, `left` <= `right`, in which two small sets share a subset or a large set finds another.
+
+    Lists name sides. Where a side has several blocks, they are known to be connected and are not paired.
+    """
     boundary = choose_boundary(sets, settings) if settings.boundary is None else settings.boundary
     is_small = (F.col("n_shingles") < boundary) & (settings.least_overlap() >= settings.subset_size)
-    lists = sets.select("block", F.explode(settings.prefix()).alias("signature"), (~is_small).alias("probes"))
+    lists = sets.select("block", "side", F.explode(settings.prefix()).alias("signature"), (~is_small).alias("probes"))
     entries = materialize(
         lists.unionByName(_subset_signatures(sets.where(is_small), settings))
-        .groupBy("signature", "block")
+        .groupBy("signature", "block", "side")
         .agg(F.max("probes").alias("probes"), (F.count("*") > 1).alias("is_shared"))
     )
-    return (
+    meetings = (
         entries.where("probes")
-        .join(entries.select("signature", F.col("block").alias("found")), "signature")
-        .where((F.col("block") != F.col("found")) | F.col("is_shared"))
-        .select(F.least("block", "found").alias("left"), F.greatest("block", "found").alias("right"))
+        .join(entries.select("signature", F.col("side").alias("met")).distinct(), "signature")
+        .where((F.col("side") != F.col("met")) | (F.col("is_shared") & (F.col("side") == F.col("block"))))
+        .select("block", "met")
         .distinct()
     )
+    found = meetings.join(sets.select("side", "block").distinct().toDF("met", "found"), "met")
+    return found.select(F.least("block", "found").alias("left"), F.greatest("block", "found").alias("right")).distinct()
 
 
 class _Block(NamedTuple):
@@ -235,14 +254,12 @@ def _compare(left: _Block, right: _Block, percent: int) -> _Links:
 
 
 def _report_links(
-    documents: DataFrame, members: DataFrame, settings: JoinSettings, report: Callable[[_Links], Columns], schema: str
+    sets: DataFrame, pairs: DataFrame, percent: int, report: Callable[[_Links], Columns], schema: str
 ) -> DataFrame:
-    """The rows that `report` makes of the links of each pair of blocks. Every link is in exactly one pair."""
-    sets = _in_blocks(_ranked_sets(documents, members, settings), settings)
-    pairs = materialize(_candidate_blocks(sets, settings))
+    """The rows that `report` makes of the links of each pair of blocks. A link belongs to exactly one pair."""
     contents = F.collect_list(F.struct("set_id", "n_shingles", "copies", "ranked"))
     blocks = sets.groupBy("block").agg(contents.alias("sets"))
-    half = pairs.join(blocks.toDF("left", "left_sets"), "left")
+    half = materialize(pairs).join(blocks.toDF("left", "left_sets"), "left")
     across = half.where(F.col("left") != F.col("right")).join(blocks.toDF("right", "right_sets"), "right")
     within = half.where(F.col("left") == F.col("right"))
 
@@ -252,7 +269,7 @@ def _report_links(
             for left_sets, right_sets in zip(batch["left_sets"], batch["right_sets"]):
                 left = _Block.of(left_sets.values)
                 right = _Block.of(right_sets.values) if right_sets.is_valid else left
-                reports.append(report(_compare(left, right, settings.percent)))
+                reports.append(report(_compare(left, right, percent)))
             if reports:
                 yield [np.concatenate(column) for column in zip(*reports)]
 
@@ -277,6 +294,30 @@ def _as_forest(links: _Links) -> Columns:
     return ids[linked], ids[local_roots(tails, heads, len(ids))][linked], counts[linked]
 
 
+def _forest(sets: DataFrame, pairs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Edges (`left`, `right`) that connect what the links in some pairs of blocks connect, with `n_links` of `left`."""
+    schema = "left bigint, right bigint, n_links bigint"
+    return materialize(_report_links(sets, pairs, settings.percent, _as_forest, schema))
+
+
+def _with_crowds_joined(sets: DataFrame, settings: JoinSettings) -> tuple[DataFrame, list[DataFrame]]:
+    """Connect most of each large group of near copies in linear time; return the regrouped sets and those edges.
+
+    Each block of a home that was cut is compared with itself and with the home's first block. The sets that this
+    connects become one side, so that they are compared only with outsiders afterwards.
+    """
+    crowded = sets.where(F.col("parts") >= _CROWD_BLOCKS)
+    if crowded.isEmpty():
+        return sets, []
+    partners = F.explode(F.array("block", _block(F.lit(0))))
+    forest = _forest(crowded, crowded.select("block", partners).toDF("left", "right").distinct(), settings)
+    known = join_measured(sets, connected_components(forest).toDF("set_id", "crowd"), ["set_id"])
+    in_crowd = F.col("crowd").isNotNull()
+    rehomed = known.withColumn("home", F.when(in_crowd, F.xxhash64("crowd")).otherwise(F.col("home")))
+    regrouped = _in_blocks(rehomed.drop("parts", "peers", "block", "side"), settings)
+    return regrouped.withColumn("side", F.when(in_crowd, F.col("home")).otherwise(F.col("block"))), [forest]
+
+
 def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> tuple[DataFrame, DataFrame]:
     """All links between different sets, and the documents that have each set.
 
@@ -285,33 +326,41 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
     `near_duplicate_groups`, which does not list them.
     """
     members = _members(documents, settings)
+    sets = _in_blocks(_with_home(_ranked_sets(documents, members, settings)), settings)
     schema = "left_id bigint, right_id bigint, n_shared bigint, n_union bigint"
-    return _report_links(documents, members, settings, _as_pairs, schema), members.select("doc_id", "set_id")
+    links = _report_links(sets, _candidate_blocks(sets, settings), settings.percent, _as_pairs, schema)
+    return links, members.select("doc_id", "set_id")
 
 
-def near_duplicate_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True
+) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id`, `n_links` and `n_rows`.
 
     `component_id` is the smallest id reachable by links, the document's own included. `n_links` counts the other
-    documents that it links with, copies too. `n_rows` counts the input rows of the document.
+    documents that it links with, copies too, and `n_rows` its input rows. Without `count_links` there is no
+    `n_links`, and the same groups are found without comparing sets that are already connected.
     """
     members = _members(documents, settings)
-    schema = "set_id bigint, root bigint, n_links bigint"
-    forest = materialize(_report_links(documents, members, settings, _as_forest, schema))
-    components = connected_components(forest.select(F.col("set_id").alias("left"), F.col("root").alias("right")))
-    linked = forest.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    return join_measured(members, linked.join(components.toDF("set_id", "component_id"), "set_id"), ["set_id"]).select(
+    sets, edges = _in_blocks(_with_home(_ranked_sets(documents, members, settings)), settings), []
+    if not count_links:
+        sets, edges = _with_crowds_joined(sets, settings)
+    forest = union_all([*edges, _forest(sets, _candidate_blocks(sets, settings), settings)])
+    counts = forest.groupBy(F.col("left").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
+    linked = counts.join(connected_components(forest).toDF("set_id", "component_id"), "set_id")
+    groups = join_measured(members, linked, ["set_id"]).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "set_id").alias("component_id"),
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
         "n_rows",
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep, with all its columns, one row of the smallest document of each group. Rows without an id stay."""
-    groups = near_duplicate_groups(documents, settings).where(F.col("doc_id").isNotNull())
+    groups = near_duplicate_groups(documents, settings, count_links=False).where(F.col("doc_id").isNotNull())
     is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
     single = without_documents(documents, groups.where(~is_first | is_repeated))
     repeated = groups.where(is_first & is_repeated)

@@ -158,7 +158,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}", mode="FAILFAST")
 
 
-def read_shards(spark: SparkSession, folder: str, parse: Callable[[bytes], Iterable[Columns]], schema: str) -> DataFrame:
+def read_shards(
+    spark: SparkSession, folder: str, parse: Callable[[bytes], Iterable[Columns]], schema: str
+) -> DataFrame:
     """The rows that `parse` finds in each file of the manifest. A missing or altered file fails the job.
 
     A task holds one file at a time, and the writer's roll size bounds a file.

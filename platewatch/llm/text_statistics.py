@@ -54,7 +54,7 @@ def _is_first(numbers: np.ndarray) -> np.ndarray:
 
 
 def _in_repeated_window(numbers: np.ndarray) -> np.ndarray:
-    """Which words lie in a window that occurs twice. Words are numbered per text, so windows across texts are unique."""
+    """Which words lie in a window that occurs twice. Words are numbered per text, so none across texts does."""
     windows = numbers
     for shift in range(1, REPEAT_WINDOW):
         windows = _number_pairs(windows[:-1], numbers[shift:])

@@ -106,7 +106,8 @@ def _with_ancestors(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     def tail(count: Column) -> Column:
         return F.call_function("substring_index", site, F.lit("."), -count)
 
-    domain, suffix = F.when(is_address, site).otherwise(tail(labels + 1)), F.when(is_address, "").otherwise(tail(labels))
+    domain = F.when(is_address, site).otherwise(tail(labels + 1))
+    suffix = F.when(is_address, "").otherwise(tail(labels))
     return sites.withColumns({"domain": domain, "suffix": suffix, "all": F.lit("")})
 
 
@@ -189,6 +190,7 @@ def judge_urls(
     parts = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     matched = parts.withColumns({site: _site(F.col("host")), fit: fitting_rule(F.col("host"), F.col("path"), rules)})
     learned = F.when(F.col(bound) > settings.max_bad_share, BLOCK).otherwise(ALLOW)
-    added = {"rule": F.col(fit)["rule"], "bad_bound": F.col(bound), "verdict": F.coalesce(F.col(fit)["verdict"], learned)}
+    verdict = F.coalesce(F.col(fit)["verdict"], learned)
     judged = join_measured(matched, bounds, [site]).select(*columns_of(parts), bound, fit)
+    added = {"rule": F.col(fit)["rule"], "bad_bound": F.col(bound), "verdict": verdict}
     return judged.withColumns(added).drop(bound, fit)

@@ -13,13 +13,14 @@ from platewatch.session import materialize
 from tests.llm.support import library_ids, prose, with_clashes
 from tests.support import arrow_table, tuples
 
-QUERIES = [member for _, member in inspect.getmembers(queries, inspect.isfunction) if member.__module__ == queries.__name__]
+QUERIES = [member for member in vars(queries).values() if inspect.getmodule(member) is queries]
 
 # Made-up documents, by the stage that must remove them. The insults are aimed at nobody.
 ITEM = prose(900, 25)
 CLEAN = [prose(number, 60 + number) for number in range(60)]
+LITTERED = [prose(100 + number).replace(" ", "### ") for number in range(20)]
 PLANTED = {
-    "quality_rules": [None, "", "too short", "again and " * 60, *(prose(100 + n).replace(" ", "### ") for n in range(20))],
+    "quality_rules": [None, "", "too short", "again and " * 60, *LITTERED],
     "toxicity": [f"{prose(200 + n)} you stupid idiot {prose(300 + n, 9)} moron" for n in range(15)],
     "near_duplicates": [CLEAN[0], CLEAN[0], CLEAN[1].replace(" ", "  "), f"{CLEAN[2]} and two more"],
     "decontamination": [f"{prose(400)} {ITEM}", f"{ITEM.replace('a', 'e', 3)} {prose(401)}"],

@@ -1,5 +1,6 @@
 """The size-aware join finds exactly the links that comparing all pairs finds."""
 
+from dataclasses import replace
 from itertools import combinations
 from random import Random
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from platewatch.llm import queries
+from platewatch.llm import jaccard_join, queries
 from platewatch.llm.components import connected_components, local_roots
 from platewatch.llm.jaccard_join import (
     JoinSettings,
@@ -88,6 +89,22 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark):
     expected = [(number, len(own), min(reach[number]), n_links[number], 1) for number, own in enumerate(sets)]
     settings = JoinSettings(**TINY_TASKS)
     assert tuples(near_duplicate_groups(documents(spark, texts).repartition(3), settings)) == expected
+    only_groups = near_duplicate_groups(documents(spark, texts), replace(settings, block_sets=2), count_links=False)
+    assert tuples(only_groups) == [(*row[:3], 1) for row in expected]
+
+
+def test_grouping_a_crowd_of_near_copies_compares_few_pairs_of_blocks(spark, monkeypatch):
+    compared, forest = [], jaccard_join._forest
+
+    def counting(sets, pairs, settings):
+        compared.append(pairs.count())
+        return forest(sets, pairs, settings)
+
+    monkeypatch.setattr(jaccard_join, "_forest", counting)
+    crowd, blocks = documents(spark, [f"{prose(1)} copy{number}" for number in range(600)]), 60
+    groups = near_duplicate_groups(crowd, JoinSettings(block_sets=600 // blocks), count_links=False)
+    assert tuples(groups.groupBy("component_id").count()) == [(0, 600)]
+    assert sum(compared) < 2 * blocks
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

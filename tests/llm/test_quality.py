@@ -18,6 +18,8 @@ from platewatch.llm.text_statistics import count_texts
 from tests.llm.support import ODD_TEXTS, documents, prose, run_corpus_sql, sample_rows, with_clashes
 from tests.support import assert_same_rows, sample_dir, tuples
 
+TEXTS = st.lists(st.sampled_from(["a ", "a", "b\n", "\n", " ", "\r", "é#", "\u00a0"])).map("".join)
+
 
 def plain_counts(text: str) -> list[int]:
     words, lines = text.encode().split(), [line for line in text.encode().split(b"\n") if line.split()]
@@ -28,7 +30,7 @@ def plain_counts(text: str) -> list[int]:
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a", "b\n", "\n", " ", "\r", "é#", "\u00a0"])).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_counts_equal_a_plain_version(texts):
     counts = np.column_stack(count_texts(pa.array(["cut off", *texts])[1:]))
     assert counts[:, :7].tolist() == [plain_counts(text) for text in texts]
@@ -55,10 +57,9 @@ def test_noise_and_single_classes_give_no_rules(share):
 
 
 def test_odd_and_repeated_rows_get_the_first_rule_they_meet(spark):
-    shouting, long = (Rule((Condition(name, True, limit),)) for name, limit in (("upper_word_share", 0.5), ("n_words", 79)))
-    half_repeated = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    texts = [prose(1, 49), prose(1, 50), prose(1).upper(), half_repeated, f"x {half_repeated[:-1]}", *ODD_TEXTS]
-    texts[4] = f"{prose(1, 16)} {prose(2, 30)} {prose(1, 16)}"
+    shouting, long = Rule((Condition("upper_word_share", True, 0.5),)), Rule((Condition("n_words", True, 79),))
+    half_repeated, over_half = (f"{prose(1, words)} {prose(2, 30)} {prose(1, words)}" for words in (15, 16))
+    texts = [prose(1, 49), prose(1, 50), prose(1).upper(), half_repeated, over_half, *ODD_TEXTS]
     table = documents(spark, texts)
     table = with_clashes(table.union(table.where("doc_id = 1")).coalesce(1), "kept", "n_words", "rule")
     rules = DecisionList((shouting, long))

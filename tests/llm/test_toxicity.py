@@ -80,7 +80,8 @@ def test_a_fit_learns_new_terms_and_their_innocent_neighbours(spark):
 
 def test_without_both_classes_the_lexicon_is_used_as_it_is(spark):
     for marks in ([], [(0, 1)], [(0, 0), (1, 1)]):
-        assert fit_toxicity(documents(spark, ["a", ""]), frame(spark, "doc_id bigint, toxic int", marks)) == ToxicityModel()
+        labels = frame(spark, "doc_id bigint, toxic int", marks)
+        assert fit_toxicity(documents(spark, ["a", ""]), labels) == ToxicityModel()
 
 
 def test_odd_and_repeated_rows_keep_their_other_columns(spark):

@@ -42,7 +42,7 @@ def outcomes(spark):
 
 
 def test_odd_urls_meet_the_longest_rule(spark):
-    pages = with_clashes(frame(spark, "n int, url string", [(n, case[0]) for n, case in enumerate(ODD_URLS)]), "host", "_site")
+    pages = with_clashes(frame(spark, "n int, url string", enumerate(url for url, *_ in ODD_URLS)), "host", "_site")
     judged = judge_urls(pages, frame(spark, OUTCOMES, []), queries.URL_RULES)
     assert judged.columns == [*pages.columns, "path", "rule", "bad_bound", "verdict"]
     assert tuples(judged, "n", "url", "host", "path", "rule", "verdict") == [(n, *c) for n, c in enumerate(ODD_URLS)]
