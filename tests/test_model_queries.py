@@ -89,7 +89,8 @@ def test_every_study_is_reported_on_its_own_held_out_rows(spark, learnable_dir):
     assert report.study.nunique() == 6
     for study, lines in report[(report.split == "test") & (report.row_name == "1")].groupby("study"):
         split = with_split(SCORED_ROWS[getattr(models, study)], "segment, label")
-        assert lines.support.sum() == run_sql(f"FROM {split} WHERE split = 'test' AND label = 1", learnable_dir).num_rows
+        positives = run_sql(f"FROM {split} WHERE split = 'test' AND label = 1", learnable_dir)
+        assert lines.support.sum() == positives.num_rows
         assert lines.roc_auc[lines.support.idxmax()] > 0.8
 
 

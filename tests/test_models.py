@@ -176,7 +176,8 @@ def test_the_decision_model_is_assessed_on_rows_that_it_did_not_see(planted, war
     rows = model.score(planted).drop("features").where("split <> 'train'").toPandas()
     reaching = rows[rows.score >= model.threshold]
     lots = reaching.inspection_id.map(lambda key: md5(f"42:{key}".encode()).hexdigest())
-    is_fitted = (reaching.split == "validation") & (lots.groupby([reaching.split, reaching.label]).rank(pct=True) <= 0.7)
+    places = lots.groupby([reaching.split, reaching.label]).rank(pct=True)
+    is_fitted = (reaching.split == "validation") & (places <= 0.7)
     second = reaching[~is_fitted].replace({"split": {"validation": "holdout"}})
     both = [rows.assign(stage="vote"), second.assign(stage="second_stage", score=second.second_score, threshold=0.5)]
     assert_reports(assessment.assess_decision_model(model, planted, warehouse), pd.concat(both), ["stage", "split"])

@@ -20,7 +20,8 @@ def logged(place: str | None, day: int, violations: int | None, chance: float, f
 
 
 def test_equal_totals_share_a_tier(run):
-    rows = [stored_row(name, dba_name=name, violation_codes=[1] * total) for name, total in zip("abcdef", (1, 2, 2, 2, 5, 9))]
+    totals = zip("abcdef", (1, 2, 2, 2, 5, 9))
+    rows = [stored_row(name, dba_name=name, violation_codes=[1] * total) for name, total in totals]
     rows += [stored_row("a", dba_name="a", load_id=0, violation_codes=[1] * 50), stored_row("g", dba_name="f")]
     low = [("a", "a", 1, "low"), ("b", "b", 2, "low"), ("c", "c", 2, "low"), ("d", "d", 2, "low")]
     high = [("e", "e", 5, "high"), ("f", "f", 9, "high"), ("g", "f", 9, "high")]
