@@ -7,6 +7,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 # Elements by how they are parsed.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -71,6 +72,18 @@ class Block:
     link_chars: int
 
 
+class Page(NamedTuple):
+    """A page's elements, parents before children, and its visible blocks, both in page order; and its title."""
+
+    elements: list[Element]
+    blocks: list[Block]
+    title: str
+
+
+def _decode(raw: str) -> str:
+    return unescape(_HUGE_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
 @lru_cache(maxsize=4096)
 def _mark_of_names(names: str) -> str | None:
     split = ([part.lower() for part in _NAME_PART.findall(name)] for name in names.split())
@@ -104,7 +117,7 @@ class _PageBuilder:
     def text(self, raw: str) -> None:
         if self._hidden:
             return
-        decoded = unescape(_HUGE_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+        decoded = _decode(raw)
         self._parts.append(decoded)
         if self._in_link:
             self._link_chars += len(decoded.strip())
@@ -162,13 +175,13 @@ class _PageBuilder:
             self._pop()
 
 
-def parse_page(html: str) -> tuple[list[Element], list[Block]]:
-    """A page's elements, parents before children, and its visible blocks, both in page order.
+def parse_page(html: str) -> Page:
+    """Parse any text as HTML.
 
     Character references are decoded and white space is collapsed. A line break ends a block. Scripts, styles,
     comments, controls and hidden elements have no text. Missing and stray end tags are tolerated.
     """
-    page, position = _PageBuilder(), int(html.startswith("\ufeff"))
+    page, title, position = _PageBuilder(), "", int(html.startswith("\ufeff"))
     while found := _MARKUP.search(html, position):
         if found.start() > position:
             page.text(html[position : found.start()])
@@ -182,7 +195,10 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
         elif tag not in RAW_TEXT:
             page.start(tag, attributes)
         elif not attributes.endswith("/"):
-            position = _END_OF[tag].search(html, position).end()
+            ending = _END_OF[tag].search(html, position)
+            if tag == "title" and not title:
+                title = " ".join(_decode(html[position : ending.start()]).split())
+            position = ending.end()
     page.text(html[position:])
     page.finish()
-    return page.elements, page.blocks
+    return Page(page.elements, page.blocks, title)

@@ -8,8 +8,9 @@ boilerplate, so a short or link-heavy line amid an article stays, and a stray se
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate
 from math import log, sumprod
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from platewatch.llm import arrays
 from platewatch.llm.batches import Columns, map_slices, whole_text, with_computed
-from platewatch.llm.html_blocks import BOILERPLATE, CONTENT, HEADINGS, PARAGRAPHS, Block, Element, parse_page
+from platewatch.llm.html_blocks import BOILERPLATE, CONTENT, HEADINGS, PARAGRAPHS, Block, Element, Page, parse_page
 from platewatch.llm.logistic import fit_logistic
 from platewatch.llm.min_cut import source_side
 
@@ -34,7 +35,7 @@ SHAPE_FEATURES = {
     "ends_sentence": 0.5,
     "in_core": 4.0,
     "is_paragraph": 0.75,
-    "is_title": 4.0,
+    "is_headline": 6.0,
 }
 DEFAULT_WEIGHTS = tuple(SHAPE_FEATURES.values())
 SENTENCE_ENDS = tuple('.!?:…"”»。！？')
@@ -43,6 +44,10 @@ SENTENCE_ENDS = tuple('.!?:…"”»。！？')
 IN_BOILERPLATE, OUTSIDE_LANDMARK, IN_LANDMARK, IN_ARTICLE = -20.0, -3.0, 1.5, 4.0
 MAX_SHAPE_ODDS = 6.0
 
+# Prose counts this many times in the container that the page's headline leads into.
+HEADLINE_FACTOR = 4
+
+_PARTS_OF_A_TEXT = PARAGRAPHS | frozenset("dl figure ol table tbody thead tr ul".split())
 _CAPACITY_UNITS = 8
 
 
@@ -107,41 +112,53 @@ def _landmark(elements: list[Element], prose: list[int]) -> Element | None:
     return largest if largest and (largest.tag == "main" or 4 * _held(prose, largest) >= prose[-1]) else None
 
 
-def _core(scope: Element, elements: list[Element], blocks: list[Block], prose: list[int]) -> set[int]:
+def _headline(page: Page, is_marked: list[bool]) -> int | None:
+    """The block of the longest heading that the page's title repeats, or else of its last first-level heading."""
+
+    def claim(number: int) -> tuple[int, bool]:
+        block = page.blocks[number]
+        is_repeated = page.title and (block.text in page.title or block.text.startswith(page.title))
+        return len(block.text) if is_repeated else 0, block.element.tag == "h1"
+
+    headings = [n for n, block in enumerate(page.blocks) if block.element.tag in HEADINGS and not is_marked[n]]
+    return max((number for number in reversed(headings) if any(claim(number))), key=claim, default=None)
+
+
+def _core(page: Page, scope: Element, prose: list[int], headline: int | None) -> set[int]:
     """The blocks of the container within `scope` that most prose lies directly in, and of its like siblings."""
-    credit: dict[Element, float] = {}
+    credit: Counter[Element] = Counter()
+    leads: list[tuple[int, Element]] = []
     for number in range(scope.first, scope.stop):
-        element, worth = blocks[number].element, prose[number + 1] - prose[number]
-        while element is not scope and (element.tag in PARAGRAPHS or element.stop - element.first == 1):
-            element = element.parent
-        if worth and blocks[number].element.tag == "h1":
-            worth += _held(prose, scope) / 4
-        for share in (1, 1 / 2, 1 / 3):
-            credit[element] = credit.get(element, 0) + share * worth
-            if element is scope:
-                break
-            element = element.parent
+        container, worth = page.blocks[number].element, prose[number + 1] - prose[number]
+        while container is not scope and (container.tag in _PARTS_OF_A_TEXT or container.stop - container.first == 1):
+            container = container.parent
+        credit[container] += worth
+        if headline is not None and headline < number <= headline + 2:
+            leads.append((worth, container))
+    if leads:
+        credit[max(leads, key=lambda lead: lead[0])[1]] *= HEADLINE_FACTOR
     best = max(credit, key=credit.get, default=scope)
     kin = [best]
     if best is not scope and (best.classes or best.tag == "section"):
-        kin = [e for e in elements if e.parent is best.parent and (e.tag, e.classes) == (best.tag, best.classes)]
+        kin = [e for e in page.elements if e.parent is best.parent and (e.tag, e.classes) == (best.tag, best.classes)]
     return {number for element in kin for number in range(element.first, element.stop)}
 
 
-def weigh_blocks(elements: list[Element], blocks: list[Block]) -> list[BlockEvidence]:
+def weigh_blocks(page: Page) -> list[BlockEvidence]:
     """What is known about each block before its neighbours are considered."""
+    elements, blocks, _ = page
     is_marked = _boilerplate(elements, blocks)
     lengths = (0 if marked else len(block.text) - block.link_chars for block, marked in zip(blocks, is_marked))
     prose = list(accumulate(lengths, initial=0))
-    landmark = _landmark(elements, prose)
-    core = _core(landmark or elements[0], elements, blocks, prose)
+    landmark, headline = _landmark(elements, prose), _headline(page, is_marked)
+    core = _core(page, landmark or elements[0], prose, headline)
 
     def markup_odds(number: int) -> float:
         if is_marked[number]:
             return IN_BOILERPLATE
         if landmark and landmark.first <= number < landmark.stop:
             return IN_ARTICLE if landmark.tag == "article" else IN_LANDMARK
-        return OUTSIDE_LANDMARK if landmark else 0.0
+        return OUTSIDE_LANDMARK if landmark and number != headline else 0.0
 
     # Positive over a range of blocks if more than four fifths of its text lie in links.
     linked = list(accumulate((5 * block.link_chars - 4 * len(block.text) for block in blocks), initial=0))
@@ -156,7 +173,7 @@ def weigh_blocks(elements: list[Element], blocks: list[Block]) -> list[BlockEvid
             block.text.endswith(SENTENCE_ENDS),
             number in core,
             tag in PARAGRAPHS and tag != "li",
-            tag == "h1",
+            number == headline,
         )
 
     return [BlockEvidence(shape(number, block), markup_odds(number)) for number, block in enumerate(blocks)]
@@ -191,8 +208,8 @@ def _ties(blocks: list[Block], evidence: list[BlockEvidence]) -> Iterator[tuple[
 
 def main_text(html: str, classifier: BlockClassifier = BlockClassifier()) -> str:
     """The content blocks of one page, one per line."""
-    elements, blocks = parse_page(html)
-    evidence = weigh_blocks(elements, blocks)
+    page = parse_page(html)
+    blocks, evidence = page.blocks, weigh_blocks(page)
     leanings = [round(_CAPACITY_UNITS * classifier.odds(known)) for known in evidence]
     edges = ((a, b, round(_CAPACITY_UNITS * classifier.smoothness * tie)) for a, b, tie in _ties(blocks, evidence))
     return "\n".join(block.text for block, is_content in zip(blocks, source_side(leanings, edges)) if is_content)
@@ -206,7 +223,7 @@ def fit_block_classifier(pages: DataFrame, max_fit_pages: int = 2_000, max_fit_b
     """
 
     def labelled_blocks(batch: pa.RecordBatch) -> Columns:
-        weighed = (known for html in arrays.to_list(batch["html"]) for known in weigh_blocks(*parse_page(html)))
+        weighed = (known for html in arrays.to_list(batch["html"]) for known in weigh_blocks(parse_page(html)))
         rows = [(*shape, odds == IN_ARTICLE) for shape, odds in weighed if odds in (IN_ARTICLE, IN_BOILERPLATE)]
         return list(np.array(rows, float).reshape(-1, len(SHAPE_FEATURES) + 1).T)
 
@@ -218,7 +235,7 @@ def fit_block_classifier(pages: DataFrame, max_fit_pages: int = 2_000, max_fit_b
     rows = np.array(sample, float).reshape(-1, len(blocks.columns))
     # These labels see only well-marked pages, so the pull towards the defaults grows with their number.
     weights = fit_logistic(rows[:, :-1], rows[:, -1], DEFAULT_WEIGHTS, pull=1 + len(rows) / 50)
-    return replace(BlockClassifier(), weights=weights)
+    return BlockClassifier(weights)
 
 
 def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClassifier()) -> DataFrame:

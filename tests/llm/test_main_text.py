@@ -27,6 +27,9 @@ LAYOUTS = {
         <div class="sidebar"><p>{OTHER[:50]}</div></div>""",
     "no names": f"""<div class="x1">{MENU}</div><div class="x2">{OTHER}</div><div class="x3">{BODY}</div>
         <div class="x4"><h3>More</h3><div><p>{OTHER}</p></div><div><p>{OTHER}</p></div></div><div>&copy; 2020</div>""",
+    "long unnamed comments": f"""<title>{LINES[0]} | Site</title><div><h1>Site</h1>{MENU}</div><div>{OTHER}</div>
+        <div><h2>{LINES[0]}</h2><div><p>{LINES[1]}<ul><li>{LINES[2]}<li>{LINES[3]}</ul></div></div>
+        <div>{f"<div><p>{OTHER}</p></div>" * 8}</div>""",
     "tables": f"<table><tr><td>{MENU}<td>{BODY}<tr><td colspan=2>&copy; 2020 <a href=/>Home</a></table>",
     "one form": f"<form id=page><div>{MENU}</div><div>{BODY}</div></form>",
     "line breaks": f"<div>{MENU}</div><div>{'<br><br>'.join(LINES)}</div><div>Imprint</div>",
@@ -79,7 +82,7 @@ def test_neighbours_keep_a_link_that_would_go_on_its_own():
     ids=["references", "scripts", "stray tags", "hidden", "open comment", "open tag"],
 )
 def test_broken_markup(html, blocks):
-    assert [block.text for block in parse_page(html)[1]] == blocks
+    assert [block.text for block in parse_page(html).blocks] == blocks
 
 
 def test_odd_and_repeated_rows_keep_their_other_columns(spark):
@@ -94,7 +97,7 @@ def test_odd_and_repeated_rows_keep_their_other_columns(spark):
 def test_the_query_gives_the_article_of_each_sample_page(spark):
     def article(html: str) -> str:
         inside = html.partition("<article>")[2].partition("</article>")[0]
-        return "\n".join(block.text for block in parse_page(inside)[1])
+        return "\n".join(block.text for block in parse_page(inside).blocks)
 
     texts = [(row["page_id"], row["url"], article(row["html"])) for row in sample_rows("pages")]
     assert tuples(queries.page_main_texts(spark, sample_dir("sf0.01"))) == sorted((*row, len(row[2])) for row in texts)
