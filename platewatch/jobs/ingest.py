@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def _pending(warehouse: Warehouse, stage: str, stamps: dict[str, int]) -> list[str]:
-    done = completions(warehouse, stage)
+    done = completions(warehouse, stage, stamps)
     return [day for day, stamp in stamps.items() if done.get(day, {}).get("stamp") != stamp]
 
 

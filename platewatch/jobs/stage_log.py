@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
@@ -31,15 +31,16 @@ def logged_stage(warehouse: Warehouse, stage: str) -> Iterator[ByDate]:
         "duration": f"{time.monotonic() - started:.3f}",
         "sent_at": datetime.now(timezone.utc).isoformat(),
     }
-    if facts:
-        lines = "".join(json.dumps({"run_date": day, **shared, **own}) + "\n" for day, own in sorted(facts.items()))
-        files.write_text(warehouse.spark, f"{warehouse.root}/stage_log/{stage}/{files.unique_name()}.json", lines)
+    for day, own in facts.items():
+        path = f"{warehouse.root}/stage_log/{stage}/{day}/{files.unique_name()}.json"
+        files.write_text(warehouse.spark, path, json.dumps({"run_date": day, **shared, **own}) + "\n")
     log.info("%s finished %d run dates in %s s", stage, len(facts), shared["duration"])
 
 
-def completions(warehouse: Warehouse, stage: str) -> ByDate:
-    """The latest completion event of a stage for each run date."""
-    spark, folder = warehouse.spark, f"{warehouse.root}/stage_log/{stage}"
-    texts = (files.read_text(spark, f"{folder}/{name}") for name in files.list_names(spark, folder))
-    events = (json.loads(line) for text in texts for line in text.splitlines())
-    return {event["run_date"]: event for event in events}
+def completions(warehouse: Warehouse, stage: str, run_dates: Iterable[str] | None = None) -> ByDate:
+    """The latest completion event of a stage for each of the given dates (None: all) that has one."""
+    spark, folder, latest = warehouse.spark, f"{warehouse.root}/stage_log/{stage}", {}
+    for day in files.list_names(spark, folder) if run_dates is None else run_dates:
+        if names := files.list_names(spark, f"{folder}/{day}"):
+            latest[day] = json.loads(files.read_text(spark, f"{folder}/{day}/{names[-1]}"))
+    return latest

@@ -9,7 +9,7 @@ from platewatch.functions.choices import first_match, using
 from platewatch.functions.documents import parse_json_object
 from platewatch.functions.numbers import plain_decimal
 from platewatch.functions.text import non_empty_lines, replace_all
-from platewatch.operators.rows import with_evaluated
+from platewatch.operators.rows import union_all, with_evaluated
 from platewatch.sources.csv_files import parse_record, record_lines
 
 CONFIG_SCHEMA = "top_n bigint, inspector_id string, month_year_tag string"
@@ -100,27 +100,22 @@ def diff_runs(reports: DataFrame) -> DataFrame:
     """Per pair of `<test>_run1.csv` and `<test>_run2.csv`: the ranks that differ and the records that only one has."""
 
     def run(name: str) -> DataFrame:
-        content = F.col("content")
-        named = _named_files(reports, f"_{name}.csv", "test_name")
-        return named.select("test_name", content.alias(f"{name}_content"), record_lines(content).alias(name))
-
-    ranks = (
-        run("run1")
-        .join(run("run2"), "test_name")
-        .select(
-            "test_name",
-            (F.col("run1_content") == F.col("run2_content")).alias("identical"),
-            F.posexplode_outer(F.arrays_zip("run1", "run2")).alias("index", "line"),
-        )
-    )
-    differs = ~F.col("line.run1").eqNullSafe(F.col("line.run2"))
-    by_rank = ranks.groupBy("test_name", "identical").agg(
-        F.count("line.run1").alias("rows_run1"),
-        F.count("line.run2").alias("rows_run2"),
+        content, digest = F.col("content"), f"{name}_digest"
+        named = with_evaluated(_named_files(reports, f"_{name}.csv", "test_name"), digest, F.sha2(content, 256))
+        return named.select("test_name", digest, F.posexplode_outer(record_lines(content)).alias("index", name))
+
+    digests = ("run1_digest", "run2_digest")
+    lines = union_all([run("run1"), run("run2")])
+    ranks = lines.groupBy("test_name", "index").agg(*(F.max(name).alias(name) for name in (*digests, "run1", "run2")))
+    differs = ~F.col("run1").eqNullSafe(F.col("run2"))
+    by_rank = ranks.groupBy("test_name").agg(
+        (F.max("run1_digest") == F.max("run2_digest")).alias("identical"),
+        F.count("run1").alias("rows_run1"),
+        F.count("run2").alias("rows_run2"),
         F.count_if(differs).alias("changed_ranks"),
         F.min(F.when(differs, F.col("index") + 1)).cast("bigint").alias("first_changed_rank"),
     )
-    signed = F.create_map(F.lit(1), F.col("line.run1"), F.lit(-1), F.col("line.run2"))
+    signed = F.create_map(F.lit(1), F.col("run1"), F.lit(-1), F.col("run2"))
     surplus = F.col("surplus")
     unpaired = (
         ranks.where(differs)
@@ -134,4 +129,5 @@ def diff_runs(reports: DataFrame) -> DataFrame:
             F.sum(F.greatest(-surplus, F.lit(0))).alias("only_in_run2"),
         )
     )
-    return by_rank.join(unpaired, "test_name", "left").fillna(0, ["only_in_run1", "only_in_run2"])
+    paired = by_rank.where(F.col("identical").isNotNull())
+    return paired.join(unpaired, "test_name", "left").fillna(0, ["only_in_run1", "only_in_run2"])
