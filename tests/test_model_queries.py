@@ -9,7 +9,7 @@ from platewatch.models.classifiers import Boosting, Classifier, Forest
 from platewatch.plans import models
 from platewatch.plans.catalog import all_queries
 from platewatch.plans.features_sql import LAG_FEATURES, MATRIX_CELLS, NEXT_LABELS, RISK_TRAINING_SET
-from platewatch.plans.shared_sql import with_split
+from platewatch.plans.shared_sql import CURRENT_INSPECTIONS, with_split
 from platewatch.plans.violations_sql import VIOLATION_TIERS
 from tests.support import area_under_curve, assert_same_rows, run_sql
 
@@ -94,10 +94,16 @@ def test_every_study_is_reported_on_its_own_held_out_rows(spark, learnable_dir):
         assert lines.roc_auc[lines.support.idxmax()] > 0.8
 
 
-def test_without_a_positive_label_the_first_candidate_forecasts_nothing(spark, learnable_dir):
-    rows = models.forecast_handwashing_violations(spark, learnable_dir).toPandas()
-    assert len(rows) == run_sql(f"FROM ({LAG_FEATURES}) WHERE {RESTAURANTS}", learnable_dir).num_rows
-    assert set(zip(rows.algorithm, rows.probability, rows.f1_forest)) == {("logistic", 0, 0)}
+def test_every_restaurant_inspection_is_labelled_or_forecast_by_the_best_candidate(spark, learnable_dir):
+    scored = models.forecast_handwashing_violations(spark, learnable_dir).toArrow()
+    cites = "list_has_any(coalesce(violation_codes, []), [5, 9, 10, 33, 34, 36, 61])::INT"
+    labels = f"""
+        SELECT inspection_id, label FROM ({LAG_FEATURES}) JOIN ({NEXT_LABELS}) USING (inspection_id)
+        LEFT JOIN (SELECT inspection_id AS next_inspection_id, {cites} AS label FROM {CURRENT_INSPECTIONS})
+        USING (next_inspection_id) WHERE {RESTAURANTS}"""
+    assert_same_rows(scored.select(["inspection_id", "label"]), run_sql(labels, learnable_dir))
+    rows = scored.to_pandas()
+    assert set("f1_" + rows.algorithm) == {rows.filter(like="f1_").iloc[0].idxmax()}
     assert ((rows.split == "forecast") == rows.label.isna()).all() and (rows.label.isna() == rows["rank"].notna()).all()
 
 
