@@ -22,13 +22,14 @@ from platewatch.sources import files
 
 # Working arrays are a few dozen times a slice, whatever the size of the partition. One value is never cut.
 SLICE_SIZE = 2 * 2**20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable in the session's Python workers, wherever they run."""
     if spark.sparkContext in _supplied_contexts:
         return
@@ -45,6 +46,16 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library and, unless the session names a size, let an Arrow batch be about one slice.
+
+    Spark's default batch of texts is tens of megabytes, of which a task holds several copies outside the heap.
+    """
+    _ship_library(spark)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, SLICE_SIZE * 15 // 16)
+
+
 def whole_text(column: str) -> Column:
     """A text column with null read as empty and bytes that are not UTF-8 as U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(column)), F.lit(""))
@@ -71,7 +82,7 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
 
     Only `source` travels to Python. `compute` gets a slice of it and returns one value per row and column.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -91,7 +102,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Replace each partition by the batches of columns that `compute` yields for it."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +124,7 @@ def map_slices(rows: DataFrame, sized: str, compute: Callable[[pa.RecordBatch],
 
 def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Replace the rows of each key by any number of rows. The caller bounds the size of a group."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(group: pa.Table) -> pa.Table:

@@ -27,7 +27,7 @@ from platewatch.llm.pieces import Memo, assemble_ids, cut_pieces
 from platewatch.llm.vocabulary import TokenizerFile, Vocabulary, pre_tokens
 
 # The full table of pairs has billions of cells, so it is filled on demand, up to this many.
-PAIR_TABLE_ENTRIES = 500_000
+PAIR_TABLE_ENTRIES = 340_000
 
 _NO_TOKEN = -1
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from platewatch.llm import arrays
 
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 340_000
 MEMO_PIECE_BYTES = 48
 
 # The first bytes of the UTF-8 sequences among which there is white space.
