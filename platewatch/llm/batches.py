@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Iterator
 from weakref import WeakSet
@@ -69,6 +70,22 @@ def free_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Let Arrow and numpy share one heap during a task, and give what is free in it back afterwards.
+
+    Workers outlive their tasks. Each allocator would otherwise keep its own high-water mark from stage to stage.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
@@ -77,7 +94,9 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
+def with_computed(
+    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str, slice_size: int = SLICE_SIZE
+) -> DataFrame:
     """Add the columns of `schema`, replacing any of the same name, computed from a text or list without nulls.
 
     Only `source` travels to Python. `compute` gets a slice of it and returns one value per row and column.
@@ -87,9 +106,10 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
     arrow_schema = to_arrow_schema(fields)
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for start, stop in spans(offsets_of(values), SLICE_SIZE):
-                yield _as_batch(compute(values[start:stop]), arrow_schema).to_struct_array()
+        with _returning_memory():
+            for values in batches:
+                for start, stop in spans(offsets_of(values), slice_size):
+                    yield _as_batch(compute(values[start:stop]), arrow_schema).to_struct_array()
 
     # The mark keeps the optimiser from copying the call into later filters, which would run it twice.
     call = F.arrow_udf(computed, fields).asNondeterministic()
@@ -106,7 +126,8 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(columns, arrow_schema) for columns in compute(batches))
+        with _returning_memory():
+            yield from (_as_batch(columns, arrow_schema) for columns in compute(batches))
 
     return rows.mapInArrow(mapped, schema)
 
@@ -128,6 +149,7 @@ def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns]
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_as_batch(compute(group), arrow_schema)])
+        with _returning_memory():
+            return pa.Table.from_batches([_as_batch(compute(group), arrow_schema)])
 
     return rows.groupBy(key).applyInArrow(mapped, schema)

@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.llm import arrays
-from platewatch.llm.batches import Columns, whole_text, with_computed
+from platewatch.llm.batches import SLICE_SIZE, Columns, whole_text, with_computed
 from platewatch.llm.pieces import Memo, assemble_ids, cut_pieces
 from platewatch.llm.vocabulary import TokenizerFile, Vocabulary, pre_tokens
 
-# The full table of pairs has billions of cells, so it is filled on demand, up to this many.
-PAIR_TABLE_ENTRIES = 340_000
+# The full table of pairs has billions of cells, so it is filled on demand. It and the memo of pieces hold this many.
+TABLE_ENTRIES = 170_000
 
+# Ids and decoded texts take several times the room of their text, on top of the tables.
+_SLICE_SIZE = SLICE_SIZE // 2
 _NO_TOKEN = -1
 
 
@@ -59,7 +61,7 @@ class Codec:
             self._shorter[token] = next((reachable[prefix] for prefix in prefixes if prefix in reachable), _NO_TOKEN)
         self._matcher.make_automaton()
         self._compatible: dict[int, bool] = {}
-        self._packed_ids: Memo[bytes] = Memo()
+        self._packed_ids: Memo[bytes] = Memo(TABLE_ENTRIES)
 
     def _stay_apart(self, left: int, right: int, until: float = inf) -> bool:
         """Whether no merge ranked below `until` crosses the seam while the two tokens form side by side.
@@ -99,7 +101,7 @@ class Codec:
             if fits and tokens:
                 pair = tokens[-1] * self._size + token
                 if (fits := compatible.get(pair)) is None:
-                    if len(compatible) >= PAIR_TABLE_ENTRIES:
+                    if len(compatible) >= TABLE_ENTRIES:
                         compatible.clear()
                     fits = compatible[pair] = self._stay_apart(tokens[-1], token)
             if fits:
@@ -155,4 +157,5 @@ def round_trip(documents: DataFrame, tokenizer_path: str | None = None) -> DataF
         ids = codec().encode(texts)
         return ids, codec().decode(ids)
 
-    return with_computed(documents, whole_text("text"), there_and_back, "token_ids array<int>, decoded string")
+    schema = "token_ids array<int>, decoded string"
+    return with_computed(documents, whole_text("text"), there_and_back, schema, _SLICE_SIZE)

@@ -38,9 +38,9 @@ def _folding_table() -> np.ndarray:
 def folded(points: np.ndarray) -> np.ndarray:
     """Letters, marks and digits in their plain lower-case form, and a space for every other character."""
     table = _folding_table()
-    result = table.take(points)
+    result = table[points]
     if result.all():
         return result
     for point in np.unique(points[result == 0]).tolist():
         table[point] = _fold(chr(point))
-    return table.take(points)
+    return table[points]

@@ -81,23 +81,23 @@ class LexiconTrie:
             better = (needed < edits[words]) | ((needed == edits[words]) & (term < terms[words]))
             terms[words[better]], edits[words[better]] = term, needed[better]
 
-        def visit(node: _Node, depth: int, words: np.ndarray, states: np.ndarray, swaps: np.ndarray) -> None:
-            for letter, child in node.children.items():
-                here, old = places[letter].take(words), states[: child.budget + 1]
-                advanced = old << 1
-                new = advanced & here
-                new[1:] |= old[:-1] | advanced[:-1] | (swaps[: child.budget] & (here << 1))
-                for spent in range(child.budget):
-                    new[spent + 1] |= new[spent] << 1
-                alive = np.flatnonzero(new[-1])
-                if not len(alive):
-                    continue
-                survivors, new = words[alive], new.take(alive, axis=1)
-                if child.term != NO_TERM:
-                    accept(child.term, survivors, new[: edit_budget(depth) + 1])
-                if child.children:
-                    visit(child, depth + 1, survivors, new, (old[:-1].take(alive, axis=1) << 2) & here[alive])
-
-        start = np.array([(2 << spent) - 1 for spent in range(MAX_EDITS + 1)], np.uint32)
-        visit(self._root, 1, np.arange(size), np.tile(start[:, None], size), np.zeros((MAX_EDITS, size), np.uint32))
+        start = np.array([[(2 << spent) - 1] for spent in range(MAX_EDITS + 1)], np.uint32)
+        everyone = np.arange(size), np.tile(start, size), np.zeros((MAX_EDITS, size), np.uint32)
+        edges = [(*edge, 1, everyone) for edge in self._root.children.items()]
+        while edges:
+            letter, node, depth, (words, states, swaps) = edges.pop()
+            here, old = places[letter].take(words), states[: node.budget + 1]
+            advanced = old << 1
+            new = advanced & here
+            new[1:] |= old[:-1] | advanced[:-1] | (swaps[: node.budget] & (here << 1))
+            for spent in range(node.budget):
+                new[spent + 1] |= new[spent] << 1
+            alive = np.flatnonzero(new[-1] != 0)
+            if not len(alive):
+                continue
+            words, new = words[alive], new.take(alive, axis=1)
+            if node.term != NO_TERM:
+                accept(node.term, words, new[: edit_budget(depth) + 1])
+            survivors = words, new, (old[:-1].take(alive, axis=1) << 2) & here[alive]
+            edges += [(*edge, depth + 1, survivors) for edge in node.children.items()]
         return terms, edits

@@ -50,7 +50,7 @@ def cut_pieces(texts: pa.Array, special: Collection[bytes]) -> Pieces:
     cuts[offsets] = True
     cuts[[edge for span in specials for edge in span]] = True
 
-    last_space = arrays.is_ascii_space(flat[:-1]) & _BEGINS_VISIBLE.take(flat[1:]) & ~cuts[1:-1]
+    last_space = arrays.is_ascii_space(flat[:-1]) & _BEGINS_VISIBLE[flat[1:]] & ~cuts[1:-1]
     is_letter = ((flat | 0x20) >= ord("a")) & ((flat | 0x20) <= ord("z"))
     cuts[:-2] |= last_space
     cuts[1:-1] |= (last_space & (flat[:-1] != 0x20)) | (is_letter[:-1] & ~is_letter[1:] & (flat[1:] < 0x80))
@@ -65,7 +65,8 @@ def cut_pieces(texts: pa.Array, special: Collection[bytes]) -> Pieces:
 class Memo(Generic[Value]):
     """Remembers what a function of many pieces gave for short ones. It starts afresh when it is full."""
 
-    def __init__(self) -> None:
+    def __init__(self, entries: int = MEMO_ENTRIES) -> None:
+        self._entries = entries
         self._known: dict[bytes, Value] = {}
 
     def look_up(self, pieces: list[bytes], compute: Callable[[list[bytes]], Iterable[Value]]) -> list[Value]:
@@ -74,9 +75,9 @@ class Memo(Generic[Value]):
         missing = [place for place, value in enumerate(values) if value is None]
         for place, value in zip(missing, compute([pieces[place] for place in missing]), strict=True):
             values[place] = value
-        if len(self._known) + len(missing) > MEMO_ENTRIES:
+        if len(self._known) + len(missing) > self._entries:
             self._known.clear()
-            missing = range(min(len(pieces), MEMO_ENTRIES))
+            missing = range(min(len(pieces), self._entries))
         short = (place for place in missing if len(pieces[place]) <= MEMO_PIECE_BYTES)
         self._known.update((pieces[place], values[place]) for place in short)
         return values

@@ -89,7 +89,7 @@ def count_texts(texts: pa.Array) -> Columns:
     counts = {
         "n_words": np.diff(words.offsets),
         "word_chars": over_words(pc.utf8_length(distinct)),
-        "n_symbols": arrays.count_per_item(_IS_SYMBOL.take(flat), offsets),
+        "n_symbols": arrays.count_per_item(_IS_SYMBOL[flat], offsets),
         "n_dup_lines": n_dup_lines,
         "n_repeat_words": arrays.count_per_item(_in_repeated_window(numbers), words.offsets),
         "n_lines": n_lines,

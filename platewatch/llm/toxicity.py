@@ -75,7 +75,8 @@ def _read_words(points: np.ndarray, offsets: np.ndarray) -> arrays.Words:
     letters = folded(points)
     table = np.zeros(ord("A") + 1, np.uint8)
     table[list(map(ord, LOOKALIKES))] = list(map(ord, LOOKALIKES.values()))
-    found = np.flatnonzero(table.take(points, mode="clip"))
+    found = np.flatnonzero((points > SPACE) & (points < len(table)))
+    found = found[table[points[found]] > 0]
     is_enclosed = (letters[found - 1] != SPACE) & (letters.take(found + 1, mode="clip") != SPACE)
     is_enclosed &= ~np.isin(found, offsets) & ~np.isin(found + 1, offsets)
     found = found[(letters[found] != SPACE) | is_enclosed]

@@ -68,9 +68,8 @@ def test_a_vocabulary_string_that_an_earlier_merge_cuts_is_not_a_whole_token():
     assert {text for text in whole if len(text) > 1} == {b"bc", b"ab"}
 
 
-def test_a_full_memo_starts_afresh(monkeypatch):
-    monkeypatch.setattr(pieces, "MEMO_ENTRIES", 3)
-    asked, memo = [], pieces.Memo()
+def test_a_full_memo_starts_afresh():
+    asked, memo = [], pieces.Memo(entries=3)
 
     def measure(missing: list[bytes]) -> list[int]:
         asked.append(missing)
