@@ -17,8 +17,10 @@ So any block can be decoded without those before it. See `shards` for the ranges
 from __future__ import annotations
 
 import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -30,7 +32,7 @@ from platewatch.llm import arrays, shards
 from platewatch.llm.batches import SLICE_SIZE, Columns, map_batches, map_slices, whole_text
 from platewatch.llm.huffman import CanonicalCode, block_sizes, code_lengths
 from platewatch.llm.pieces import Memo, assemble_ids, cut_pieces
-from platewatch.llm.vocabulary import TokenizerFile
+from platewatch.llm.vocabulary import TokenizerFile, pre_tokens, spell
 from platewatch.session import materialize
 
 MAGIC = b"PWTOKS01"
@@ -56,28 +58,23 @@ class TokenFileSettings:
 
 
 class LibraryEncoder:
-    """Encodes with the `tokenizers` library, which sees each distinct piece of text only once."""
+    """Encodes with the `tokenizers` library, whose model sees each distinct piece of text only once."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        tokenizer = Tokenizer.from_str(definition)
+        self._tokenize = tokenizer.model.tokenize
+        self._special = {added.content.encode(): token for token, added in tokenizer.get_added_tokens_decoder().items()}
         self._packed_ids: Memo[bytes] = Memo()
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(pieces), 1024):
-            words = [piece.decode() for piece in pieces[start : start + 1024]]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-            packed += arrays.to_list(arrays.as_binary(np.array(encoding.ids, np.int32), offsets))
-        return packed
+    def _encode_piece(self, piece: bytes) -> bytes:
+        if piece in self._special:
+            return array("i", [self._special[piece]]).tobytes()
+        return array("i", [token.id for text in pre_tokens(piece) for token in self._tokenize(spell(text))]).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset in them."""
         pieces = cut_pieces(texts, self._special)
-        return assemble_ids(pieces, self._packed_ids.look_up(pieces.distinct, self._encode_pieces))
+        return assemble_ids(pieces, self._packed_ids.look_up(pieces.distinct, partial(map, self._encode_piece)))
 
 
 def _tokenised(documents: DataFrame, file: TokenizerFile, end_id: int, id_type: np.dtype) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 from collections.abc import Callable
@@ -22,10 +23,16 @@ Tool = TypeVar("Tool")
 # The file spells each byte as one character: a visible Latin-1 byte as itself, the others in turn from U+0100.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {0x100 + turn: byte for turn, byte in enumerate(sorted(set(range(0x100)) - set(_VISIBLE)))}
+_CHARACTERS = "".join(map(chr, sorted([*_VISIBLE, *_BYTE_OF], key=lambda point: _BYTE_OF.get(point, point))))
 
 _PRE_TOKENIZER = ByteLevel(add_prefix_space=False)
 
 
+def spell(token: bytes) -> str:
+    """Bytes as the file and the library's model spell them."""
+    return codecs.charmap_decode(token, "strict", _CHARACTERS)[0]
+
+
 def _unspell(token: str) -> bytes:
     return token.translate(_BYTE_OF).encode("latin-1")
 
