@@ -23,15 +23,16 @@ BLOCKS = PARAGRAPHS | frozenset(
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY |= {"tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead", "tbody"}}
 
-# What markup says about an element: its tag, its ARIA role, or a word of its class or id.
+# What markup says about an element: its tag, its ARIA role or label, or a word of its class or id.
 CONTENT, BOILERPLATE, HIDDEN = "content", "boilerplate", "hidden"
+CONTENT_TAGS = frozenset(["article", "main"])
 BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 BOILERPLATE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot "
-    "footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice overlay pager "
-    "pagination popup promo recommended related replies reply respond search share sharing side sidebar signup "
-    "social sponsor sponsored subscribe teaser toolbar topbar widget".split()
+    "ad ads adsbygoogle adsense advert adverts advertisement advertising alert alertdialog banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
+    "discussion disqus foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter "
+    "notice overlay pager pagination popup promo recommended related replies reply respond search share sharing side "
+    "sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class that begins so describes the layout around an element or the topic of a post, not the element.
@@ -97,28 +98,32 @@ def _describe(tag: str, attribute_text: str) -> tuple[str, str | None]:
     classes = found.get("class", "")
     if tag in UNSEEN or "hidden" in found or _INVISIBLE_STYLE.search(found.get("style", "")):
         return classes, HIDDEN
-    if tag in BOILERPLATE_TAGS:
+    if tag in BOILERPLATE_TAGS or found.get("aria-hidden") == "true":
         return classes, BOILERPLATE
     # The id of a heading is made from its words, and says nothing about its role.
     names = [classes, found.get("role", ""), found.get("itemprop", ""), "" if tag in HEADINGS else found.get("id", "")]
-    return classes, _mark_of_names(" ".join(names)) or (CONTENT if tag in ("article", "main") else None)
+    # A longer label is a title rather than the name of a role.
+    if len(label := found.get("aria-label", "").split()) <= 2:
+        names += label
+    return classes, _mark_of_names(" ".join(names)) or (CONTENT if tag in CONTENT_TAGS else None)
 
 
 class _PageBuilder:
-    """Collects blocks while tags open and close. Only block, custom and hidden elements enter the tree."""
+    """Collects blocks while tags open and close. Only elements that are hidden or act as blocks enter the tree."""
 
     def __init__(self) -> None:
         self.top = Element("html", "", None, None, 0, 0)
         self.elements, self.blocks = [self.top], []
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._link_chars, self._hidden, self._in_link = 0, 0, False
+        self._link_chars, self._hidden, self._in_link, self._has_text = 0, 0, False, False
 
     def text(self, raw: str) -> None:
         if self._hidden:
             return
         decoded = _decode(raw)
         self._parts.append(decoded)
+        self._has_text |= not decoded.isspace()
         if self._in_link:
             self._link_chars += len(decoded.strip())
 
@@ -126,7 +131,13 @@ class _PageBuilder:
         if self._parts and not self._hidden:
             if text := " ".join("".join(self._parts).split()):
                 self.blocks.append(Block(text, self.top, min(self._link_chars, len(text))))
-            self._parts, self._link_chars = [], 0
+            self._parts, self._link_chars, self._has_text = [], 0, False
+
+    def _acts_as_block(self, tag: str, mark: str | None) -> bool:
+        """A marked custom element does, and so does inline boilerplate that stands outside running text."""
+        if "-" in tag:
+            return mark in (CONTENT, BOILERPLATE)
+        return mark == BOILERPLATE and not (self._has_text or self.top.tag in PARAGRAPHS or self._open["pre"])
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("html", "head", "body"):
@@ -142,10 +153,9 @@ class _PageBuilder:
         if tag in VOID or (tag not in BLOCKS and attributes.endswith("/")):
             return
         classes, mark = _describe(tag, attributes)
-        is_custom_block = "-" in tag and mark in (CONTENT, BOILERPLATE)
-        if is_custom_block:
+        if is_block := tag in BLOCKS or self._acts_as_block(tag, mark):
             self.end_block()
-        if tag in BLOCKS or mark == HIDDEN or is_custom_block or self._open[tag]:
+        if is_block or mark == HIDDEN or self._open[tag]:
             self.top = Element(tag, classes, mark, self.top, self.top.depth + 1, len(self.blocks))
             self.elements.append(self.top)
             self._open[tag] += 1

@@ -8,6 +8,7 @@ boilerplate, so a short or link-heavy line amid an article stays, and a stray se
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +23,17 @@ from pyspark.sql import functions as F
 
 from platewatch.llm import arrays
 from platewatch.llm.batches import Columns, map_slices, whole_text, with_computed
-from platewatch.llm.html_blocks import BOILERPLATE, CONTENT, HEADINGS, PARAGRAPHS, Block, Element, Page, parse_page
+from platewatch.llm.html_blocks import (
+    BOILERPLATE,
+    CONTENT,
+    CONTENT_TAGS,
+    HEADINGS,
+    PARAGRAPHS,
+    Block,
+    Element,
+    Page,
+    parse_page,
+)
 from platewatch.llm.logistic import fit_logistic
 from platewatch.llm.min_cut import source_side
 
@@ -47,6 +58,15 @@ MAX_SHAPE_ODDS = 6.0
 # Prose counts this many times in the container that the page's headline leads into.
 HEADLINE_FACTOR = 4
 
+# How pages word what is not the article, in English, German, French and Spanish.
+_OTHER_SECTION = re.compile(
+    r"[\W\d]*+(?:(?:readers?'? |user )?comments?|replies|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    r"|kommentare?|commentaires?|comentarios?)[\W\d]*+",
+    re.IGNORECASE,
+)
+_ADVERT_LABEL = re.compile(r"\W*+(?:advertisement|sponsored(?: content)?|anzeige|publicité|publicidad)\W*+", re.I)
+_LEGAL_LINE = re.compile(r"©|copyright (?:©|\(c\)|\d{4})|.{0,80}all rights reserved\W*\Z", re.IGNORECASE)
+
 _PARTS_OF_A_TEXT = PARAGRAPHS | frozenset("dl figure ol table tbody thead tr ul".split())
 _CAPACITY_UNITS = 8
 
@@ -74,11 +94,11 @@ def _held(totals: list[int], element: Element) -> int:
     return totals[element.stop] - totals[element.first]
 
 
-def _boilerplate(elements: list[Element], blocks: list[Block]) -> list[bool]:
+def _boilerplate(elements: list[Element], blocks: list[Block], article: Element | None = None) -> list[bool]:
     """Which blocks lie in an element that is marked as boilerplate.
 
-    A mark is ignored on a wrapper of the whole layout, such as a form around the page. The heading in an article's
-    own header belongs to the article.
+    A mark is ignored on a wrapper of the whole layout, such as a form around the page, and none reaches into
+    `article` from outside, as that of an unclosed menu would. The heading in an article's own header belongs to it.
     """
     prose = list(accumulate((len(block.text) - block.link_chars for block in blocks), initial=0))
     titles = list(accumulate((block.element.tag == "h1" for block in blocks), initial=0))
@@ -87,7 +107,9 @@ def _boilerplate(elements: list[Element], blocks: list[Block]) -> list[bool]:
         share = _held(prose, element) / max(prose[-1], 1)
         wraps_page = share > 0.6 and _held(titles, element) or (element.tag == "form" and share > 0.95)
         is_wrapper = wraps_page and element.tag in ("div", "form", "main", "article", "section")
-        if element.parent in marked or (element.mark == BOILERPLATE and not is_wrapper):
+        if element is article:
+            in_content.add(element)
+        elif element.parent in marked or (element.mark == BOILERPLATE and not is_wrapper):
             marked.add(element)
             is_header = element.tag == "header" or "header" in element.classes
             opens_article = is_header and element.parent in in_content
@@ -101,27 +123,90 @@ def _boilerplate(elements: list[Element], blocks: list[Block]) -> list[bool]:
     ]
 
 
-def _landmark(elements: list[Element], prose: list[int]) -> Element | None:
-    """The element that markup names as the content: the largest article, unless most of the prose is elsewhere."""
-    named = [element for element in elements if element.mark == CONTENT and _held(prose, element)]
-    largest = max(named, key=lambda element: (_held(prose, element), element.depth), default=None)
-    articles = (element for element in named if element.tag == "article")
-    article = max(articles, key=lambda element: _held(prose, element), default=None)
-    if article and 3 * _held(prose, article) >= _held(prose, largest):
-        return article
-    return largest if largest and (largest.tag == "main" or 4 * _held(prose, largest) >= prose[-1]) else None
+def _lies_directly_in(box: Element, element: Element) -> bool:
+    return element is box or (element.parent is box and element.stop - element.first == 1)
+
+
+def _announced(blocks: list[Block]) -> Iterator[int]:
+    """The blocks that a heading such as "3 comments" or a label such as "Advertisement" introduces, and that label.
+
+    A label that opens an element speaks for all of it. Amid the article, a heading speaks only for the boxes that
+    follow it, and for nothing if plain paragraphs do.
+    """
+    titles = list(accumulate((block.element.tag == "h1" for block in blocks), initial=0))
+    lengths, stop = list(accumulate((len(block.text) for block in blocks), initial=0)), 0
+    for number, block in enumerate(blocks):
+        box, is_heading = block.element, block.element.tag in HEADINGS
+        is_section = is_heading and _OTHER_SECTION.fullmatch(block.text)
+        if number < stop or box.tag == "h1" or not (is_section or _ADVERT_LABEL.fullmatch(block.text)):
+            continue
+        while box.parent and box.stop - box.first == 1:
+            box = box.parent
+        stop = number + 1
+        if box.first == number and not _held(titles, box) and (is_section or 3 * _held(lengths, box) < lengths[-1]):
+            stop = box.stop
+        while is_section and stop < box.stop and not _lies_directly_in(box, blocks[stop].element):
+            stop += 1
+        if not is_section or stop > number + 1:
+            yield from range(number, stop)
 
 
 def _headline(page: Page, is_marked: list[bool]) -> int | None:
-    """The block of the longest heading that the page's title repeats, or else of its last first-level heading."""
+    """The block of the longest heading that the page's title repeats, or else of its last first-level heading.
+
+    A marked heading loses ties, and counts only if it is no link and heads an article.
+    """
 
     def claim(number: int) -> tuple[int, bool]:
         block = page.blocks[number]
         is_repeated = page.title and (block.text in page.title or block.text.startswith(page.title))
         return len(block.text) if is_repeated else 0, block.element.tag == "h1"
 
-    headings = [n for n, block in enumerate(page.blocks) if block.element.tag in HEADINGS and not is_marked[n]]
-    return max((number for number in reversed(headings) if any(claim(number))), key=claim, default=None)
+    articles = (element for element in page.elements if element.tag in CONTENT_TAGS)
+    openers = {article.first for article in articles if article.stop - article.first > 1}
+    headings = [
+        number
+        for number, block in enumerate(page.blocks)
+        if block.element.tag in HEADINGS and (not is_marked[number] or (number in openers and not block.link_chars))
+    ]
+    claimed = (number for number in headings if any(claim(number)))
+    return max(claimed, key=lambda number: (claim(number), not is_marked[number], number), default=None)
+
+
+def _article_of(page: Page, headline: int | None) -> Element | None:
+    """The innermost `article` or `main` that holds the headline and something more."""
+    element = None if headline is None else page.blocks[headline].element
+    while element and not (element.tag in CONTENT_TAGS and element.stop - element.first > 1):
+        element = element.parent
+    return element
+
+
+def _replies(page: Page, article: Element | None, is_marked: list[bool]) -> Iterator[int]:
+    """The blocks of articles nested in one that has prose of its own, which is how HTML marks up comments."""
+    if not article or article.tag != "article":
+        return
+    own = (n for n in range(article.first, article.stop) if not is_marked[n] and page.blocks[n].element.tag == "p")
+    stop = next(own, article.stop) + 1
+    for element in page.elements:
+        if element.tag == "article" and stop <= element.first < article.stop:
+            yield from range(element.first, stop := element.stop)
+
+
+def _landmark(elements: list[Element], prose: list[int], headed: Element | None) -> Element | None:
+    """The element that markup names as the content: the largest article, unless most of the prose is elsewhere.
+
+    The prose of the `headed` article, which has the headline, counts `HEADLINE_FACTOR` times.
+    """
+
+    def weight(element: Element) -> int:
+        return _held(prose, element) * (HEADLINE_FACTOR if element is headed else 1)
+
+    named = [e for e in elements if (e.mark == CONTENT or e is headed) and _held(prose, e)]
+    largest = max(named, key=lambda element: (_held(prose, element), element.depth), default=None)
+    article = max((element for element in named if element.tag == "article"), key=weight, default=None)
+    if article and 3 * weight(article) >= _held(prose, largest):
+        return article
+    return largest if largest and (largest.tag == "main" or 4 * _held(prose, largest) >= prose[-1]) else None
 
 
 def _core(page: Page, scope: Element, prose: list[int], headline: int | None) -> set[int]:
@@ -148,16 +233,27 @@ def weigh_blocks(page: Page) -> list[BlockEvidence]:
     """What is known about each block before its neighbours are considered."""
     elements, blocks, _ = page
     is_marked = _boilerplate(elements, blocks)
+    headline = _headline(page, is_marked)
+    article = _article_of(page, headline)
+    if article and is_marked[headline]:
+        is_marked = _boilerplate(elements, blocks, article)
+    for number in [*_announced(blocks), *_replies(page, article, is_marked)]:
+        is_marked[number] = True
     lengths = (0 if marked else len(block.text) - block.link_chars for block, marked in zip(blocks, is_marked))
     prose = list(accumulate(lengths, initial=0))
-    landmark, headline = _landmark(elements, prose), _headline(page, is_marked)
+    landmark = _landmark(elements, prose, article)
     core = _core(page, landmark or elements[0], prose, headline)
 
     def markup_odds(number: int) -> float:
         if is_marked[number]:
             return IN_BOILERPLATE
-        if landmark and landmark.first <= number < landmark.stop:
-            return IN_ARTICLE if landmark.tag == "article" else IN_LANDMARK
+        is_inside = landmark and landmark.first <= number < landmark.stop
+        if is_inside and landmark.tag == "article":
+            return IN_ARTICLE
+        if _LEGAL_LINE.match(blocks[number].text):
+            return IN_BOILERPLATE
+        if is_inside:
+            return IN_LANDMARK
         return OUTSIDE_LANDMARK if landmark and number != headline else 0.0
 
     # Positive over a range of blocks if more than four fifths of its text lie in links.

@@ -17,6 +17,12 @@ LINES = ["A title", f"{prose(1, 60)}.", "Yes.", f"{prose(2, 40)}."]
 BODY = f"<h1>{LINES[0]}</h1>" + "".join(f"<p>{line}</p>" for line in LINES[1:])
 MENU = "<ul>" + "".join(f"<li><a href='/{number}'>{prose(number, 2)}</a>" for number in range(6)) + "</ul>"
 OTHER = f"{prose(3, 30)}."
+COMMENTS = "".join(f"<div><b>reader {number}</b><p>{prose(20 + number, 45)}.</p></div>" for number in range(6))
+
+
+def interrupted_by(insert: str) -> str:
+    return "<article>" + BODY.replace("</p>", f"</p>{insert}", 1) + "</article>"
+
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}</article>
@@ -36,6 +42,23 @@ LAYOUTS = {
     "inserts": f"""<article><header><h1>{LINES[0]}</h1><p>By someone</p></header><p>{LINES[1]}
         <div class="ad-slot">{OTHER}</div><p>{LINES[2]}<p hidden>{OTHER}<p>{LINES[3]}{MENU}
         <footer>Tags</footer></article><article><p>{OTHER[:60]}</p></article>""",
+    "comments under a heading": f"{MENU}<article>{BODY}<section><h3>Comments (6)</h3>{COMMENTS}</section></article>",
+    "comments beside the paragraphs": f"{MENU}<div>{BODY}<h3>6 Kommentare</h3>{COMMENTS}</div>",
+    "comments with a label": f"<article>{BODY}<section aria-label='Reader comments'>{COMMENTS}</section></article>",
+    "nested articles": f"<article>{BODY}<section>{f'<article><p>{OTHER}</article>' * 4}</section></article>",
+    "a comment longer than the article": f"<article>{BODY}</article><div><article><p>{OTHER * 9}</article></div>",
+    "inline advert": interrupted_by(f"<span class=advert>{OTHER}</span> <ins class=adsbygoogle>{OTHER}</ins>"),
+    "labelled advert": interrupted_by(f"<div class=x1><small>Advertisement</small><p>{OTHER}</p></div>"),
+    "empty advert slot": f"<div>{BODY.replace('</h1>', '</h1><div><div>- Advertisement -</div>')}</div></div>",
+    "decoration": interrupted_by(f"<div aria-hidden=true>{OTHER}</div>"),
+    "legal line": f"<body>{MENU}{BODY}<p>&copy; 2020 Example. All rights reserved.</p></body>",
+    "misleading wrapper": f"<div class=sidebar-layout><article>{BODY}</article></div><div id=comments>{COMMENTS}</div>",
+    "misleading wrapper, no h1": f"""<title>{LINES[0]}</title><div class=sidebar-left><div class=sidebar>{MENU}</div>
+        <article>{BODY.replace("h1", "h2")}</article></div>""",
+    "misleading class": f"<article class='post comments-open'>{BODY}</article><div id=comments>{COMMENTS}</div>",
+    "unclosed menu": f"<nav>{MENU}<article>{BODY}</article><footer>{OTHER}",
+    "unclosed header": f"<header><div>{MENU}</div><main>{BODY}</main><footer>{OTHER}",
+    "headed teaser": f"<div>{BODY}</div><aside><article><h1>Elsewhere</h1><p>{OTHER * 3}</article></aside>",
 }
 
 
@@ -63,6 +86,20 @@ def test_each_layout_gives_its_article(fitted, layout):
     assert main_text(LAYOUTS[layout]).split("\n") == main_text(LAYOUTS[layout], fitted).split("\n") == LINES
 
 
+@pytest.mark.parametrize(
+    ("insert", "lines"),
+    [
+        ("<h2>Comments</h2><p>They begin with a hash.</p>", ["Comments", "They begin with a hash."]),
+        ("<pre><span class=comment># add one</span> n += 1</pre>", ["# add one n += 1"]),
+        ("<div>See <a class=related href=/>this</a> as well.</div>", ["See this as well."]),
+        ("<table><tr><th>Comments<th>Likes<tr><td>3<td>4</table>", ["Comments", "Likes", "3", "4"]),
+    ],
+    ids=["section", "code", "link", "table"],
+)
+def test_content_that_only_sounds_like_boilerplate_stays(fitted, insert, lines):
+    assert main_text(interrupted_by(insert), fitted).split("\n") == [*LINES[:2], *lines, *LINES[2:]]
+
+
 def test_neighbours_keep_a_link_that_would_go_on_its_own():
     page = f"<div>{MENU}</div><div><p>{LINES[1]}<p><a href=/>Source</a><p>{LINES[3]}</div>"
     assert main_text(page).split("\n") == [LINES[1], "Source", LINES[3]]
