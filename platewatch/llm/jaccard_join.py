@@ -9,8 +9,8 @@ The join is size-aware (Deng, Tao and Li, 2018):
 4. Overlaps are counted exactly.
 
 Lists name *blocks* of like sets rather than single sets, and one task compares one pair of blocks. So a large
-group of near copies is spread over tasks of bounded size, and its pairs never become rows. Counting such a group's
-links still takes all pairs of its blocks. Finding only the groups does not: see `_with_crowds_joined`.
+group of near copies is spread over tasks of bounded size, and its pairs never become rows. Its close members are
+not even compared: see `_cliques` for counting their links, and `_stars` for finding only the groups.
 
 Input rows need `doc_id` and `text`; other columns are ignored. A null or blank text has the empty set, which links
 with nothing. Rows that share a `doc_id` are one document, for which the row with most shingles stands. A row
@@ -46,6 +46,8 @@ _TOP_FREQUENCY_CLASS = 31
 _LARGEST_BOUNDARY = 1024
 # A home of fewer blocks has so few pairs of them that it is not worth connecting in advance.
 _CROWD_BLOCKS = 4
+# A close copy hardly ever lacks this many of a core's shingles in a row. One that does is compared like any set.
+_NEARBY_HOMES = 16
 _MATRIX_CELLS = 2**21
 
 
@@ -300,17 +302,56 @@ def _forest(sets: DataFrame, pairs: DataFrame, settings: JoinSettings) -> DataFr
     return materialize(_report_links(sets, pairs, settings.percent, _as_forest, schema))
 
 
-def _with_crowds_joined(sets: DataFrame, settings: JoinSettings) -> tuple[DataFrame, list[DataFrame]]:
+def _crowded(sets: DataFrame) -> DataFrame:
+    return sets.where(F.col("parts") >= _CROWD_BLOCKS)
+
+
+def _stars(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A forest of the links within each crowded block and with its home's first. It does not count the others."""
+    crowded, partners = _crowded(sets), F.explode(F.array("block", _block(F.lit(0))))
+    return _forest(crowded, crowded.select("block", partners).toDF("left", "right").distinct(), settings)
+
+
+def _with_core(sets: DataFrame) -> DataFrame:
+    """The sets in or near a crowded home, with that home as `crowd` and its `core`.
+
+    The core has the shingles that most sets of the home have, so it is at most twice their mean size. A near copy
+    whose edit hit the home shingle lives at one of the core's next shingles, and is fetched from there.
+    """
+    postings = _crowded(sets).select(F.col("home").alias("crowd"), "parts", "peers", F.explode("ranked").alias("rank"))
+    usual = postings.groupBy(*postings.columns).count().where(2 * F.col("count") > F.col("parts") * F.col("peers"))
+    cores = materialize(usual.groupBy("crowd", "parts").agg(F.sort_array(F.collect_list("rank")).alias("core")))
+    nearby = F.slice(F.filter("core", lambda rank: rank >= F.col("crowd")), 1, _NEARBY_HOMES)
+    homes = cores.select("crowd", "parts", F.explode(nearby).alias("home"))
+    largest = homes.groupBy("home").agg(F.max(F.struct("parts", "crowd"))["crowd"].alias("crowd"))
+    return join_lookup(join_measured(sets, largest, ["home"], "inner"), cores.drop("parts"), ["crowd"], "inner")
+
+
+def _cliques(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A forest of the sets that are so close to a core that every two of them link, counting all those links.
+
+    Two sets that lack m and m' of a core's c shingles and have e and e' others share at least c - m - m' of at most
+    c + e + e'. So they link if neither uses up more than half of what the threshold allows.
+    """
+    core, held = F.size("core").cast("bigint"), F.size(F.array_intersect("ranked", "core")).cast("bigint")
+    used = 100 * core + settings.percent * F.col("n_shingles") - (100 + settings.percent) * held
+    close = _with_core(sets).where(2 * used <= (100 - settings.percent) * core)
+    members = materialize(close.select("crowd", F.col("set_id").alias("left"), "copies"))
+    totals = members.groupBy("crowd").agg(F.min("left").alias("right"), F.sum("copies").alias("total"))
+    n_links = (F.col("total") - F.col("copies")).alias("n_links")
+    return join_measured(members, totals, ["crowd"], "inner").select("left", "right", n_links)
+
+
+def _with_crowds_joined(
+    sets: DataFrame, settings: JoinSettings, connect: Callable[[DataFrame, JoinSettings], DataFrame]
+) -> tuple[DataFrame, list[DataFrame]]:
     """Connect most of each large group of near copies in linear time; return the regrouped sets and those edges.
 
-    Each block of a home that was cut is compared with itself and with the home's first block. The sets that this
-    connects become one side, so that they are compared only with outsiders afterwards.
+    The sets that `connect` joins become one side, so that they are compared only with outsiders afterwards.
     """
-    crowded = sets.where(F.col("parts") >= _CROWD_BLOCKS)
-    if crowded.isEmpty():
+    if _crowded(sets).isEmpty():
         return sets, []
-    partners = F.explode(F.array("block", _block(F.lit(0))))
-    forest = _forest(crowded, crowded.select("block", partners).toDF("left", "right").distinct(), settings)
+    forest = connect(sets, settings)
     known = join_measured(sets, connected_components(forest).toDF("set_id", "crowd"), ["set_id"])
     in_crowd = F.col("crowd").isNotNull()
     rehomed = known.withColumn("home", F.when(in_crowd, F.xxhash64("crowd")).otherwise(F.col("home")))
@@ -342,9 +383,8 @@ def near_duplicate_groups(
     `n_links`, and the same groups are found without comparing sets that are already connected.
     """
     members = _members(documents, settings)
-    sets, edges = _in_blocks(_with_home(_ranked_sets(documents, members, settings)), settings), []
-    if not count_links:
-        sets, edges = _with_crowds_joined(sets, settings)
+    sets = _in_blocks(_with_home(_ranked_sets(documents, members, settings)), settings)
+    sets, edges = _with_crowds_joined(sets, settings, _cliques if count_links else _stars)
     forest = union_all([*edges, _forest(sets, _candidate_blocks(sets, settings), settings)])
     counts = forest.groupBy(F.col("left").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
     linked = counts.join(connected_components(forest).toDF("set_id", "component_id"), "set_id")

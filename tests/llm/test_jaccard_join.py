@@ -93,20 +93,46 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark):
     assert tuples(only_groups) == [(*row[:3], 1) for row in expected]
 
 
-def test_grouping_a_crowd_of_near_copies_compares_few_pairs_of_blocks(spark, monkeypatch):
-    compared, forest = [], jaccard_join._forest
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs of blocks each step of a join compares."""
+    counts, forest = [], jaccard_join._forest
 
     def counting(sets, pairs, settings):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return forest(sets, pairs, settings)
 
     monkeypatch.setattr(jaccard_join, "_forest", counting)
+    return counts
+
+
+def test_grouping_a_crowd_of_near_copies_compares_few_pairs_of_blocks(spark, compared):
     crowd, blocks = documents(spark, [f"{prose(1)} copy{number}" for number in range(600)]), 60
     groups = near_duplicate_groups(crowd, JoinSettings(block_sets=600 // blocks), count_links=False)
     assert tuples(groups.groupBy("component_id").count()) == [(0, 600)]
     assert sum(compared) < 2 * blocks
 
 
+def test_the_links_of_close_copies_are_counted_without_comparing_any(spark, compared):
+    words = prose(1, 150).split()
+    crowd = documents(spark, [" ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]]) for n in range(600)])
+    groups = near_duplicate_groups(crowd, JoinSettings(block_sets=10))
+    assert tuples(groups.groupBy("component_id", "n_links").count()) == [(0, 599, 600)]
+    assert sum(compared) == 0
+
+
+def test_a_crowd_with_copies_and_a_loose_fringe_has_exact_link_counts(spark):
+    dice, texts = Random(5), []
+    for number in range(150):
+        words = prose(8, 130).split()
+        for _ in range(number % 5):
+            words[dice.randrange(130)] = dice.choice(["the", f"own{number}"])
+        texts += [" ".join(words)] * (1 + (number % 7 == 0))
+    ends = [end for link in all_links(list(map(shingles_of, texts)), 80) for end in link[:2]]
+    groups = near_duplicate_groups(documents(spark, texts), JoinSettings(block_sets=8))
+    assert tuples(groups, "doc_id", "n_links") == list(enumerate(np.bincount(ends, minlength=len(texts))))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     a, b, c = prose(1), prose(2), prose(3)
     rows = [(5, a), (2, a + " more"), (9, a), (7, b), (7, b), (8, "short"), (8, c), (None, a), (3, None), (4, None)]
