@@ -11,9 +11,9 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from platewatch.models import classifiers
+from platewatch.models import boosting, classifiers
 from platewatch.models.blocks import as_blocks, kept
-from platewatch.models.classifiers import Examples
+from platewatch.models.classifiers import Boosting, Examples
 from platewatch.models.levels import LevelEncoder
 from platewatch.models.network import Network
 from platewatch.models.perceptron import Perceptron
@@ -70,3 +70,21 @@ def test_the_networks_gradient_is_the_slope_of_its_loss(visits):
         step = np.random.default_rng(0).normal(0, 0.005, len(network.weights))
         above, below = (replace(network, weights=network.weights + way).mean_slope(blocks)[0] for way in (step, -step))
         assert (above - below) / 2 == pytest.approx(network.mean_slope(blocks)[1] @ step, rel=1e-2)
+
+
+def test_boosting_gives_mllibs_model_without_a_job_per_level_of_a_small_table(spark, visits):
+    examples = Examples.of(visits)
+    with at_most_jobs(spark, 4):
+        fitted = Boosting(trees=6, depth=3).fit(examples)
+    settings = {"maxIter": 6, "maxDepth": 3, "minInstancesPerNode": 20, "weightCol": "weight"}
+    expected = examples.fit(classification.GBTClassifier(**settings))
+    assert chances(fitted, visits) == pytest.approx(chances(expected, visits), abs=1e-8)
+    assert np.allclose(fitted.model.featureImportances, np.array(expected.model.featureImportances))
+
+
+def test_boosting_over_several_tasks_equals_boosting_in_one(visits, monkeypatch):
+    learner, examples = Boosting(trees=5, depth=3, row_share=0.8, feature_share=0.8), Examples.of(visits)
+    in_one = learner.fit(examples)
+    monkeypatch.setattr(classifiers, "MAX_ROWS_PER_TASK", 1500)
+    monkeypatch.setattr(boosting, "LINEAGE_TREES", 3)
+    assert chances(learner.fit(examples), visits) == chances(in_one, visits)
