@@ -88,3 +88,12 @@ def test_boosting_over_several_tasks_equals_boosting_in_one(visits, monkeypatch)
     monkeypatch.setattr(classifiers, "MAX_ROWS_PER_TASK", 1500)
     monkeypatch.setattr(boosting, "LINEAGE_TREES", 3)
     assert chances(learner.fit(examples), visits) == chances(in_one, visits)
+
+
+def test_rates_that_share_their_passes_give_the_models_of_separate_fits(spark, visits, monkeypatch):
+    learner, examples, rates = Boosting(trees=3, depth=2), Examples.of(visits), (0.01, 0.1, 0.5)
+    alone = [replace(learner, rate=rate).fit(examples) for rate in rates]
+    monkeypatch.setattr(classifiers, "MAX_ROWS_PER_TASK", 2000)
+    with at_most_jobs(spark, 3 * 2 + 2):
+        together = learner.fit_rates(examples, rates)
+    assert [chances(together[rate], visits) for rate in rates] == [chances(fitted, visits) for fitted in alone]
