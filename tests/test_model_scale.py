@@ -97,3 +97,18 @@ def test_rates_that_share_their_passes_give_the_models_of_separate_fits(spark, v
     with at_most_jobs(spark, 3 * 2 + 2):
         together = learner.fit_rates(examples, rates)
     assert [chances(together[rate], visits) for rate in rates] == [chances(fitted, visits) for fitted in alone]
+
+
+def test_the_forest_ranks_as_well_as_mllibs_in_any_layout_and_is_saved_compactly(visits, warehouse, monkeypatch):
+    examples, unseen = Examples.of(visits.where("id < 3000")), visits.where("id >= 3000")
+    fitted = Forest().fit(examples)
+    settings = {"numTrees": 100, "maxDepth": 30, "minInstancesPerNode": 50, "weightCol": "weight", "seed": 1}
+    expected = examples.fit(classification.RandomForestClassifier(**settings))
+    both = expected.score(fitted.score(unseen, "own"), "mllib").select("label", "own", "mllib").toPandas()
+    assert area_under_curve(both, "own") > area_under_curve(both, "mllib") - 0.01
+    assert (both.own - both.mllib).abs().mean() < 0.03
+    assert sum(array.nbytes for array in fitted.model.arrays().values()) < 25 * fitted.model.totalNumNodes
+
+    monkeypatch.setattr(classifiers, "ROWS_PER_TASK", 1000)
+    classifiers.save_bundle(warehouse.output("model"), {"forest": Forest().fit(examples)})
+    assert chances(classifiers.load_bundle(warehouse.output("model"))[0]["forest"], unseen) == chances(fitted, unseen)
