@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from platewatch.models import boosting, classifiers
 from platewatch.models.blocks import as_blocks, kept
-from platewatch.models.classifiers import Boosting, Examples
+from platewatch.models.classifiers import Boosting, Examples, Forest, Logistic
 from platewatch.models.levels import LevelEncoder
 from platewatch.models.network import Network
 from platewatch.models.perceptron import Perceptron
@@ -112,3 +112,14 @@ def test_the_forest_ranks_as_well_as_mllibs_in_any_layout_and_is_saved_compactly
     monkeypatch.setattr(classifiers, "ROWS_PER_TASK", 1000)
     classifiers.save_bundle(warehouse.output("model"), {"forest": Forest().fit(examples)})
     assert chances(classifiers.load_bundle(warehouse.output("model"))[0]["forest"], unseen) == chances(fitted, unseen)
+
+
+@pytest.mark.parametrize("balanced", [True, False])
+def test_the_logistic_minimum_takes_a_few_passes_and_is_that_of_wide_rows(spark, visits, monkeypatch, balanced):
+    rows = visits.drop("features")
+    rows = LevelEncoder.fit(rows, ["small", "area"]).transform(rows)
+    examples = Examples.of(rows)
+    with at_most_jobs(spark, 12):
+        fitted = Logistic(balanced).fit(examples)
+    monkeypatch.setattr(classifiers, "MAX_NEWTON_FEATURES", 0)
+    assert chances(fitted, rows) == pytest.approx(chances(Logistic(balanced).fit(examples), rows), abs=1e-5)
