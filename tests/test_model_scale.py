@@ -11,7 +11,7 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from platewatch.models import boosting, classifiers
+from platewatch.models import boosting, classifiers, explain
 from platewatch.models.blocks import as_blocks, kept
 from platewatch.models.classifiers import Boosting, Examples, Forest, Logistic
 from platewatch.models.levels import LevelEncoder
@@ -123,3 +123,18 @@ def test_the_logistic_minimum_takes_a_few_passes_and_is_that_of_wide_rows(spark,
         fitted = Logistic(balanced).fit(examples)
     monkeypatch.setattr(classifiers, "MAX_NEWTON_FEATURES", 0)
     assert chances(fitted, rows) == pytest.approx(chances(Logistic(balanced).fit(examples), rows), abs=1e-5)
+
+
+def test_leaf_masks_give_the_contributions_of_scoring_every_step(visits, monkeypatch):
+    rows = visits.withMetadata("features", {})
+    fitted = Boosting(trees=3, depth=8, min_leaf_rows=2).fit(Examples.of(rows))
+    assert fitted.model.totalNumNodes > 3 * 128
+
+    def contributions() -> np.ndarray:
+        cells = explain.shapley_contributions(fitted, rows.where("id < 20"), rows, "abcdefghijklm", 8, pairs=2)
+        return np.array(cells.orderBy("inspection_id", "feature").select("score", "contribution").collect())
+
+    masked = contributions()
+    monkeypatch.setattr(explain, "_masked_changes", explain._stepwise_changes)
+    assert masked.shape == (20 * 13, 2)
+    assert masked == pytest.approx(contributions(), abs=1e-12)
