@@ -11,12 +11,13 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from platewatch.models import boosting, classifiers, explain
+from platewatch.models import boosting, classifiers, explain, next_violation
 from platewatch.models.blocks import as_blocks, kept
 from platewatch.models.classifiers import Boosting, Examples, Forest, Logistic
 from platewatch.models.levels import LevelEncoder
 from platewatch.models.network import Network
 from platewatch.models.perceptron import Perceptron
+from platewatch.operators.business_history import LAG_FEATURES
 from platewatch.session import materialize
 from tests.support import area_under_curve
 
@@ -138,3 +139,10 @@ def test_leaf_masks_give_the_contributions_of_scoring_every_step(visits, monkeyp
     monkeypatch.setattr(explain, "_masked_changes", explain._stepwise_changes)
     assert masked.shape == (20 * 13, 2)
     assert masked == pytest.approx(contributions(), abs=1e-12)
+
+
+def test_a_segments_rows_are_not_shuffled_to_meet_their_zip_rates(visits, as_if_large):
+    rows = visits.drop("features").withColumns(dict.fromkeys(LAG_FEATURES, F.col("small")) | {"zip": F.col("area")})
+    _, encoded = next_violation._fit_with_zip_rate(Boosting(trees=1, depth=1), rows.where("id < 3000"), rows)
+    assert "BroadcastHashJoin" in encoded._jdf.queryExecution().executedPlan().toString()
+    assert encoded.where("zip_rate BETWEEN 0.2 AND 0.8").count() == visits.count()
