@@ -146,3 +146,8 @@ def test_a_segments_rows_are_not_shuffled_to_meet_their_zip_rates(visits, as_if_
     _, encoded = next_violation._fit_with_zip_rate(Boosting(trees=1, depth=1), rows.where("id < 3000"), rows)
     assert "BroadcastHashJoin" in encoded._jdf.queryExecution().executedPlan().toString()
     assert encoded.where("zip_rate BETWEEN 0.2 AND 0.8").count() == visits.count()
+
+
+def test_large_boosted_fits_use_spare_cores_and_overfill_no_task(spark, visits):
+    tasks = [Examples(visits, half, half).boosting_tasks() for half in (125_000, 300_000, 10**9)]
+    assert tasks == [1, np.clip(spark.sparkContext.defaultParallelism, 3, 9), 8000]
