@@ -11,12 +11,13 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from platewatch.models import boosting, classifiers, explain, next_violation
+from platewatch.models import boosting, classifiers, explain, forest, next_violation
 from platewatch.models.blocks import as_blocks, kept
 from platewatch.models.classifiers import Boosting, Examples, Forest, Logistic
 from platewatch.models.levels import LevelEncoder
 from platewatch.models.network import Network
 from platewatch.models.perceptron import Perceptron
+from platewatch.models.trees import BinnedRows, Bins, Splits, Tree
 from platewatch.operators.business_history import LAG_FEATURES
 from platewatch.session import materialize
 from tests.support import area_under_curve
@@ -151,3 +152,30 @@ def test_a_segments_rows_are_not_shuffled_to_meet_their_zip_rates(visits, as_if_
 def test_large_boosted_fits_use_spare_cores_and_overfill_no_task(spark, visits):
     tasks = [Examples(visits, half, half).boosting_tasks() for half in (125_000, 300_000, 10**9)]
     assert tasks == [1, np.clip(spark.sparkContext.defaultParallelism, 3, 9), 8000]
+
+
+def random_rows(level_counts: list[int], size: int) -> tuple[Bins, BinnedRows]:
+    """Made-up binned rows of a fine number, a constant one, six flags and the texts."""
+    bins = Bins([np.arange(31.0), np.arange(0.0), *[np.arange(1.0)] * 6], level_counts)
+    chance = np.random.default_rng(0)
+    codes = chance.integers(bins.sizes[:, None], size=(len(bins.sizes), size)).astype(bins.code.dtype)
+    labels, lots = chance.integers(2, size=size, dtype=np.uint8), chance.integers(2**32, size=size, dtype=np.uint32)
+    return bins, BinnedRows(codes, labels, lots)
+
+
+def test_a_forests_rows_reach_their_leaves_in_one_step_per_level_and_finished_ones_are_dropped():
+    (bins, block), chance = random_rows([3], 1001), np.random.default_rng(0)
+    tree, nodes, reached = Tree.leaf(), np.zeros(1, int), forest._at_roots(1, block)[1][0]
+    drawn = np.flatnonzero(np.unpackbits(reached.bits))
+    for level in range(6):
+        parents = nodes[level > 2 :]
+        size = len(parents)
+        splits = Splits(parents, chance.choice(np.flatnonzero(bins.span), size), np.ones(size), np.zeros((size, 2)))
+        opened = np.arange(int(level > 1), 2 * size)
+        reached = reached.after(forest._Step.of(nodes, splits, opened), bins, block.codes)
+        nodes, tree = len(tree.split) + opened, tree.grown(splits)
+        leaves = bins.leaves(tree.split, block.codes, drawn)
+        is_open = np.isin(leaves, nodes)
+        assert np.array_equal(np.flatnonzero(np.unpackbits(reached.bits)), drawn[is_open])
+        assert np.array_equal(nodes[reached.slots], leaves[is_open])
+    assert 0 < len(reached.slots) < len(drawn)
