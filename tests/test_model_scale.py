@@ -17,7 +17,7 @@ from platewatch.models.classifiers import Boosting, Examples, Forest, Logistic
 from platewatch.models.levels import LevelEncoder
 from platewatch.models.network import Network
 from platewatch.models.perceptron import Perceptron
-from platewatch.models.trees import BinnedRows, Bins, Splits, Tree
+from platewatch.models.trees import BinnedRows, Bins, Growth, Splits, Tree
 from platewatch.operators.business_history import LAG_FEATURES
 from platewatch.session import materialize
 from tests.support import area_under_curve
@@ -179,3 +179,18 @@ def test_a_forests_rows_reach_their_leaves_in_one_step_per_level_and_finished_on
         assert np.array_equal(np.flatnonzero(np.unpackbits(reached.bits)), drawn[is_open])
         assert np.array_equal(nodes[reached.slots], leaves[is_open])
     assert 0 < len(reached.slots) < len(drawn)
+
+
+@pytest.mark.parametrize("levels", [70, 300])
+def test_boosting_counts_packed_columns_as_it_would_each_alone(levels):
+    (bins, block), everyone = random_rows([3, 0, levels], 70_000), np.arange(70_000)
+    margins = boosting._Margins.start(boosting.Course(Growth(bins, (1.0, 1.0), 3, 1), 1, [0.1], 1.0, 1.0), block)
+    assert len(margins.rows.codes) == 3
+
+    for split, nodes in (([0], [0]), ([bins.starts[3] + 1, 17, bins.starts[8] + 2, 0, 0, 0, 0], [4, 6])):
+        (sums,) = margins.histograms([(np.array(split), np.array(nodes))])
+        leaves = bins.leaves(np.array(split), block.codes, everyone)
+        for label, slot in np.ndindex(2, len(nodes)):
+            own = block.codes[:, (leaves == nodes[slot]) & (block.labels == label)] + bins.starts[:, None]
+            counts = np.bincount(own.ravel(), minlength=len(bins.code))
+            assert np.array_equal(sums[:, label, slot], [counts, counts / boosting.UNIT])
