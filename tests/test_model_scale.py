@@ -194,3 +194,9 @@ def test_boosting_counts_packed_columns_as_it_would_each_alone(levels):
             own = block.codes[:, (leaves == nodes[slot]) & (block.labels == label)] + bins.starts[:, None]
             counts = np.bincount(own.ravel(), minlength=len(bins.code))
             assert np.array_equal(sums[:, label, slot], [counts, counts / boosting.UNIT])
+
+
+def test_fits_that_run_side_by_side_divide_the_cores(spark, visits):
+    examples, cores = Examples(visits, 300_000, 300_000), spark.sparkContext.defaultParallelism
+    assert classifiers.side_by_side(spark, [examples.boosting_tasks] * 5) == [np.clip(np.ceil(cores / 5), 3, 9)] * 5
+    assert examples.boosting_tasks() == np.clip(cores, 3, 9)
