@@ -200,3 +200,17 @@ def test_fits_that_run_side_by_side_divide_the_cores(spark, visits):
     examples, cores = Examples(visits, 300_000, 300_000), spark.sparkContext.defaultParallelism
     assert classifiers.side_by_side(spark, [examples.boosting_tasks] * 5) == [np.clip(np.ceil(cores / 5), 3, 9)] * 5
     assert examples.boosting_tasks() == np.clip(cores, 3, 9)
+
+
+@pytest.mark.parametrize(("levels", "is_swept"), [(70, True), (3000, False)])
+def test_a_forest_counts_all_levels_of_a_text_in_one_sweep_unless_they_outnumber_the_rows(levels, is_swept):
+    (bins, block), chance = random_rows([3, 0, 1, levels], 2000), np.random.default_rng(1)
+    front = forest._Front(np.arange(20), forest._draw_features(chance, 20, bins.width, 9))
+    slots, copies = chance.integers(20, size=2000), chance.integers(1, 4, size=2000, dtype=np.int32)
+    drawn = forest._Drawn(np.arange(2000), slots, block.labels, copies)
+    assert set(forest._count_whole_texts(bins, front, block.codes, drawn)[1][front.features >= 12]) == {is_swept}
+
+    (before, sizes, starts), counts = front.cells(bins), forest._count_cells(bins, front, block.codes, drawn)
+    code = block.codes[bins.column[before[slots]], drawn.rows[:, None]].astype(int) - bins.code[before[slots]]
+    cells = 2 * (starts[slots] + code * ((0 < code) & (code < sizes[slots]))) + block.labels[:, None]
+    assert np.array_equal(counts, np.bincount(cells.ravel(), np.repeat(copies, 9), len(counts)))
