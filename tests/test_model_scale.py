@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from dataclasses import replace
+from hashlib import md5
 from uuid import uuid4
 
 import numpy as np
@@ -19,6 +20,7 @@ from platewatch.models.network import Network
 from platewatch.models.perceptron import Perceptron
 from platewatch.models.trees import BinnedRows, Bins, Growth, Splits, Tree
 from platewatch.operators.business_history import LAG_FEATURES
+from platewatch.operators.sampling import with_split
 from platewatch.session import materialize
 from tests.support import area_under_curve
 
@@ -214,3 +216,12 @@ def test_a_forest_counts_all_levels_of_a_text_in_one_sweep_unless_they_outnumber
     code = block.codes[bins.column[before[slots]], drawn.rows[:, None]].astype(int) - bins.code[before[slots]]
     cells = 2 * (starts[slots] + code * ((0 < code) & (code < sizes[slots]))) + block.labels[:, None]
     assert np.array_equal(counts, np.bincount(cells.ravel(), np.repeat(copies, 9), len(counts)))
+
+
+def test_an_exact_split_leaves_most_rows_where_they_are(visits):
+    placed = materialize(visits.select("inspection_id", "label", F.spark_partition_id().alias("origin")))
+    rows = materialize(with_split(placed, ["label"])).withColumn("task", F.spark_partition_id()).toPandas()
+    by_label = rows.inspection_id.map(lambda key: md5(f"42:{key}".encode()).hexdigest()).groupby(rows.label)
+    rank, size = 100 * by_label.rank(), by_label.transform("size")
+    assert list(rows.split) == list(np.select([rank <= 70 * size, rank <= 85 * size], ["train", "validation"], "test"))
+    assert (rows.task == rows.origin).mean() > 0.9
