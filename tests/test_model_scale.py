@@ -12,7 +12,7 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from platewatch.models import boosting, classifiers, explain, forest, next_violation
+from platewatch.models import boosting, classifiers, explain, forest, next_violation, risk
 from platewatch.models.blocks import as_blocks, kept
 from platewatch.models.classifiers import Boosting, Examples, Forest, Logistic
 from platewatch.models.levels import LevelEncoder
@@ -20,6 +20,7 @@ from platewatch.models.network import Network
 from platewatch.models.perceptron import Perceptron
 from platewatch.models.trees import BinnedRows, Bins, Growth, Splits, Tree
 from platewatch.operators.business_history import LAG_FEATURES
+from platewatch.operators.place_history import RISK_FEATURES
 from platewatch.operators.sampling import with_split
 from platewatch.session import materialize
 from tests.support import area_under_curve
@@ -225,3 +226,10 @@ def test_an_exact_split_leaves_most_rows_where_they_are(visits):
     rank, size = 100 * by_label.rank(), by_label.transform("size")
     assert list(rows.split) == list(np.select([rank <= 70 * size, rank <= 85 * size], ["train", "validation"], "test"))
     assert (rows.task == rows.origin).mean() > 0.9
+
+
+def test_the_classes_of_risk_examples_are_counted_without_reading_their_vectors(visits):
+    columns = dict.fromkeys(RISK_FEATURES, F.col("small")) | {"future_fail": F.col("label")}
+    sizes = risk.risk_examples(visits.withColumns(columns)).groupBy("label").count()
+    assert "ReadSchema: struct<label:int>" in sizes._jdf.queryExecution().executedPlan().toString()
+    assert sorted(sizes.collect()) == sorted(visits.groupBy("label").count().collect())
