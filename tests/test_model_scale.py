@@ -233,3 +233,12 @@ def test_the_classes_of_risk_examples_are_counted_without_reading_their_vectors(
     sizes = risk.risk_examples(visits.withColumns(columns)).groupBy("label").count()
     assert "ReadSchema: struct<label:int>" in sizes._jdf.queryExecution().executedPlan().toString()
     assert sorted(sizes.collect()) == sorted(visits.groupBy("label").count().collect())
+
+
+@pytest.mark.parametrize("learner", [Logistic(), Forest(trees=3, depth=4), Boosting(trees=3)])
+def test_encoding_a_batch_at_a_time_gives_the_model_of_vectors_built_per_row(visits, learner):
+    rows = visits.drop("features").withColumn("empty", F.lit(None).cast("string"))
+    encoder = LevelEncoder.fit(rows.where("area <> '5'"), ["empty", "small", "area", "far"]).without_baselines()
+    vectors, deferred = encoder.transform(rows), encoder.transform(rows, deferred=True)
+    assert "UDF" not in deferred._jdf.queryExecution().executedPlan().toString()
+    assert chances(learner.fit(Examples.of(deferred)), deferred) == chances(learner.fit(Examples.of(vectors)), vectors)
