@@ -242,3 +242,13 @@ def test_encoding_a_batch_at_a_time_gives_the_model_of_vectors_built_per_row(vis
     vectors, deferred = encoder.transform(rows), encoder.transform(rows, deferred=True)
     assert "UDF" not in deferred._jdf.queryExecution().executedPlan().toString()
     assert chances(learner.fit(Examples.of(deferred)), deferred) == chances(learner.fit(Examples.of(vectors)), vectors)
+
+
+def test_segment_models_keep_no_row_by_row_copy_of_their_features(visits, monkeypatch):
+    rows = visits.drop("features").withColumns(dict.fromkeys(LAG_FEATURES, F.col("small")) | {"zip": F.col("area")})
+    checkpoint, widths = type(rows).checkpoint, []
+    monkeypatch.setattr(type(rows), "checkpoint", lambda self: widths.append(len(self.columns)) or checkpoint(self))
+    segmented = rows.withColumn("segment", F.when(F.col("id") < 1000, "").otherwise("long/" * 100))
+    scored = next_violation.predict_per_segment(segmented, Boosting(trees=1, depth=1))
+    assert dict(scored.groupBy("segment").count().collect()) == {"": 1000, "long/" * 100: 3000}
+    assert max(widths) < len(LAG_FEATURES)
