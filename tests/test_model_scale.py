@@ -22,6 +22,8 @@ from platewatch.models.trees import BinnedRows, Bins, Growth, Splits, Tree
 from platewatch.operators.business_history import LAG_FEATURES
 from platewatch.operators.place_history import RISK_FEATURES
 from platewatch.operators.sampling import with_split
+from platewatch.operators.timeline import Timeline
+from platewatch.plans import models
 from platewatch.session import materialize
 from tests.support import area_under_curve
 
@@ -252,3 +254,15 @@ def test_segment_models_keep_no_row_by_row_copy_of_their_features(visits, monkey
     scored = next_violation.predict_per_segment(segmented, Boosting(trees=1, depth=1))
     assert dict(scored.groupBy("segment").count().collect()) == {"": 1000, "long/" * 100: 3000}
     assert max(widths) < len(LAG_FEATURES)
+
+
+def test_the_six_studies_line_up_the_histories_once_and_get_their_own_rows(spark, learnable_dir, monkeypatch):
+    annotate, calls = Timeline.annotate, []
+    monkeypatch.setattr(Timeline, "annotate", lambda *given: calls.append(given) or annotate(*given))
+    for name in ("predict_with_trees", "predict_with_network", "predict_with_logistic", "predict_per_segment"):
+        monkeypatch.setattr(next_violation, name, lambda rows, *_, name=name: rows.withColumn("method", F.lit(name)))
+    monkeypatch.setattr(models.assessment, "assess_studies", dict)
+    studied = models.evaluate_next_violation_studies(spark, learnable_dir)
+    assert (len(studied), len(calls)) == (6, 1)
+    for study, rows in studied.items():
+        assert sorted(rows.collect()) == sorted(getattr(models, study)(spark, learnable_dir).collect())
