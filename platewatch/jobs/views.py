Shuffle inspections, not mentions, in build_violation_views

Symptom: build_violation_views wrote and read 290 MB of shuffle for 37 MB of inspections.
Evidence: The site and business views made 153 and 90 MB of that. They sent names and addresses once per code, in 3.2 and 2.9 million rows for 1.4 million inspections.
Fix: Shuffle each inspection once by site or business and explode its codes afterwards. Hot keys are still counted where they are read. facility_map shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 469 -> 527 s, shuffle 3.03 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.51 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 386 MB; at 6 GB of input CPU 3390 -> 1994 s, shuffle 17.21 -> 7.22 GB, spill 8.83 -> 2.90 GB, read 4.54 -> 9.14 GB, longest task 54 -> 21 s, peak JVM execution memory of a task 885 -> 738 MB; with hot keys, at 1 GB of input CPU 497 -> 486 s, shuffle 2.91 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.43 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 386 MB.

@@ -39,7 +39,7 @@ def create_views(inspections: DataFrame, sheet: DataFrame) -> list[str]:
         "violation_code_by_facility_category": per_category,
         "violation_facility_labeled": violations.with_label(per_category, sheet),
         "violation_by_zip": violations.code_counts(inspections, "zip"),
-        "violation_by_facility": violations.code_counts(inspections, *violations.BUSINESS),
+        "violation_by_facility": violations.facility_counts(inspections, *violations.BUSINESS),
         "violation_by_facility_map": violations.site_counts(inspections),
         "violation_correlation_view": cooccurrence.code_pairs(inspections),
         "violation_cooccurrence_labeled_top10": cooccurrence.top_code_pairs(inspections, per_code, sheet),

@@ -1,7 +1,7 @@
-"""Finding the keys that are too large for one task, and joining on them.
+"""Finding the keys that are too large for one task, and joining and grouping on them.
 
-Hot keys are estimated from a sample of bounded size. The estimate only decides how the work is spread:
-results are the same for any sample.
+Hot keys are estimated from a bounded number of sampled rows or hash buckets. The estimate only decides how the
+work is spread: results are the same for any estimate.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ DEFAULT_MIN_SLICE_ROWS = 25_000
 SLICES_PER_TASK = 4
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 50
+BUCKETS_PER_SLICE = 8
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_HASHED_ROW = 64
@@ -51,6 +52,28 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key_hash: count // SAMPLES_PER_SLICE + 1 for key_hash, count in hot.collect()}
 
 
+def gather_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into two parts that share no key: ordinary keys, each gathered in one task, and hot ones.
+
+    The first part can be exploded and grouped by `keys` and more without another shuffle. The second stays
+    where it was read, so a grouping reduces it before its shuffle. A key is hot if its hash bucket holds more
+    than a slice, which fewer than `MAX_SLICES` buckets can do.
+
+    The keys are read once more for this, and the rows too if any key is hot. Materialise a costly input first.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    slices = min(SLICES_PER_TASK * tasks, MAX_SLICES)
+    bucket = F.pmod(F.hash(*keys), F.lit(BUCKETS_PER_SLICE * slices))
+    sizes = rows.groupBy(bucket.alias("_bucket")).count()
+    hot = F.broadcast(sizes.where(F.col("count") * slices > sizes.agg(F.sum("count")).scalar()).select("_bucket"))
+    # With plain equality Spark would add a null filter to the semi join alone, and so count the buckets twice.
+    is_hot = bucket.eqNullSafe(F.col("_bucket"))
+    # Sorted keys compress better in the shuffle.
+    ordinary = rows.join(hot, is_hot, "left_anti").sortWithinPartitions(*keys)
+    # A task will hold the partial and the final hash table of the grouping, so it gets half the usual keys.
+    return ordinary.repartition(2 * tasks, *keys), rows.join(hot, is_hot, "left_semi")
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", measure: DataFrame | None = None
 ) -> DataFrame:

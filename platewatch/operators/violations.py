@@ -20,6 +20,7 @@ from platewatch.functions.codes import cites_any, code_label
 from platewatch.functions.numbers import or_zero, rounded_ratio
 from platewatch.operators.ranking import top_per_group, top_ranked, with_position
 from platewatch.operators.rows import first_per_key, union_all
+from platewatch.operators.skew import gather_keys
 
 ALL = "all"
 COUNT = "violation_count"
@@ -37,6 +38,15 @@ def code_counts(inspections: DataFrame, *by: str) -> DataFrame:
     return mentions(inspections, *by).groupBy(*by, "code").agg(F.count("*").alias(COUNT))
 
 
+def facility_counts(inspections: DataFrame, *by: str) -> DataFrame:
+    """As `code_counts`, for `by` columns whose values mostly have few inspections, such as sites and businesses.
+
+    A scanning task can merge few mentions of such a value and would send it once per code. So the inspections
+    are shuffled first, and their codes are exploded afterwards.
+    """
+    return union_all(code_counts(part, *by) for part in gather_keys(inspections, by))
+
+
 def selection_counts(inspections: DataFrame, *by: str) -> DataFrame:
     """Mentions per `selection` and per value of the `by` columns. `code` is null for 'all'.
 
@@ -54,7 +64,7 @@ def category_counts(inspections: DataFrame) -> DataFrame:
 
 def site_counts(inspections: DataFrame) -> DataFrame:
     """Mentions per code at each site that can be put on a map."""
-    return code_counts(inspections.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()), *SITE)
+    return facility_counts(inspections.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()), *SITE)
 
 
 def with_description(counts: DataFrame, sheet: DataFrame) -> DataFrame:
