Count code pairs once in build_violation_views

Symptom: build_violation_views scanned the inspections and shuffled them by id twice, once for each pair view.
Evidence: The correlation view shuffled 30 MB, and the top-ten view another 16 MB to count a subset of the same pairs.
Fix: The top-ten view takes its pairs from the correlation view, so both share one shuffle. Queried alone, it now costs what the correlation view does.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 469 -> 527 s, shuffle 3.03 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.51 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 386 MB; at 6 GB of input CPU 3390 -> 1994 s, shuffle 17.21 -> 7.22 GB, spill 8.83 -> 2.90 GB, read 4.54 -> 9.14 GB, longest task 54 -> 21 s, peak JVM execution memory of a task 885 -> 738 MB; with hot keys, at 1 GB of input CPU 497 -> 486 s, shuffle 2.91 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.43 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 386 MB.

@@ -33,6 +33,8 @@ def create_views(inspections: DataFrame, sheet: DataFrame) -> list[str]:
     """Create or replace the views in the session, each after those that it builds on. Returns their names."""
     per_code = violations.code_counts(inspections)
     per_category = violations.category_counts(inspections)
+    pairs = cooccurrence.code_pairs(inspections)
+    top_pairs = cooccurrence.top_code_pairs(inspections, per_code, sheet, all_pairs=pairs)
     views = {
         "violation_code_count": per_code,
         "violation_code_count_description": violations.with_description(per_code, sheet),
@@ -41,8 +43,8 @@ def create_views(inspections: DataFrame, sheet: DataFrame) -> list[str]:
         "violation_by_zip": violations.code_counts(inspections, "zip"),
         "violation_by_facility": violations.facility_counts(inspections, *violations.BUSINESS),
         "violation_by_facility_map": violations.site_counts(inspections),
-        "violation_correlation_view": cooccurrence.code_pairs(inspections),
-        "violation_cooccurrence_labeled_top10": cooccurrence.top_code_pairs(inspections, per_code, sheet),
+        "violation_correlation_view": pairs,
+        "violation_cooccurrence_labeled_top10": top_pairs,
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)

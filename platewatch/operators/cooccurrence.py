@@ -28,9 +28,18 @@ def code_pairs(inspections: DataFrame, among: DataFrame | None = None) -> DataFr
     return pairs.groupBy("code_a", "code_b").agg(F.count("*").alias(PAIR_COUNT))
 
 
-def top_code_pairs(inspections: DataFrame, counts: DataFrame, sheet: DataFrame, n: int = 10) -> DataFrame:
-    """The pairs among the `n` codes with the highest `counts`, with both descriptions and labels."""
-    pairs = code_pairs(inspections, F.broadcast(top_codes(counts, n).select("code")))
+def top_code_pairs(
+    inspections: DataFrame, counts: DataFrame, sheet: DataFrame, n: int = 10, all_pairs: DataFrame | None = None
+) -> DataFrame:
+    """The pairs among the `n` codes with the highest `counts`, with both descriptions and labels.
+
+    A caller that counts `all_pairs` of the inspections anyway can pass them, so that both share one shuffle.
+    """
+    top = F.broadcast(top_codes(counts, n).select("code"))
+    if all_pairs is None:
+        pairs = code_pairs(inspections, top)
+    else:
+        pairs = all_pairs.join(top.toDF("code_a"), "code_a").join(top.toDF("code_b"), "code_b")
     for side in "ab":
         code, description = f"code_{side}", f"description_{side}"
         described = pairs.join(sheet.withColumnsRenamed({"code": code, "description": description}), code, "left")

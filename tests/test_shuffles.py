@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platewatch.jobs import views
 from platewatch.jobs.load import INSPECTIONS
-from platewatch.operators import skew, violations
+from platewatch.operators import cooccurrence, skew, violations
 from tests.made_up import NAN, stored_row
 from tests.support import assert_same_rows, frame, tuples
 
@@ -75,3 +75,17 @@ def test_a_hot_key_is_not_gathered_in_one_task(inspections, hot_name):
 def test_facility_counts_equal_plain_counts_on_odd_rows(odd_inspections, as_if_large, by):
     expected = violations.code_counts(odd_inspections, *by)
     assert_same_rows(violations.facility_counts(odd_inspections, *by).toArrow(), expected.toArrow())
+
+
+def test_the_pair_views_shuffle_the_inspections_once(spark, inspections, sheet):
+    views.create_views(inspections, sheet)
+    both = views.summarize_views(spark, ["violation_correlation_view", "violation_cooccurrence_labeled_top10"])
+    assert ROWS <= shuffled(both) < 1.1 * ROWS
+
+
+@pytest.mark.parametrize("n", [2, 10])
+def test_top_pairs_are_the_same_when_taken_from_all_pairs(odd_inspections, sheet, n):
+    arguments = (odd_inspections, violations.code_counts(odd_inspections), sheet, n)
+    taken = cooccurrence.top_code_pairs(*arguments, all_pairs=cooccurrence.code_pairs(odd_inspections)).toArrow()
+    assert taken.num_rows > 0
+    assert_same_rows(taken, cooccurrence.top_code_pairs(*arguments).toArrow())
