Count a site's codes and total in one shuffle in top_facilities

Symptom: top_facilities wrote 201 MB and read 354 MB of shuffle for 37 MB of inspections.
Evidence: The counts per site and code made a 153 MB shuffle that was read twice, and the site totals a second one of 47 MB.
Fix: Shuffle each inspection once by site, then count its codes and its total in the same task. Hot sites are still counted where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 410 -> 298 s, shuffle 2.34 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.88 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 503 -> 386 MB; at 6 GB of input CPU 1890 -> 1115 s, shuffle 15.17 -> 3.08 GB, spill 3.01 -> 0.00 GB, read 1.87 -> 5.33 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 1007 -> 738 MB; with hot keys, at 1 GB of input CPU 335 -> 323 s, shuffle 2.45 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.84 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 503 -> 386 MB.

@@ -33,27 +33,35 @@ def mentions(inspections: DataFrame, *columns: str) -> DataFrame:
     return inspections.select(*columns, F.explode("violation_codes").alias("code")).where(F.col("code").isNotNull())
 
 
-def code_counts(inspections: DataFrame, *by: str) -> DataFrame:
-    """Mentions per code and per value of the `by` columns."""
-    return mentions(inspections, *by).groupBy(*by, "code").agg(F.count("*").alias(COUNT))
+def code_counts(inspections: DataFrame, *by: str, with_total: bool = False) -> DataFrame:
+    """Mentions per code and per value of the `by` columns. `with_total` also counts them all under a null code."""
+    cited = mentions(inspections, *by)
+    if with_total:
+        # Unlike grouping sets, this keeps the partitioning of the rows.
+        cited = cited.withColumn("code", F.explode(F.array("code", F.lit(None))))
+    return cited.groupBy(*by, "code").agg(F.count("*").alias(COUNT))
 
 
-def facility_counts(inspections: DataFrame, *by: str) -> DataFrame:
+def facility_counts(inspections: DataFrame, *by: str, with_total: bool = False) -> DataFrame:
     """As `code_counts`, for `by` columns whose values mostly have few inspections, such as sites and businesses.
 
     A scanning task can merge few mentions of such a value and would send it once per code. So the inspections
     are shuffled first, and their codes are exploded afterwards.
     """
-    return union_all(code_counts(part, *by) for part in gather_keys(inspections, by))
+    return union_all(code_counts(part, *by, with_total=with_total) for part in gather_keys(inspections, by))
 
 
-def selection_counts(inspections: DataFrame, *by: str) -> DataFrame:
+def selection_counts(inspections: DataFrame, *by: str, per_facility: bool = False) -> DataFrame:
     """Mentions per `selection` and per value of the `by` columns. `code` is null for 'all'.
 
     The totals are summed from the counts per code, whose shuffle they share, and not from the mentions.
+    Counts `per_facility` are too many to read twice, so `facility_counts` takes their totals in the same pass.
     """
-    per_code = code_counts(inspections, *by)
-    counts = union_all([per_code, per_code.groupBy(*by).agg(F.sum(COUNT).alias(COUNT))])
+    if per_facility:
+        counts = facility_counts(inspections, *by, with_total=True)
+    else:
+        per_code = code_counts(inspections, *by)
+        counts = union_all([per_code, per_code.groupBy(*by).agg(F.sum(COUNT).alias(COUNT))])
     return counts.withColumn("selection", F.coalesce(F.col("code").cast("string"), F.lit(ALL)))
 
 
@@ -91,7 +99,8 @@ def top_violations(inspections: DataFrame, sheet: DataFrame, n: int = 20) -> Dat
 
 def top_sites(inspections: DataFrame, n: int = 40) -> DataFrame:
     """Per selection, the `n` most cited sites."""
-    ranked = top_per_group(selection_counts(inspections, *SITE), ["selection"], [F.desc(COUNT), *SITE], n)
+    counts = selection_counts(inspections, *SITE, per_facility=True)
+    ranked = top_per_group(counts, ["selection"], [F.desc(COUNT), *SITE], n)
     return ranked.select("selection", "rank", *SITE, COUNT)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from platewatch.jobs import views
 from platewatch.jobs.load import INSPECTIONS
 from platewatch.operators import cooccurrence, skew, violations
+from platewatch.operators.ranking import top_per_group
+from platewatch.session import shuffle_partitions
 from tests.made_up import NAN, stored_row
 from tests.support import assert_same_rows, frame, tuples
 
@@ -89,3 +91,18 @@ def test_top_pairs_are_the_same_when_taken_from_all_pairs(odd_inspections, sheet
     taken = cooccurrence.top_code_pairs(*arguments, all_pairs=cooccurrence.code_pairs(odd_inspections)).toArrow()
     assert taken.num_rows > 0
     assert_same_rows(taken, cooccurrence.top_code_pairs(*arguments).toArrow())
+
+
+def test_top_sites_shuffle_the_inspections_once_and_read_only_bucket_sizes_twice(spark, inspections):
+    written = shuffled(violations.top_sites(inspections, n=3))
+    read = shuffled(violations.top_sites(inspections, n=3), "recordsRead")
+    buckets = skew.BUCKETS_PER_SLICE * skew.SLICES_PER_TASK * shuffle_partitions(spark)
+    assert 0 < written < ROWS
+    assert read - written <= buckets * inspections.rdd.getNumPartitions()
+
+
+def test_top_sites_equal_a_ranking_of_plain_counts_on_odd_rows(odd_inspections, as_if_large):
+    counts = violations.selection_counts(odd_inspections, *violations.SITE)
+    expected = top_per_group(counts, ["selection"], [F.desc(violations.COUNT), *violations.SITE], 40)
+    ranked = violations.top_sites(odd_inspections)
+    assert_same_rows(ranked.toArrow(), expected.select(*ranked.columns).toArrow())
