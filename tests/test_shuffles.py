@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platewatch.jobs import views
 from platewatch.jobs.load import INSPECTIONS
-from platewatch.operators import cooccurrence, skew, violations
+from platewatch.operators import cooccurrence, quality, skew, violations
 from platewatch.operators.ranking import top_per_group
 from platewatch.session import shuffle_partitions
 from tests.made_up import NAN, stored_row
@@ -106,3 +106,43 @@ def test_top_sites_equal_a_ranking_of_plain_counts_on_odd_rows(odd_inspections,
     expected = top_per_group(counts, ["selection"], [F.desc(violations.COUNT), *violations.SITE], 40)
     ranked = violations.top_sites(odd_inspections)
     assert_same_rows(ranked.toArrow(), expected.select(*ranked.columns).toArrow())
+
+
+def test_an_audit_shuffles_as_little_for_wide_rows_as_for_narrow_ones(inspections):
+    wide = quality.repeated_keys(inspections, "inspection_id")
+    narrow = quality.repeated_keys(inspections.select("inspection_id", "dba_name"), "inspection_id")
+    assert 0 < shuffled(wide, "dataSize") == shuffled(narrow, "dataSize")
+
+
+# Made-up contents of two rows in SQL, with deliberately invalid UTF-8 among them, and how many versions they are.
+ROW_PAIRS = [
+    ("'a', string(NULL)", "string(NULL), 'a'", 2),
+    ("'ab', 'c'", "'a', 'bc'", 2),
+    ("string(NULL)", "''", 2),
+    ("string(NULL)", "'null'", 2),
+    ("string(NULL)", "string(NULL)", 1),
+    ("string(X'FE')", "string(X'FF')", 2),
+    ("repeat('a', 5000) || 'b'", "repeat('a', 5000) || 'c'", 2),
+    ("double('0.0'), double('NaN')", "double('-0.0'), double('NaN')", 1),
+    ("0.3D", "0.30000000000000004D", 2),
+    ("DATE '2024-01-01', true, 1", "DATE '2024-01-02', true, 1", 2),
+    ("array(1L, 2L)", "array(2L, 1L)", 2),
+    ("array(1L, NULL)", "array(1L)", 2),
+    ("CAST(array() AS array<bigint>)", "CAST(NULL AS array<bigint>)", 2),
+    ("array('a, b')", "array('a', 'b')", 2),
+    ("array(string(X'FE'))", "array(string(X'FF'))", 2),
+    ("timestamp_micros(1)", "timestamp_micros(2)", 2),
+    ("array(double('0.0'))", "array(double('-0.0'))", 1),
+]
+
+
+@pytest.mark.parametrize(("first", "second", "versions"), ROW_PAIRS)
+def test_an_audit_tells_rows_apart_as_a_comparison_of_their_values_does(spark, first, second, versions):
+    rows = spark.sql(f"VALUES ('k', {first}), ('k', {first}), ('k', {second})")
+    assert rows.distinct().count() == versions
+    assert tuples(quality.repeated_keys(rows, "col1")) == [("k", 3, 2, versions)]
+
+
+def test_an_audit_of_bare_keys_skips_null_keys_but_not_empty_ones(spark):
+    rows = frame(spark, "load_id bigint, key string", enumerate([None, None, "", "", "a", "A", "a "]))
+    assert tuples(quality.repeated_keys(rows, "key")) == [("", 2, 1, 1)]
